@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telesales import functions as fx
-from telesales.operators import ranking, relational
-from telesales.plans import batch, reports
+from telesales.operators import dedup, ranking, relational
+from telesales.plans import activity, batch, models, quality, reports, sales, statistics
 from telesales.sources import csv, ingest, storage, tables
 
 def _most_calls_first():
@@ -252,3 +252,156 @@ def ingest_call_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_call_attempts(
         spark, tables.table_path(data_dir, "call_attempts"), storage.fresh_dir(spark, "ingest_call_attempts")
     )
+
+
+# ------------------------------------------------------------ reconciliation
+
+def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_quality_profile(
+        {
+            "employee_calls": _calls(spark, data_dir),
+            "employee_sales": _sales(spark, data_dir),
+            "sales_calls": _facts(spark, data_dir),
+            "call_attempts": _attempts(spark, data_dir),
+        }
+    )
+
+
+def unmatched_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_employee_ids(_calls(spark, data_dir), _sales(spark, data_dir))
+
+
+def employees_without_sale_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.employees_without_sale_calls(_calls(spark, data_dir), _facts(spark, data_dir))
+
+
+def orphan_sale_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_sale_calls(_calls(spark, data_dir), _sales(spark, data_dir), _facts(spark, data_dir))
+
+
+def namesakes_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.namesakes_per_department(_calls(spark, data_dir), _sales(spark, data_dir))
+
+
+def postcode_quality_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.postcode_quality_by_area(_calls(spark, data_dir), _sales(spark, data_dir))
+
+
+def dedup_sales_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.keep_one_per_key(_facts(spark, data_dir), "id")
+
+
+def dedup_call_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.distinct_attempts(_attempts(spark, data_dir))
+
+
+# --------------------------------------------------------------- sale calls
+
+
+def employee_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.employee_scorecard(_calls(spark, data_dir), _sales(spark, data_dir), _facts(spark, data_dir))
+
+
+def department_breakdown_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.department_breakdown_by_country(_calls(spark, data_dir), _facts(spark, data_dir))
+
+
+def daily_quantity_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_quantity_per_country(_facts(spark, data_dir))
+
+
+def rolling_7day_quantity_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.rolling_7day_quantity_per_product(_facts(spark, data_dir))
+
+
+def monthly_growth_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_growth_per_area(_calls(spark, data_dir), _facts(spark, data_dir))
+
+
+def country_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_product_matrix(_facts(spark, data_dir))
+
+
+def product_dense_rank_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_dense_rank_per_country(_facts(spark, data_dir))
+
+
+def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_companies_per_country(_facts(spark, data_dir))
+
+
+def shared_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.shared_companies(_facts(spark, data_dir))
+
+
+# ------------------------------------------------------------- attempt log
+
+
+def agent_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.agent_daily_activity(_attempts(spark, data_dir))
+
+
+def outcome_funnel_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.outcome_funnel_per_area(_calls(spark, data_dir), _attempts(spark, data_dir))
+
+
+def hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_conversion(_attempts(spark, data_dir))
+
+
+def late_attempts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.late_attempts_daily(_attempts(spark, data_dir))
+
+
+def first_last_call_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.first_last_call_per_agent(_attempts(spark, data_dir))
+
+
+def agent_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.agent_shift_sessions(_attempts(spark, data_dir))
+
+
+# -------------------------------------------------------------- statistics
+
+
+def agent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.agent_anomalies(_calls(spark, data_dir))
+
+
+def success_rate_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.success_rate_percentile_rank(_calls(spark, data_dir))
+
+
+def approx_distinct_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_distinct_companies_per_country(_facts(spark, data_dir))
+
+
+def approx_amount_quantiles_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_amount_quantiles_per_area(_calls(spark, data_dir), _sales(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_top_products(_facts(spark, data_dir))
+
+
+def stratified_sample_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.stratified_sample_employees(_calls(spark, data_dir))
+
+
+def company_agent_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.company_agent_components(_facts(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models
+
+
+def predict_call_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_call_success(_attempts(spark, data_dir))
+
+
+def agent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.agent_clusters(_calls(spark, data_dir), _attempts(spark, data_dir))
+
+
+def forecast_daily_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_daily_quantity(_facts(spark, data_dir))
