@@ -96,3 +96,11 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 def touch(spark: SparkSession, path: str) -> None:
     jpath, fs = _path(spark, path)
     fs.create(jpath, True).close()
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders directly inside ``folder`` (empty if it is absent)."""
+    jpath, fs = _path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
