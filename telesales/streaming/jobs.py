@@ -262,3 +262,67 @@ def agent_sessions(
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     return versioned.read_version(spark, target, SESSIONS)
+
+
+# ------------------------------------------------- watermark with late table
+
+WATERMARK = T.StructType([T.StructField("watermark_us", T.LongType())])
+
+
+def _split_at_watermark(out_root: str, delay_micros: int):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        progress = f"{out_root}/_watermark"
+        previous = versioned.read_version(spark, progress, WATERMARK, before=batch_id).first()
+        mark = previous["watermark_us"] if previous is not None else None
+        start_us = F.unix_micros("started_at")
+        if mark is None:
+            on_time, late = batch, batch.where(F.lit(False))
+        else:
+            on_time, late = batch.where(start_us >= F.lit(mark)), batch.where(start_us < F.lit(mark))
+        counts = on_time.groupBy(F.window("started_at", "1 hour"), "country").agg(
+            F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("outcome") == "sale", 1)).alias("sales")
+        )
+        counts.write.mode("overwrite").parquet(f"{out_root}/counts/batch={batch_id}")
+        late.write.mode("overwrite").parquet(f"{out_root}/late/batch={batch_id}")
+        newest = batch.agg(F.max(start_us)).first()[0]
+        candidates = [v for v in (mark, None if newest is None else newest - delay_micros) if v is not None]
+        new_mark = max(candidates) if candidates else None
+        versioned.write_version(spark.createDataFrame([(new_mark,)], WATERMARK), progress, batch_id)
+
+    return process
+
+
+def late_attempts_watermark(stream: DataFrame, out_root: str, checkpoint: str, delay_hours: int = 2) -> StreamingQuery:
+    """Hourly attempt counts per country that close at a watermark; later rows go to a late table.
+
+    The watermark is the newest call start seen in earlier batches minus
+    ``delay_hours``, as Spark defines it.  Rows starting before the
+    watermark of their batch are not counted but appended to ``late``;
+    windows ending at or before the watermark are closed.  Spark drops such
+    rows silently, so the split is done in an idempotent batch step.
+    """
+    process = _split_at_watermark(out_root, delay_hours * 3_600_000_000)
+    return _writer(unique_attempts(stream), checkpoint).foreachBatch(process).start()
+
+
+def closed_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Hourly counts of windows the final watermark has closed."""
+    mark = versioned.read_version(spark, f"{out_root}/_watermark", WATERMARK).first()
+    counts = spark.read.parquet(f"{out_root}/counts")
+    totals = counts.groupBy("window", "country").agg(
+        F.sum("attempts").alias("attempts"), F.sum("sales").alias("sales")
+    )
+    closed = totals.where(F.unix_micros("window.end") <= F.lit(mark["watermark_us"] if mark else -1))
+    return closed.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "country",
+        "attempts",
+        "sales",
+    )
+
+
+def late_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Attempts that arrived after the watermark had passed their call start."""
+    return spark.read.parquet(f"{out_root}/late").drop("batch")
