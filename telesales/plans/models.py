@@ -134,41 +134,107 @@ def agent_clusters(calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int
 
 
 def daily_quantity(facts: DataFrame) -> DataFrame:
-    """Quantity per country and UTC day (rows with a call time and country)."""
+    """Quantity per country and UTC day, with 0 for days without sale calls.
+
+    Each country's series runs from its first day with sale calls to the
+    last day of the whole log (rows with a call time and a country).
+    """
     dated = facts.where(F.col("call_time").isNotNull() & F.col("country").isNotNull())
-    return dated.groupBy("country", utc_date("call_time").alias("day")).agg(
+    sold = dated.groupBy("country", utc_date("call_time").alias("day")).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")
     )
+    last_day = sold.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return sold
+    calendar = sold.groupBy("country").agg(F.min("day").alias("first")).select(
+        "country", F.explode(F.sequence("first", F.lit(last_day))).alias("day")
+    )
+    return calendar.join(sold, ["country", "day"], "left").select(
+        "country", "day", F.coalesce("quantity", F.lit(0)).alias("quantity")
+    )
+
+
+def _fit(daily: DataFrame, recent_days: int) -> tuple[DataFrame, DataFrame]:
+    """Per-country level, recent level, least-squares trend and weekday effects."""
+    stats = daily.groupBy("country").agg(
+        F.avg("quantity").alias("mean"),
+        F.max("day").alias("last_day"),
+        F.regr_slope("quantity", "t").alias("slope"),
+        F.regr_intercept("quantity", "t").alias("intercept"),
+    )
+    recent = (
+        daily.join(stats.select("country", "last_day"), "country")
+        .where(F.col("day") > F.date_sub("last_day", recent_days))
+        .groupBy("country")
+        .agg(F.avg("quantity").alias("recent"))
+    )
+    stats = stats.join(recent, "country", "left")
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
+    effects = (
+        daily.join(stats, "country")
+        .groupBy("country", iso_weekday("day").alias("weekday"))
+        .agg(F.avg(F.col("quantity") - trend).alias("effect"))
+    )
+    return stats, effects
+
 
+_CANDIDATES = ["mean", "recent", "trend"]
 
-def forecast_daily_quantity(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
+
+def _predict(days: DataFrame, stats: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add one prediction column per candidate model to ``(country, day)`` rows."""
+    out = days.withColumn("t", F.unix_date("day").cast("double")).withColumn("weekday", iso_weekday("day"))
+    out = out.join(stats, "country").join(effects, ["country", "weekday"], "left")
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
+    return out.select(
+        *days.columns,
+        F.col("mean").alias("pred_mean"),
+        F.coalesce("recent", "mean").alias("pred_recent"),
+        (trend + F.coalesce("effect", F.lit(0.0))).alias("pred_trend"),
+    )
+
+
+def forecast_daily_quantity(
+    facts: DataFrame, horizon_days: int = 28, recent_days: int = 56, min_gain: float = 0.05
+) -> DataFrame:
     """Daily quantity forecast per country for ``horizon_days`` after its last day.
 
-    Model: a least-squares trend over the day number plus the mean residual
-    of the weekday, both per country and computed with SQL aggregates.
-    Forecasts are not negative.
+    Three simple models compete per country: the overall daily mean, the
+    mean of the last ``recent_days`` days, and a least-squares trend plus a
+    weekday effect.  Each is fitted on the history without its last
+    ``horizon_days`` days and scored on those days; the simplest model whose
+    mean absolute error no other model beats by ``min_gain`` is refitted on
+    the whole history and forecasts.  Everything is a Spark aggregate or join; forecasts are not
+    negative.
     """
     daily = daily_quantity(facts).withColumn("t", F.unix_date("day").cast("double"))
-    trend = daily.groupBy("country").agg(
-        F.regr_slope("quantity", "t").alias("slope"),
-        F.regr_intercept("quantity", "t").alias("intercept"),
-        F.max("day").alias("last_day"),
-        F.avg("quantity").alias("mean"),
-    )
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
-    weekday_effect = (
-        daily.join(trend, "country")
-        .withColumn("weekday", iso_weekday("day"))
-        .groupBy("country", "weekday")
-        .agg(F.avg(F.col("quantity") - fitted).alias("effect"))
+    ends = daily.groupBy("country").agg(F.max("day").alias("end"))
+    dated = daily.join(ends, "country")
+    early = dated.where(F.col("day") <= F.date_sub("end", horizon_days)).drop("end")
+    held_out = dated.where(F.col("day") > F.date_sub("end", horizon_days)).select("country", "day", "quantity")
+    stats, effects = _fit(early, recent_days)
+    scored = _predict(held_out, stats, effects).groupBy("country").agg(
+        *[F.avg(F.abs(F.col("quantity") - F.col(f"pred_{c}"))).alias(f"mae_{c}") for c in _CANDIDATES]
     )
-    future = trend.select(
+    # A more complex model must beat the simpler ones by ``margin`` to be
+    # chosen, so noise in a flat series does not pick a trend.
+    margin = F.lit(1.0 - min_gain)
+    simple = F.when(F.col("mae_recent") < F.col("mae_mean") * margin, "recent").otherwise("mean")
+    simple_mae = F.least("mae_mean", "mae_recent")
+    best = F.when(F.col("mae_trend") < simple_mae * margin, "trend").otherwise(simple)
+    choice = scored.select("country", F.coalesce(best, F.lit("mean")).alias("model"))
+
+    stats, effects = _fit(daily, recent_days)
+    future = stats.select(
         "country",
-        "slope",
-        "intercept",
-        "mean",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("day"),
-    ).withColumn("t", F.unix_date("day").cast("double"))
-    future = future.withColumn("weekday", iso_weekday("day")).join(weekday_effect, ["country", "weekday"], "left")
-    value = fitted + F.coalesce(F.col("effect"), F.lit(0.0))
-    return future.select("country", "day", F.greatest(value, F.lit(0.0)).alias("forecast_quantity"))
+    )
+    predicted = _predict(future, stats, effects).join(choice, "country", "left")
+    value = (
+        F.when(F.col("model") == "recent", F.col("pred_recent"))
+        .when(F.col("model") == "trend", F.col("pred_trend"))
+        .otherwise(F.col("pred_mean"))
+    )
+    return predicted.select(
+        "country", "day", F.greatest(value, F.lit(0.0)).alias("forecast_quantity"), F.coalesce("model", F.lit("mean")).alias("model")
+    )
