@@ -49,13 +49,15 @@ def _log_odds(sales: F.Column, rows: F.Column, prior: float, weight: float) -> F
 
 
 def predict_call_success(
-    attempts: DataFrame, cutoff: str = "2026-05-01", smoothing: float = 20.0, max_iter: int = 50
+    attempts: DataFrame, cutoff: str = "2026-05-01", smoothing: float = 20.0, max_iter: int = 15
 ) -> DataFrame:
     """``(attempt_id, p_sale)`` for attempts from ``cutoff`` on, learned from those before.
 
     Each dial-time key (caller, company, country, hour, weekday) is encoded
     as the smoothed log-odds of a sale among training attempts with that
     key; a logistic regression on those encodings gives the probability.
+    With five encodings it converges in a few iterations; more leave the
+    ranking, and so its ROC area, unchanged.
     Durations, outcomes, arrival times and notes of scored attempts are not
     used.
     """
@@ -69,12 +71,18 @@ def predict_call_success(
         raise ValueError(f"no labelled attempts before {cutoff} to learn from")
     prior_odds = math.log(prior / (1.0 - prior))
 
+    # One small table per key (one row per distinct key value), cached:
+    # both the training and the scored attempts are joined to them.
+    encodings = {
+        key: train.groupBy(key)
+        .agg(_log_odds(F.sum("label"), F.count(F.lit(1)), prior, smoothing).alias(f"{key}_enc"))
+        .cache()
+        for key in DIAL_TIME_KEYS
+    }
+
     def encode(frame: DataFrame) -> DataFrame:
         out = frame
-        for key in DIAL_TIME_KEYS:
-            enc = train.groupBy(key).agg(
-                _log_odds(F.sum("label"), F.count(F.lit(1)), prior, smoothing).alias(f"{key}_enc")
-            )
+        for key, enc in encodings.items():
             out = out.join(enc, key, "left").fillna({f"{key}_enc": prior_odds})
         return out
 

@@ -14,6 +14,16 @@ from telesales.functions import POSTCODE_PATTERN
 from telesales.operators.dedup import keep_one_per_key
 
 
+def _as_text(df: DataFrame, column: str):
+    """An exact text form of a value: timestamps as epoch microseconds (cheaper than formatting)."""
+    kind = dict(df.dtypes)[column]
+    if kind == "string":
+        return F.col(column)
+    if kind.startswith("timestamp"):
+        return F.unix_micros(F.col(column)).cast("string")
+    return F.col(column).cast("string")
+
+
 def table_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values for every column of every table.
 
@@ -23,7 +33,7 @@ def table_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+        as_text = df.select(*[_as_text(df, c).alias(c) for c in df.columns])
         long = as_text.unpivot([], df.columns, "column_name", "value")
         parts.append(long.select(F.lit(name).alias("table_name"), F.lower("column_name").alias("column_name"), "value"))
     stacked = parts[0]
