@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesales.operators.checks import require_columns, require_positive_int
+from telesales.sources.storage import checkpoint_root
 
 
 def _group_cols(groups: Sequence[str]) -> list[str]:
@@ -69,10 +70,18 @@ def number_within_groups(
     repeats; those get consecutive numbers.  NULL group values form one
     group.  Work is spread over ``num_slices`` range partitions (default:
     ``spark.sql.shuffle.partitions``) regardless of how many groups exist.
+
+    The rows numbered inside their slice are checkpointed (eagerly, to the
+    session's checkpoint folder) before the per-slice counts are taken from
+    them: range bounds come from sampling, so two separate passes over the
+    input could cut the slices differently.  Reading one persisted result
+    keeps every row's slice and local number consistent, and survives lost
+    executors.
     """
     groups = _group_cols(groups)
     require_columns(df, *groups)
     spark = df.sparkSession
+    checkpoint_root(spark)
     slices = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_order = [F.col(g).asc_nulls_first() for g in groups]
     ranged = df.repartitionByRange(slices, *group_order, *order).withColumn(
@@ -80,18 +89,17 @@ def number_within_groups(
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *groups).orderBy(*order))
-    )
+    ).checkpoint()
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["_slice", *groups]
     offsets = (
-        ranged.groupBy("_slice", *groups)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        local.groupBy(*keys)
+        .agg(F.max("_local").alias("_rows"))
         .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-        .drop("_rows")
+        .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_offset")
     )
-    keys = ["_slice", *groups]
-    cond = [local[k].eqNullSafe(offsets[k]) for k in keys]
-    out = local.join(offsets, cond, "inner").select(
-        *[local[c] for c in df.columns if c != rank_col],
-        (local["_local"] + offsets["_offset"]).cast("long").alias(rank_col),
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return local.join(offsets, cond, "inner").select(
+        *[c for c in df.columns if c != rank_col],
+        (F.col("_local") + F.col("_offset")).cast("long").alias(rank_col),
     )
-    return out
