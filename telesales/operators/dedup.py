@@ -35,8 +35,11 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
 
 
 def collapse_copies(df: DataFrame, key: str, columns: Sequence[str], copies_col: str = "copies") -> DataFrame:
-    """One row per ``key`` with ``columns`` and how many copies of it there were."""
+    """One row per ``key`` with ``columns`` and how many copies of it there were.
+
+    Copies of a key are identical, so grouping by the key *and* the columns
+    gives one row per key; the aggregation buffer is a single count, which
+    keeps it a hash aggregation even for text columns.
+    """
     require_columns(df, key, *columns)
-    return df.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in columns], F.count(F.lit(1)).alias(copies_col)
-    )
+    return df.groupBy(key, *columns).agg(F.count(F.lit(1)).alias(copies_col))

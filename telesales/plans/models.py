@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from telesales.functions import iso_weekday, utc_date, utc_hour
 from telesales.operators.dedup import keep_one_per_key
+from telesales.sources.storage import checkpoint_root
 
 # What is known when a call is dialled, and so may be used to score it.
 DIAL_TIME_KEYS = ["caller_id", "company", "country", "hour", "weekday"]
@@ -215,7 +216,10 @@ def forecast_daily_quantity(
     the whole history and forecasts.  Everything is a Spark aggregate or join; forecasts are not
     negative.
     """
-    daily = daily_quantity(facts).withColumn("t", F.unix_date("day").cast("double"))
+    # The dense daily series is small (countries x days) and feeds every
+    # step below, so it is computed once and checkpointed.
+    checkpoint_root(facts.sparkSession)
+    daily = daily_quantity(facts).withColumn("t", F.unix_date("day").cast("double")).checkpoint()
     ends = daily.groupBy("country").agg(F.max("day").alias("end"))
     dated = daily.join(ends, "country")
     early = dated.where(F.col("day") <= F.date_sub("end", horizon_days)).drop("end")

@@ -51,11 +51,11 @@ def table_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unmatched_employee_ids(calls: DataFrame, sales: DataFrame) -> DataFrame:
     """Ids present in exactly one employee table, with the table that has them."""
-    tagged = calls.select("id", F.lit("employee_calls").alias("present_in")).unionByName(
-        sales.select("id", F.lit("employee_sales").alias("present_in"))
-    )
-    per_id = tagged.groupBy("id").agg(F.min("present_in").alias("lo"), F.max("present_in").alias("hi"))
-    return per_id.where(F.col("lo") == F.col("hi")).select("id", F.col("lo").alias("present_in"))
+    # Numeric tags keep the per-id aggregation a hash aggregation.
+    tagged = calls.select("id", F.lit(1).alias("tag")).unionByName(sales.select("id", F.lit(2).alias("tag")))
+    per_id = tagged.groupBy("id").agg(F.min("tag").alias("lo"), F.max("tag").alias("hi"))
+    name = F.when(F.col("lo") == 1, "employee_calls").otherwise("employee_sales")
+    return per_id.where(F.col("lo") == F.col("hi")).select("id", name.alias("present_in"))
 
 
 def employees_without_sale_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
