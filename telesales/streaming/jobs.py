@@ -9,8 +9,11 @@ or through ``foreachBatch`` steps that are idempotent per batch id.
 The attempt log is redelivered: copies of an attempt share its
 ``attempt_id`` *and* its ``received_at`` and arrive shortly after the
 original, in ``received_at`` order.  Deduplication is therefore keyed on
-both, with a watermark on ``received_at``: Spark keeps only recent keys in
-its state, so dedup state stays bounded however long the stream runs.
+both, with a watermark on ``received_at``: Spark keeps only the keys of the
+last ``REDELIVERY_DELAY`` in its state, so dedup state stays bounded however
+long the stream runs.  A row whose arrival time is older than that window
+when it is read would be dropped, which reading the log in arrival order
+rules out.
 
 ``run_available`` processes what has landed and stops (``availableNow``),
 the way a scheduled streaming job runs.
@@ -29,7 +32,8 @@ from telesales.operators.dedup import keep_one_per_key
 from telesales.sources.ingest import call_attempts_rules, failed_rule
 from telesales.streaming import versioned
 
-REDELIVERY_DELAY = "1 hour"
+# How far behind the newest arrival a redelivered copy may still come in.
+REDELIVERY_DELAY = "1 day"
 
 
 def read_attempt_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:

@@ -166,3 +166,19 @@ def test_resume_rewrites_only_incomplete_folders(spark, scratch):
 def test_fresh_dir_is_new_each_time(spark):
     a, b = storage.fresh_dir(spark, "x"), storage.fresh_dir(spark, "x")
     assert a != b and not storage.exists(spark, a)
+
+
+def test_report_batch_reads_csv_inputs_like_parquet(spark, scratch):
+    paths = _write_inputs(spark, scratch)
+    csv_paths = []
+    for path in paths:
+        target = path.replace(".parquet", ".csv")
+        csv.write_single_csv(spark.read.parquet(path), target)
+        csv_paths.append(target)
+    from_parquet = {r.report: r.rows for r in batch.run_report_batch(spark, *paths, f"{scratch}/a").collect()}
+    from_csv = {r.report: r.rows for r in batch.run_report_batch(spark, *csv_paths, f"{scratch}/b", fmt="csv").collect()}
+    assert from_csv == from_parquet
+    for spec in batch.REPORTS:
+        a = sorted(tuple(r) for r in csv.read_csv_text(spark, f"{scratch}/a/{spec.folder}").collect())
+        b = sorted(tuple(r) for r in csv.read_csv_text(spark, f"{scratch}/b/{spec.folder}").collect())
+        assert a == b, spec.folder

@@ -132,3 +132,11 @@ def test_keep_one_per_key_and_collapse_copies(calls):
     assert dedup.keep_one_per_key(calls, "id").count() == 7
     copies = {r.id: r.copies for r in dedup.collapse_copies(calls, "id", ["area"]).collect()}
     assert copies[7] == 2 and copies[1] == 1
+
+
+def test_extract_pattern_names_a_missing_column(spark):
+    df = spark.createDataFrame([(1, "Dreef 1, 1234 AB, Oss"), (2, None)], "id long, address string")
+    out = relational.extract_pattern(df, "postcode", "address", r"(\d{4})\s?([A-Z]{2})")
+    assert [r.postcode for r in out.orderBy("id").collect()] == ["1234 AB", None]
+    with pytest.raises(ValueError, match="Address"):
+        relational.extract_pattern(df, "postcode", "Address", "x")
