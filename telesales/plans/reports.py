@@ -1,8 +1,9 @@
 """The eight department, product and country reports.
 
 Each report takes the typed inputs as DataFrames and returns a lazy
-DataFrame with the report's columns.  Constants of the original job are
-parameters with the original values as defaults.  Inputs:
+DataFrame with the report's columns.  The reports' fixed constants
+(department, country, threshold, sizes) are parameters with the published
+values as defaults.  Inputs:
 
 * ``calls`` -- employee call counts (``id, area, calls_made, calls_successful``)
 * ``sales`` -- employee details (``id, name, address, sales_amount`` as text)
@@ -18,10 +19,11 @@ task before any shuffle, and the join then multiplies each caller's totals by
 the number of copies of its employee row, which gives exactly what the
 row-level join gives.
 
-Some reports exist twice.  The plain name reproduces the original job's
-answer, quirks included (text ordering of money, a count threshold read as a
-rate, join fan-out); the ``_corrected`` variant computes what the report was
-meant to show.  Ties that the original left open are broken by key.
+Some reports exist twice.  The plain name keeps the report's published
+definition, quirks included (text ordering of money, a count threshold where
+a rate was meant, join fan-out), so its numbers stay comparable with earlier
+issues; the ``_corrected`` variant computes what the report is meant to
+show.  Ties are broken by key, so every result is deterministic.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def _joined_employees(calls: DataFrame, sales: DataFrame) -> DataFrame:
 def department_top_sellers(calls: DataFrame, sales: DataFrame, areas: Iterable[str] = ("IT",), k: int = 100) -> DataFrame:
     """A department's top ``k`` employees by sales amount, ordered as the amount's *text*.
 
-    The original job never typed the amount, so it sorted the text:
+    The published report orders the untyped amount text:
     '9999.5' ranks above '99653.96'.  NULL amounts go last, ties by id.
     Rows come back in report order (a top-k sort, no full sort).
     """
@@ -134,7 +136,7 @@ PERFORMER_COLUMNS = [
 
 
 def top_performers(calls: DataFrame, sales: DataFrame, threshold: int = 75, n: int = 3) -> DataFrame:
-    """Top ``n`` (area, name) groups per department, as the original job ranks them.
+    """Top ``n`` (area, name) groups per department, ranked as the published report does.
 
     Namesakes in a department merge into one group; groups need more than
     ``threshold`` successful *calls* (a count, not a rate); ranking is on
@@ -211,9 +213,9 @@ def _employee_amounts(sales: DataFrame) -> DataFrame:
 def best_salesperson(sales: DataFrame, facts: DataFrame) -> DataFrame:
     """Per country, the caller with the largest amount summed over joined call rows.
 
-    As in the original job, an employee's overall amount is added once per
-    sale-call row (and per copy of the employee row): a join fan-out.  The
-    total is truncated to a whole number; the column keeps its original
+    As in the published report, an employee's overall amount is added once
+    per sale-call row (and per copy of the employee row): a join fan-out.
+    The total is truncated to a whole number; the column keeps its published
     misspelt name ``total_sales_amounty``.
     """
     calls_per_country = facts.groupBy("caller_id", "country").agg(F.count(F.lit(1)).alias("calls"))

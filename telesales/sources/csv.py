@@ -1,8 +1,8 @@
 """CSV in and out.
 
 Reading: a headered, comma-separated file (or folder of files) comes back as
-all-text columns named by the header, the way the original job loaded every
-input.  Quoting follows RFC 4180 (a quote inside a quoted value is doubled),
+all-text columns named by the header, the way the report inputs are
+delivered.  Quoting follows RFC 4180 (a quote inside a quoted value is doubled),
 and values may span lines, so ``multiLine`` parsing is on by default; Spark
 then reads each file in one task, so large inputs should arrive as many
 files.

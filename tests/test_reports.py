@@ -1,4 +1,4 @@
-"""Reports on hand-built inputs where the original reading and the corrected one differ."""
+"""Reports on hand-built inputs where the published reading and the corrected one differ."""
 
 import datetime as dt
 
