@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telesales.operators.checks import require_columns
@@ -22,16 +22,16 @@ from telesales.operators.checks import require_columns
 def keep_one_per_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """One row per key value; repeats of a key must be identical copies.
 
-    Written as "first row per key" so Catalyst plans a ``WindowGroupLimit``:
-    each task keeps one row per key before the shuffle (a burst of
-    redeliveries shrinks map-side) and one sort after it finishes the job.
-    ``dropDuplicates`` would aggregate ``first()`` of every column, which
-    for text columns falls back to a slower two-pass sort aggregation.
+    Because copies are identical, one row per key is one row per distinct
+    row, so this is a plain ``distinct()``: a hash aggregation that drops
+    copies inside each task before the shuffle and needs no sort.  (Taking
+    ``first()`` of every column per key would force a sort-based aggregation
+    for text columns.)  Catalyst cannot prune columns below a distinct, so
+    select the columns needed downstream first.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     require_columns(df, *keys)
-    first = Window.partitionBy(*keys).orderBy(*keys)
-    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
+    return df.distinct()
 
 
 def collapse_copies(df: DataFrame, key: str, columns: Sequence[str], copies_col: str = "copies") -> DataFrame:

@@ -1,10 +1,11 @@
 """Analyses of the phone system's attempt log.
 
 The log is redelivered: rows sharing an ``attempt_id`` are identical copies.
-Each analysis first keeps one row per attempt -- a shuffle on the attempt
-id, which is spread evenly whatever the caller -- and then aggregates with
-partial aggregation before the next shuffle, so a caller holding a large
-share of the log costs a few rows per task.
+Each analysis first keeps one row per attempt over just the columns it
+needs -- a hash aggregation keyed by the attempt, spread evenly whatever the
+caller -- and then aggregates with partial aggregation before the next
+shuffle, so a caller holding a large share of the log costs a few rows per
+task.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from telesales.operators.sessions import session_starts
 _HOUR_MICROS = 3_600_000_000
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt id."""
+def distinct_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
+    """One row per attempt id, with ``columns`` (all columns when none are named)."""
+    if columns:
+        attempts = attempts.select("attempt_id", *[c for c in columns if c != "attempt_id"])
     return keep_one_per_key(attempts, "attempt_id")
 
 
@@ -36,7 +39,8 @@ def _outcome_counts():
 
 def agent_daily_activity(attempts: DataFrame) -> DataFrame:
     """Per employee and UTC day: attempts, conversations, sales and talk time."""
-    once = distinct_attempts(attempts).withColumn("day", utc_date("started_at"))
+    once = distinct_attempts(attempts, "caller_id", "started_at", "outcome", "duration_s")
+    once = once.withColumn("day", utc_date("started_at"))
     return once.groupBy("caller_id", "day").agg(
         *_outcome_counts(), F.coalesce(F.sum("duration_s"), F.lit(0)).alias("talk_s")
     )
@@ -44,7 +48,7 @@ def agent_daily_activity(attempts: DataFrame) -> DataFrame:
 
 def outcome_funnel_per_area(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per department: attempts, reached, sales, reach rate and sale rate."""
-    per_caller = distinct_attempts(attempts).groupBy("caller_id").agg(*_outcome_counts())
+    per_caller = distinct_attempts(attempts, "caller_id", "outcome").groupBy("caller_id").agg(*_outcome_counts())
     areas = keep_one_per_key(calls.select("id", "area"), "id")
     joined = per_caller.join(areas, per_caller["caller_id"] == areas["id"])
     per_area = joined.groupBy("area").agg(
@@ -62,7 +66,7 @@ def outcome_funnel_per_area(calls: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def hourly_conversion(attempts: DataFrame) -> DataFrame:
     """Sale rate by ISO weekday and UTC hour of the call start."""
-    once = distinct_attempts(attempts)
+    once = distinct_attempts(attempts, "started_at", "outcome")
     per_slot = once.groupBy(
         iso_weekday(utc_date("started_at")).alias("weekday"), utc_hour("started_at").alias("hour")
     ).agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("outcome") == "sale", 1)).alias("sales"))
@@ -71,7 +75,7 @@ def hourly_conversion(attempts: DataFrame) -> DataFrame:
 
 def late_attempts_daily(attempts: DataFrame, lag_seconds: int = 3600) -> DataFrame:
     """Per call day: attempts, those logged more than ``lag_seconds`` late, share, worst lag."""
-    once = distinct_attempts(attempts)
+    once = distinct_attempts(attempts, "started_at", "received_at")
     lag = F.unix_micros("received_at") - F.unix_micros("started_at")
     per_day = once.groupBy(utc_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -108,7 +112,7 @@ def first_last_call_per_agent(attempts: DataFrame) -> DataFrame:
 
 def agent_shift_sessions(attempts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Working sessions per employee, split where a pause exceeds ``gap_minutes``."""
-    once = distinct_attempts(attempts).select("caller_id", "started_at", "outcome")
+    once = distinct_attempts(attempts, "caller_id", "started_at", "outcome").drop("attempt_id")
     starts = session_starts(once, "caller_id", "started_at", gap_minutes * 60)
     return starts.groupBy("caller_id", "session_start").agg(
         F.max("started_at").alias("session_end"),

@@ -29,7 +29,8 @@ DIAL_TIME_KEYS = ["caller_id", "company", "country", "hour", "weekday"]
 
 
 def _dial_features(attempts: DataFrame) -> DataFrame:
-    once = keep_one_per_key(attempts, "attempt_id").where(F.col("outcome").isNotNull())
+    needed = attempts.select("attempt_id", "caller_id", "company", "country", "started_at", "outcome")
+    once = keep_one_per_key(needed, "attempt_id").where(F.col("outcome").isNotNull())
     return once.select(
         "attempt_id",
         "caller_id",
@@ -98,7 +99,8 @@ def predict_call_success(
 
 def employee_profiles(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per employee: call volume, success rate, reach, sale and talk-time figures."""
-    per_caller = keep_one_per_key(attempts, "attempt_id").groupBy("caller_id").agg(
+    needed = attempts.select("attempt_id", "caller_id", "company", "outcome", "duration_s")
+    per_caller = keep_one_per_key(needed, "attempt_id").groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.avg(F.col("outcome").isin("sale", "no_sale").cast("double")).alias("reach_rate"),
         F.avg((F.col("outcome") == "sale").cast("double")).alias("sale_rate"),

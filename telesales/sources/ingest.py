@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from telesales import schemas
 from telesales.functions import amount_as_money
+from telesales.operators.dedup import keep_one_per_key
 from telesales.sources import storage
 from telesales.sources.csv import read_csv_typed
 
@@ -77,7 +78,7 @@ def failed_rule(rules: Sequence[Rule]) -> Column:
 
 def classify(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per key with ``failed_rule`` and ``status`` columns."""
-    once = df.dropDuplicates([key])
+    once = keep_one_per_key(df, key)
     return once.withColumn("failed_rule", failed_rule(rules)).withColumn(
         "status", F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantine")
     )
