@@ -7,6 +7,8 @@ shuffle) before it meets the employee tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +16,37 @@ from telesales.functions import POSTCODE_PATTERN
 from telesales.operators.dedup import keep_one_per_key
 
 
-def _as_text(df: DataFrame, column: str):
-    """An exact text form of a value: timestamps as epoch microseconds (cheaper than formatting)."""
-    kind = dict(df.dtypes)[column]
-    if kind == "string":
-        return F.col(column)
-    if kind.startswith("timestamp"):
-        return F.unix_micros(F.col(column)).cast("string")
-    return F.col(column).cast("string")
-
-
 def table_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values for every column of every table.
 
-    Each table is unpivoted to (column, value-as-text) pairs and all tables
-    are profiled in one aggregation.  Text compares exactly; numbers and
-    timestamps are compared through their exact text forms.
+    One aggregation per table counts rows, non-NULL values and distinct
+    values of every column in a single pass, on the values' own types (text
+    compares exactly, case and spaces included).  Spark plans the several
+    distinct counts as one expanded two-phase aggregation, partially
+    combined in every task before the shuffle.  The one-row result per table
+    is then turned into one row per column.
     """
     parts = []
     for name, df in tables.items():
-        as_text = df.select(*[_as_text(df, c).alias(c) for c in df.columns])
-        long = as_text.unpivot([], df.columns, "column_name", "value")
-        parts.append(long.select(F.lit(name).alias("table_name"), F.lower("column_name").alias("column_name"), "value"))
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    profile = stacked.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("value").alias("filled"),
-        F.count_distinct("value").alias("distinct"),
-    )
+        totals = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count(c).alias(f"filled_{i}") for i, c in enumerate(df.columns)],
+            *[F.count_distinct(c).alias(f"distinct_{i}") for i, c in enumerate(df.columns)],
+        )
+        per_column = F.array(
+            *[
+                F.struct(
+                    F.lit(c.lower()).alias("column_name"),
+                    F.col(f"filled_{i}").alias("filled"),
+                    F.col(f"distinct_{i}").alias("distinct"),
+                )
+                for i, c in enumerate(df.columns)
+            ]
+        )
+        parts.append(
+            totals.select(F.lit(name).alias("table_name"), "rows", F.inline(per_column))
+        )
+    profile = reduce(DataFrame.unionByName, parts)
     return profile.select(
         "table_name", "column_name", "rows", (F.col("rows") - F.col("filled")).alias("nulls"), "distinct"
     )
