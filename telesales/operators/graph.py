@@ -5,7 +5,8 @@ companies).  Every left node starts with its own id as label; each round
 gives every right node the smallest label among its left nodes and then
 every left node the smallest label among its right nodes.  Rounds repeat
 until no label changes; the label is then the smallest left id of the
-component.  All steps are aggregations with partial (map-side) minimums, so
+component.  Each round also lets a node adopt the label of its label
+(pointer jumping), so chains shorten geometrically.  All steps are aggregations with partial (map-side) minimums, so
 a right node linked to a third of all left nodes is combined inside each task
 first.  Labels are checkpointed to the session's checkpoint folder every few
 rounds to keep the plan short and survive lost executors.
@@ -31,7 +32,14 @@ def bipartite_components(
     labels = links.groupBy(left).agg(F.min(left).alias("component"))
     for round_no in range(1, max_rounds + 1):
         right_labels = links.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        new_labels = links.join(right_labels, right).groupBy(left).agg(F.min("component").alias("component"))
+        hop = links.join(right_labels, right).groupBy(left).agg(F.min("component").alias("component"))
+        # Pointer jumping: a label is itself a left node of the component,
+        # so its own label may be adopted too; long chains then settle in a
+        # logarithmic number of rounds.
+        via = hop.select(F.col(left).alias("_via"), F.col("component").alias("_jump"))
+        new_labels = hop.join(via, hop["component"] == via["_via"], "left").select(
+            left, F.least("component", F.coalesce("_jump", "component")).alias("component")
+        )
         if round_no % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         else:
