@@ -98,7 +98,13 @@ def predict_call_success(
 
 
 def employee_profiles(calls: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per employee: call volume, success rate, reach, sale and talk-time figures."""
+    """Per employee: call volume, success rate, reach, sale and talk-time figures.
+
+    Volumes (calls made, attempts, companies reached) are long-tailed -- one
+    dialler account makes a tenth of all attempts -- so they enter on a log
+    scale (``log1p``) and one extreme account does not become a profile of
+    its own.
+    """
     needed = attempts.select("attempt_id", "caller_id", "company", "outcome", "duration_s")
     per_caller = keep_one_per_key(needed, "attempt_id").groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -112,13 +118,13 @@ def employee_profiles(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     return joined.select(
         "id",
         "area",
-        F.col("calls_made").cast("double").alias("calls_made"),
+        F.log1p("calls_made").alias("calls_made"),
         (F.col("calls_successful") / F.col("calls_made")).alias("success_rate"),
-        F.col("attempts").cast("double").alias("attempts"),
+        F.log1p("attempts").alias("attempts"),
         F.coalesce("reach_rate", F.lit(0.0)).alias("reach_rate"),
         F.coalesce("sale_rate", F.lit(0.0)).alias("sale_rate"),
         F.coalesce("avg_talk_s", F.lit(0.0)).alias("avg_talk_s"),
-        F.col("companies").cast("double").alias("companies"),
+        F.log1p("companies").alias("companies"),
     ).where(F.col("success_rate").isNotNull())
 
 
@@ -128,8 +134,8 @@ PROFILE_FEATURES = ["calls_made", "success_rate", "attempts", "reach_rate", "sal
 def agent_clusters(calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Behaviour profiles: k-means on standardised employee figures.
 
-    Returns the figures with the cluster number and the distance to the
-    cluster centre in standard units.
+    Returns each employee's figures (volumes on a log scale) with its
+    cluster number.
     """
     profiles = employee_profiles(calls, attempts)
     pipeline = Pipeline(

@@ -4,7 +4,8 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from telesales import jobs
@@ -114,3 +115,14 @@ def test_clusters_cover_each_profiled_employee_once(spark, folder):
     assert len({r.id for r in rows}) == len(rows) > 0
     assert {r.cluster for r in rows} <= set(range(4))
     assert len({r.cluster for r in rows}) >= 2
+
+
+def test_clusters_separate_profiles_better_than_chance(spark, folder):
+    clusters = jobs.agent_clusters(spark, folder)
+    raw = VectorAssembler(inputCols=models.PROFILE_FEATURES, outputCol="raw").transform(clusters)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(raw).transform(raw)
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+    found = evaluator.evaluate(scaled)
+    chance = evaluator.evaluate(scaled.withColumn("cluster", (F.rand(3) * 4).cast("int")))
+    assert found >= 0.2
+    assert found - chance >= 0.2
