@@ -28,23 +28,33 @@ def _group_cols(groups: Sequence[str]) -> list[str]:
     return [groups] if isinstance(groups, str) else list(groups)
 
 
+def _order_cols(df: DataFrame, order: Sequence[Column] | str) -> list[Column]:
+    """Sort keys; a plain column name means that column, largest first, NULLs last."""
+    if isinstance(order, str):
+        require_columns(df, order)
+        return [F.col(order).desc_nulls_last()]
+    return list(order)
+
+
 def top_n_per_group(
     df: DataFrame,
     groups: Sequence[str] | str,
-    order: Sequence[Column],
+    order: Sequence[Column] | str,
     n: int,
     rank_col: str = "rank",
     method: str = "row_number",
 ) -> DataFrame:
     """At most ``n`` rows per group, best first by ``order``, with their rank.
 
-    ``method`` is ``row_number`` (every row its own position; ties cut by
-    the later sort keys), ``rank`` or ``dense_rank`` (equal values share a
-    rank).  An existing column called ``rank_col`` is replaced.  A group
-    smaller than ``n`` is kept whole.
+    ``order`` is a list of sort keys, or the name of one column to rank
+    largest first.  ``method`` is ``row_number`` (every row its own
+    position; ties cut by the later sort keys), ``rank`` or ``dense_rank``
+    (equal values share a rank).  An existing column called ``rank_col`` is
+    replaced.  A group smaller than ``n`` is kept whole.
     """
     groups = _group_cols(groups)
     require_columns(df, *groups)
+    order = _order_cols(df, order)
     require_positive_int(n, "n")
     fn = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}[method]
     window = Window.partitionBy(*groups).orderBy(*order)
@@ -52,7 +62,9 @@ def top_n_per_group(
     return ranked.where(F.col(rank_col) <= n)
 
 
-def best_per_group(df: DataFrame, groups: Sequence[str] | str, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def best_per_group(
+    df: DataFrame, groups: Sequence[str] | str, order: Sequence[Column] | str, rank_col: str = "rank"
+) -> DataFrame:
     """The first row of each group in ``order`` (an arg-max), with rank 1."""
     return top_n_per_group(df, groups, order, 1, rank_col)
 

@@ -46,8 +46,10 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, or when it is a glob pattern matching something."""
     jpath, fs = _path(spark, path)
-    return bool(fs.exists(jpath))
+    matches = fs.globStatus(jpath)
+    return matches is not None and len(matches) > 0
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

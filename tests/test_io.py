@@ -182,3 +182,11 @@ def test_report_batch_reads_csv_inputs_like_parquet(spark, scratch):
         a = sorted(tuple(r) for r in csv.read_csv_text(spark, f"{scratch}/a/{spec.folder}").collect())
         b = sorted(tuple(r) for r in csv.read_csv_text(spark, f"{scratch}/b/{spec.folder}").collect())
         assert a == b, spec.folder
+
+
+def test_csv_reader_accepts_glob_paths(spark, scratch):
+    for name in ("a", "b"):
+        csv.write_single_csv(spark.createDataFrame([(name,)], "x string"), f"{scratch}/{name}")
+    assert sorted(r.x for r in csv.read_csv_text(spark, f"{scratch}/*/part-*.csv").collect()) == ["a", "b"]
+    with pytest.raises(ValueError):
+        csv.read_csv_text(spark, f"{scratch}/nothing-*/part-*.csv")

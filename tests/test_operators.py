@@ -140,3 +140,11 @@ def test_extract_pattern_names_a_missing_column(spark):
     assert [r.postcode for r in out.orderBy("id").collect()] == ["1234 AB", None]
     with pytest.raises(ValueError, match="Address"):
         relational.extract_pattern(df, "postcode", "Address", "x")
+
+
+def test_top_n_per_group_by_column_name(spark):
+    df = spark.createDataFrame([(1, "a", 5.0), (2, "a", None), (3, "a", 7.0), (4, "b", 1.0)], "id long, g string, v double")
+    got = sorted((r.g, r.id, r.rank) for r in ranking.top_n_per_group(df, "g", "v", 2).collect())
+    assert got == [("a", 1, 2), ("a", 3, 1), ("b", 4, 1)]
+    with pytest.raises(ValueError, match="V"):
+        ranking.top_n_per_group(df, "g", "V", 2)
