@@ -15,8 +15,11 @@ long the stream runs.  A row whose arrival time is older than that window
 when it is read would be dropped, which reading the log in arrival order
 rules out.
 
-``run_available`` processes what has landed and stops (``availableNow``),
-the way a scheduled streaming job runs.
+Every job takes ``trigger`` -- the keyword arguments of
+``DataStreamWriter.trigger``, e.g. ``{"processingTime": "1 minute"}`` for a
+continuously running job.  The default, ``availableNow``, processes what has
+landed and stops, the way a scheduled streaming job runs; ``run_available``
+waits for that.
 """
 
 from __future__ import annotations
@@ -66,25 +69,40 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _writer(df: DataFrame, checkpoint: str, mode: str = "append"):
-    return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def _writer(df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None):
+    """A stream writer with its checkpoint; ``trigger`` defaults to ``availableNow``."""
+    return (
+        df.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
 
 
 # ------------------------------------------------------------- dedup, ingest
 
 
-def dedup_attempts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def dedup_attempts(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append each attempt exactly once to the Parquet table at ``sink``."""
-    return _writer(unique_attempts(stream), checkpoint).format("parquet").start(sink)
+    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).format("parquet").start(sink)
 
 
-def ingest_attempts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def ingest_attempts(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Land attempts once each, split into ``status=valid`` and ``status=quarantine``."""
     classified = unique_attempts(stream).withColumn("failed_rule", failed_rule(call_attempts_rules()))
     classified = classified.withColumn(
         "status", F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantine")
     )
-    return _writer(classified, checkpoint).format("parquet").partitionBy("status").start(sink)
+    return _writer(classified, checkpoint, trigger=trigger).format("parquet").partitionBy("status").start(sink)
 
 
 def read_ingested(spark: SparkSession, sink: str, status: str = "valid") -> DataFrame:
@@ -104,7 +122,12 @@ def _overwrite_each_batch(target: str):
     return write
 
 
-def attempts_hourly_per_country(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def attempts_hourly_per_country(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Hourly attempt and sale counts per country by call start, late rows included.
 
     The counts are kept as streaming state (hours x countries, small) and the
@@ -122,25 +145,36 @@ def attempts_hourly_per_country(stream: DataFrame, target: str, checkpoint: str)
             "sales",
         )
     )
-    return _writer(counts, checkpoint, "complete").foreachBatch(_overwrite_each_batch(target)).start()
+    return _writer(counts, checkpoint, "complete", trigger).foreachBatch(_overwrite_each_batch(target)).start()
 
 
-def running_quantity_per_country(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def running_quantity_per_country(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Running sale calls and quantity per country, every row counted as delivered."""
     totals = stream.groupBy("country").agg(
         F.count(F.lit(1)).alias("sale_calls"), F.sum("quantity").alias("total_quantity")
     )
-    return _writer(totals, checkpoint, "complete").foreachBatch(_overwrite_each_batch(target)).start()
+    return _writer(totals, checkpoint, "complete", trigger).foreachBatch(_overwrite_each_batch(target)).start()
 
 
-def sale_calls_area_daily(stream: DataFrame, calls: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def sale_calls_area_daily(
+    stream: DataFrame,
+    calls: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Streamed sale calls joined to the static employee table, per department and UTC day."""
     areas = keep_one_per_key(calls.select(F.col("id").alias("employee_id"), "area"), "employee_id")
     joined = stream.where(F.col("call_time").isNotNull()).join(areas, F.col("caller_id") == F.col("employee_id"))
     totals = joined.groupBy("area", utc_date("call_time").alias("day")).agg(
         F.count(F.lit(1)).alias("sale_calls"), F.sum("quantity").alias("total_quantity")
     )
-    return _writer(totals, checkpoint, "complete").foreachBatch(_overwrite_each_batch(target)).start()
+    return _writer(totals, checkpoint, "complete", trigger).foreachBatch(_overwrite_each_batch(target)).start()
 
 
 # ---------------------------------------------------------------- upserts
@@ -178,13 +212,19 @@ def _merge_agent_totals(target: str):
     return merge
 
 
-def upsert_agent_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def upsert_agent_totals(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Per-employee totals, merged into the target table after every batch.
 
     A repeat of an attempt is dropped by the stream's dedup even when it
     arrives in a later batch, so it is never added twice.
     """
-    return _writer(unique_attempts(stream), checkpoint).foreachBatch(_merge_agent_totals(target)).start()
+    merge = _merge_agent_totals(target)
+    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).foreachBatch(merge).start()
 
 
 def read_agent_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -251,6 +291,7 @@ def agent_sessions(
     checkpoint: str,
     gap_minutes: int = 30,
     lateness_days: int = 8,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Activity sessions per employee: an attempt at ``t`` covers ``[t, t + gap)``.
 
@@ -261,7 +302,7 @@ def agent_sessions(
     attempt can no longer change and are published to ``closed``.
     """
     merge = _merge_sessions(target, closed, gap_minutes * 60_000_000, lateness_days * 86_400_000_000)
-    return _writer(unique_attempts(stream), checkpoint).foreachBatch(merge).start()
+    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).foreachBatch(merge).start()
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
@@ -297,7 +338,13 @@ def _split_at_watermark(out_root: str, delay_micros: int):
     return process
 
 
-def late_attempts_watermark(stream: DataFrame, out_root: str, checkpoint: str, delay_hours: int = 2) -> StreamingQuery:
+def late_attempts_watermark(
+    stream: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    delay_hours: int = 2,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Hourly attempt counts per country that close at a watermark; later rows go to a late table.
 
     The watermark is the newest call start seen in earlier batches minus
@@ -307,7 +354,7 @@ def late_attempts_watermark(stream: DataFrame, out_root: str, checkpoint: str, d
     rows silently, so the split is done in an idempotent batch step.
     """
     process = _split_at_watermark(out_root, delay_hours * 3_600_000_000)
-    return _writer(unique_attempts(stream), checkpoint).foreachBatch(process).start()
+    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).foreachBatch(process).start()
 
 
 def closed_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
