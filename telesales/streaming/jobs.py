@@ -246,6 +246,9 @@ SESSIONS = T.StructType(
 def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch feeds several steps; keep it instead of recomputing the
+        # micro-batch (source read and dedup state) for each.
+        batch = batch.persist()
         current = versioned.read_version(spark, target, SESSIONS, before=batch_id)
         events = batch.select(
             "caller_id",
@@ -265,6 +268,7 @@ def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros:
         if newest is not None:
             done = stored.where(F.unix_micros("session_end") < F.lit(newest - gap_micros - lateness_micros))
             done.write.mode("overwrite").parquet(f"{closed}/v={batch_id}")
+        batch.unpersist()
 
     return merge
 
@@ -317,6 +321,7 @@ WATERMARK = T.StructType([T.StructField("watermark_us", T.LongType())])
 def _split_at_watermark(out_root: str, delay_micros: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         progress = f"{out_root}/_watermark"
         previous = versioned.read_version(spark, progress, WATERMARK, before=batch_id).first()
         mark = previous["watermark_us"] if previous is not None else None
@@ -334,6 +339,7 @@ def _split_at_watermark(out_root: str, delay_micros: int):
         candidates = [v for v in (mark, None if newest is None else newest - delay_micros) if v is not None]
         new_mark = max(candidates) if candidates else None
         versioned.write_version(spark.createDataFrame([(new_mark,)], WATERMARK), progress, batch_id)
+        batch.unpersist()
 
     return process
 
