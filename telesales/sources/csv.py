@@ -49,12 +49,21 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multili
 
     Binding by name (not position) keeps a reordered delivery correct; text
     that does not fit a type becomes NULL instead of failing the job.
+    Integer columns accept whole numbers written with decimals ('12.0').
     """
     text = read_csv_text(spark, path, multiline)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path}: header lacks column(s) {missing}")
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _typed(text, data_type: T.DataType):
+    """Text to ``data_type``; whole numbers written with decimals ('12.0') count as integers."""
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        number = F.trim(text).try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number).try_cast(data_type)
+    return text.try_cast(data_type)
 
 
 def write_single_csv(df: DataFrame, folder: str, ordered: bool = False, mode: str = "overwrite") -> None:

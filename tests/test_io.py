@@ -74,10 +74,11 @@ def test_missing_input_is_an_error(spark, scratch):
 def test_typed_csv_binds_columns_by_header_name(spark, scratch):
     folder = f"{scratch}/in"
     spark.createDataFrame(
-        [("IT", "5", "2", "x", "12.0")], "area string, calls_made string, id string, extra string, calls_successful string"
+        [("IT", "5", "2", "x", "12.0"), ("HR", "5.5", "3", "y", "n/a")],
+        "area string, calls_made string, id string, extra string, calls_successful string",
     ).coalesce(1).write.option("header", True).csv(folder)
-    got = csv.read_csv_typed(spark, folder, schemas.EMPLOYEE_CALLS).first()
-    assert (got.id, got.area, got.calls_made, got.calls_successful) == (2, "IT", 5, None)
+    got = sorted(tuple(r) for r in csv.read_csv_typed(spark, folder, schemas.EMPLOYEE_CALLS).collect())
+    assert got == [(2, "IT", 5, 12), (3, "HR", None, None)]
     with pytest.raises(ValueError, match="header lacks"):
         csv.read_csv_typed(spark, folder, schemas.EMPLOYEE_SALES)
 
