@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,11 +89,20 @@ def written_rows(spark: SparkSession, out_root: str) -> DataFrame:
 
 def _write_reports(spark, inputs, out_root: str, only_incomplete: bool) -> DataFrame:
     calls, sales, facts = inputs
-    for spec in REPORTS:
-        folder = f"{out_root}/{spec.folder}"
-        if only_incomplete and folder_is_complete(spark, folder):
-            continue
-        write_single_csv(spec.build(calls, sales, facts), folder, ordered=spec.ordered)
+    pending = [
+        spec for spec in REPORTS
+        if not (only_incomplete and folder_is_complete(spark, f"{out_root}/{spec.folder}"))
+    ]
+    # Four reports read the sale-call log.  They are answered from one
+    # summary of it (a row per caller, country and product), computed once
+    # for the run and kept, so the log is scanned once instead of four times.
+    summary = reports.sale_call_summary(facts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for spec in pending:
+            folder = f"{out_root}/{spec.folder}"
+            write_single_csv(spec.build(calls, sales, summary), folder, ordered=spec.ordered)
+    finally:
+        summary.unpersist()
     return written_rows(spark, out_root)
 
 

@@ -186,10 +186,37 @@ def _employee_areas(calls: DataFrame) -> DataFrame:
     return collapse_copies(calls, "id", ["area"])
 
 
+def sale_call_summary(facts: DataFrame) -> DataFrame:
+    """The sale-call log reduced to one row per (caller, country, product).
+
+    Carries the row count, the quantity sum (NULL when every quantity is
+    NULL) and the sum and count of non-NULL ages: enough to answer every
+    report over the log exactly, from a table far smaller than the log.
+    """
+    return facts.groupBy("caller_id", "country", "product_sold").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("age").alias("age_sum"),
+        F.count("age").alias("age_n"),
+    )
+
+
+def _is_summary(facts: DataFrame) -> bool:
+    return "rows" in facts.columns and "age_n" in facts.columns
+
+
+def _row_count(facts: DataFrame):
+    """Number of sale-call rows behind a group, from the log or from its summary."""
+    return F.sum("rows") if _is_summary(facts) else F.count(F.lit(1))
+
+
 def top_products_per_department(
     calls: DataFrame, facts: DataFrame, countries: Iterable[str] = ("Netherlands",), n: int = 3
 ) -> DataFrame:
-    """Top ``n`` products by quantity per department, over sale calls to ``countries``."""
+    """Top ``n`` products by quantity per department, over sale calls to ``countries``.
+
+    ``facts`` is the sale-call log or its ``sale_call_summary``.
+    """
     per_caller = (
         filter_in_list(facts, "country", require_values(countries, "countries"))
         .groupBy("caller_id", "product_sold")
@@ -216,9 +243,10 @@ def best_salesperson(sales: DataFrame, facts: DataFrame) -> DataFrame:
     As in the published report, an employee's overall amount is added once
     per sale-call row (and per copy of the employee row): a join fan-out.
     The total is truncated to a whole number; the column keeps its published
-    misspelt name ``total_sales_amounty``.
+    misspelt name ``total_sales_amounty``.  ``facts`` is the sale-call log
+    or its ``sale_call_summary``.
     """
-    calls_per_country = facts.groupBy("caller_id", "country").agg(F.count(F.lit(1)).alias("calls"))
+    calls_per_country = facts.groupBy("caller_id", "country").agg(_row_count(facts).alias("calls"))
     joined = calls_per_country.join(_employee_amounts(sales), F.col("caller_id") == F.col("id"))
     fan_out = (F.col("copies") * F.col("calls")).cast("decimal(19,0)")
     totals = joined.select(
@@ -248,7 +276,10 @@ def best_salesperson_corrected(sales: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def top_product_per_country(facts: DataFrame) -> DataFrame:
-    """The product with the largest total quantity in each country."""
+    """The product with the largest total quantity in each country.
+
+    ``facts`` is the sale-call log or its ``sale_call_summary``.
+    """
     totals = facts.groupBy("country", "product_sold").agg(F.sum("quantity").alias("total_quantity"))
     order = [F.col("total_quantity").desc_nulls_last(), F.col("product_sold").asc_nulls_first()]
     return best_per_group(totals, "country", order).select("country", "product_sold", "total_quantity", "rank")
@@ -258,11 +289,14 @@ def average_age_per_department(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """Mean age of the people reached per department of the caller, truncated.
 
     Weighted by joined sale-call rows; the mean is carried as an exact sum
-    and count through the per-caller pre-aggregation.
+    and count through the per-caller pre-aggregation.  ``facts`` is the
+    sale-call log or its ``sale_call_summary``.
     """
-    per_caller = facts.groupBy("caller_id").agg(
-        F.sum("age").alias("age_sum"), F.count("age").alias("age_n")
-    )
+    if _is_summary(facts):
+        ages = [F.sum("age_sum").alias("age_sum"), F.sum("age_n").alias("age_n")]
+    else:
+        ages = [F.sum("age").alias("age_sum"), F.count("age").alias("age_n")]
+    per_caller = facts.groupBy("caller_id").agg(*ages)
     joined = per_caller.join(_employee_areas(calls), F.col("caller_id") == F.col("id"))
     totals = joined.groupBy("area").agg(
         F.sum(F.col("age_sum") * F.col("copies")).alias("age_sum"),

@@ -125,3 +125,21 @@ def test_product_ties_break_by_name_with_null_first(spark):
     row = reports.top_product_per_country(facts).first()
     assert row.product_sold is None and row.total_quantity == 5 and row.rank == 1
     assert reports.top_product_per_country(facts.where(F.col("product_sold").isNotNull())).first().product_sold == "a"
+
+
+def test_reports_over_the_log_equal_those_over_its_summary(spark):
+    calls = _calls(spark, [(1, "IT", 1, 1), (1, "IT", 1, 1), (2, "HR", 1, 1), (3, None, 1, 1)])
+    sales = _sales(spark, [(1, "A", "x", "10.50"), (2, "B", "x", None), (3, "C", "x", "7")])
+    facts = _facts(spark, [
+        (1, "Netherlands", "Mouse", 5, 20), (1, "Netherlands", "Mouse", None, None), (1, "Belgium", "Pen", 2, 30),
+        (2, "Netherlands", None, 3, 40), (2, None, "Mouse", None, 50), (3, "Netherlands", "Pen", 4, None),
+        (9, "Netherlands", "Mouse", 8, 60), (1, "Netherlands", "Mouse", 5, 20),
+    ])
+    summary = reports.sale_call_summary(facts)
+    for build in (
+        lambda f: reports.top_products_per_department(calls, f),
+        lambda f: reports.best_salesperson(sales, f),
+        lambda f: reports.top_product_per_country(f),
+        lambda f: reports.average_age_per_department(calls, f),
+    ):
+        assert sorted(build(facts).collect()) == sorted(build(summary).collect())
