@@ -142,4 +142,4 @@ def test_reports_over_the_log_equal_those_over_its_summary(spark):
         lambda f: reports.top_product_per_country(f),
         lambda f: reports.average_age_per_department(calls, f),
     ):
-        assert sorted(build(facts).collect()) == sorted(build(summary).collect())
+        assert sorted(build(facts).collect(), key=repr) == sorted(build(summary).collect(), key=repr)
