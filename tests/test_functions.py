@@ -1,4 +1,8 @@
-"""Column expressions on hand-built rows, dirty ones included."""
+"""Column expressions on hand-built rows, dirty ones included.
+
+Amount texts and addresses are made up for the tests, deliberately dirty
+ones included.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -17,6 +17,7 @@ def _data_files(folder):
 
 
 def test_single_csv_round_trip_keeps_text(spark, scratch):
+    # Names, addresses and amounts are made up for the test, dirt included.
     rows = [
         (1, "  Anne-Marie van der Berg ", 'Dreef 1, 1234 AB, "Oss"', "1.234,56"),
         (2, "Zoë", "line one\nline two", None),
@@ -106,6 +107,7 @@ def test_ingest_employee_sales_keeps_original_text_in_quarantine(spark, scratch)
 
 
 def _write_inputs(spark, scratch):
+    # A tiny made-up company: names, addresses and amounts are invented.
     calls = spark.createDataFrame(
         [(1, "IT", 100, 80), (2, "IT", 100, 90), (3, "Marketing", 10, 5), (4, "Finance", 5, 5)], schemas.EMPLOYEE_CALLS
     )

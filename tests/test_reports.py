@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telesales.plans import reports
 
+# All employees, names, addresses and sales below are made up for the tests.
 CALLS = "id long, area string, calls_made long, calls_successful long"
 SALES = "id long, name string, address string, sales_amount string"
 FACTS = ("id long, caller_id long, company string, city string, country string, product_sold string, "

@@ -8,6 +8,7 @@ from telesales import schemas
 from telesales.streaming import jobs as sj
 
 T0 = dt.datetime(2026, 3, 2, 8, 0)  # naive UTC, the session time zone of the tests
+# The call attempts below are made up for the tests.
 
 
 def _attempt(aid, caller, start_minute, received_minute, outcome="sale", duration=60):
