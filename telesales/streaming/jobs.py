@@ -256,9 +256,18 @@ def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros:
             F.timestamp_micros(F.unix_micros("started_at") + F.lit(gap_micros)).alias("session_end"),
             F.lit(1).cast("long").alias("attempts"),
         )
-        touched = events.select("caller_id").distinct()
-        untouched = current.join(touched, "caller_id", "left_anti")
-        reopened = current.join(touched, "caller_id", "left_semi")
+        # Only stored sessions reaching into the span of a caller's new
+        # attempts can merge with them; stored sessions are disjoint and not
+        # touching, so the others stay exactly as they are.
+        span = events.groupBy("caller_id").agg(
+            F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
+        )
+        marked = current.join(span, "caller_id", "left").withColumn(
+            "_reopen",
+            F.coalesce((F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi")), F.lit(False)),
+        )
+        untouched = marked.where(~F.col("_reopen")).select(*SESSIONS.fieldNames())
+        reopened = marked.where(F.col("_reopen")).select(*SESSIONS.fieldNames())
         merged = merge_intervals(reopened.unionByName(events)).unionByName(untouched)
         versioned.write_version(merged, target, batch_id)
         # Sessions that can no longer change end before the newest attempt
@@ -300,8 +309,8 @@ def agent_sessions(
     """Activity sessions per employee: an attempt at ``t`` covers ``[t, t + gap)``.
 
     Each batch's attempts are merged, as intervals, with the stored sessions
-    of the employees they belong to; other employees' sessions are carried
-    over untouched.  Late attempts are merged wherever they fall, so none is
+    of their employees that reach into the span of those attempts; all other
+    sessions are carried over untouched.  Late attempts are merged wherever they fall, so none is
     dropped.  Sessions that end more than ``lateness_days`` before the newest
     attempt can no longer change and are published to ``closed``.
     """

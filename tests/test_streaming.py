@@ -74,7 +74,9 @@ def test_sessions_merge_touching_intervals_and_late_rows(spark, scratch):
     )
     got = sorted((r.caller_id, r.session_start, r.session_end, r.attempts)
                  for r in sj.read_sessions(spark, f"{scratch}/t").collect())
-    m = lambda x: T0 + dt.timedelta(minutes=x)
+    def m(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
     assert got == [
         (7, m(0), m(100), 4),
         (8, m(5), m(50), 2),
@@ -102,3 +104,22 @@ def test_running_totals_count_repeats(spark, scratch):
     got = spark.read.parquet(f"{scratch}/o").first()
     assert (got.country, got.sale_calls, got.total_quantity) == ("Belgium", 4, 8)
     assert spark.read.parquet(f"{scratch}/o").where(F.col("country") == "Belgium").count() == 1
+
+
+def test_late_attempts_bridge_two_stored_sessions(spark, scratch):
+    landing = f"{scratch}/landing"
+
+    def start(s):
+        return sj.agent_sessions(s, f"{scratch}/t", f"{scratch}/closed", f"{scratch}/cp")
+
+    _land(spark, landing, [_attempt(1, 5, 0, 1), _attempt(2, 5, 70, 71), _attempt(3, 6, 500, 501)])
+    sj.run_available(start(sj.read_attempt_stream(spark, landing)))
+    # logged late: 30 touches the first session, 40 reaches the second one
+    _land(spark, landing, [_attempt(4, 5, 30, 600), _attempt(5, 5, 40, 600)])
+    sj.run_available(start(sj.read_attempt_stream(spark, landing)))
+    got = sorted((r.caller_id, r.session_start, r.session_end, r.attempts)
+                 for r in sj.read_sessions(spark, f"{scratch}/t").collect())
+    def m(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    assert got == [(5, m(0), m(100), 4), (6, m(500), m(530), 1)]
