@@ -10,7 +10,6 @@ transformation.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -51,13 +50,19 @@ def _log_odds(sales: F.Column, rows: F.Column, prior: float, weight: float) -> F
 
 
 def predict_call_success(
-    attempts: DataFrame, cutoff: str = "2026-05-01", smoothing: float = 20.0, max_iter: int = 15
+    attempts: DataFrame,
+    cutoff: str = "2026-05-01",
+    smoothing: float = 20.0,
+    max_iter: int = 15,
+    folds: int = 5,
 ) -> DataFrame:
     """``(attempt_id, p_sale)`` for attempts from ``cutoff`` on, learned from those before.
 
     Each dial-time key (caller, company, country, hour, weekday) is encoded
     as the smoothed log-odds of a sale among training attempts with that
-    key; a logistic regression on those encodings gives the probability.
+    key -- for training rows out of fold, from the other ``folds - 1``
+    hash folds -- and a logistic regression on those encodings gives the
+    probability.
     With five encodings it converges in a few iterations; more leave the
     ranking, and so its ROC area, unchanged.
     Durations, outcomes, arrival times and notes of scored attempts are not
@@ -71,29 +76,40 @@ def predict_call_success(
     prior = train.agg(F.avg("label")).first()[0]
     if prior is None:
         raise ValueError(f"no labelled attempts before {cutoff} to learn from")
-    prior_odds = math.log(prior / (1.0 - prior))
-
-    # One small table per key (one row per distinct key value), cached:
-    # both the training and the scored attempts are joined to them.
-    encodings = {
-        key: train.groupBy(key)
-        .agg(_log_odds(F.sum("label"), F.count(F.lit(1)), prior, smoothing).alias(f"{key}_enc"))
-        .cache()
+
+    # Per key value and fold: sales and attempts among training attempts.
+    # Small tables (one row per key value and fold), cached: the training
+    # rows are encoded out of fold -- from the other folds' attempts, so a
+    # row's own outcome never feeds its features -- and the scored rows from
+    # all training attempts.
+    fold = F.pmod(F.xxhash64("attempt_id"), F.lit(folds))
+    train = train.withColumn("_fold", fold)
+    stats = {
+        key: train.groupBy(key, "_fold").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n")).cache()
         for key in DIAL_TIME_KEYS
     }
 
-    def encode(frame: DataFrame) -> DataFrame:
+    def encode(frame: DataFrame, out_of_fold: bool) -> DataFrame:
         out = frame
-        for key, enc in encodings.items():
-            out = out.join(enc, key, "left").fillna({f"{key}_enc": prior_odds})
+        for key, per_fold in stats.items():
+            total = per_fold.groupBy(key).agg(F.sum("_s").alias("_ts"), F.sum("_n").alias("_tn"))
+            if out_of_fold:
+                table = per_fold.join(total, key).select(
+                    key, "_fold", (F.col("_ts") - F.col("_s")).alias("_ks"), (F.col("_tn") - F.col("_n")).alias("_kn")
+                )
+                out = out.join(table, [key, "_fold"], "left")
+            else:
+                out = out.join(total.select(key, F.col("_ts").alias("_ks"), F.col("_tn").alias("_kn")), key, "left")
+            enc = _log_odds(F.coalesce("_ks", F.lit(0.0)), F.coalesce("_kn", F.lit(0)), prior, smoothing)
+            out = out.withColumn(f"{key}_enc", enc).drop("_ks", "_kn")
         return out
 
     features = [f"{k}_enc" for k in DIAL_TIME_KEYS]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = Pipeline(
         stages=[assembler, LogisticRegression(labelCol="label", maxIter=max_iter, regParam=0.001)]
-    ).fit(encode(train))
-    scored = model.transform(encode(later))
+    ).fit(encode(train, out_of_fold=True))
+    scored = model.transform(encode(later, out_of_fold=False))
     return scored.select("attempt_id", vector_to_array("probability")[1].alias("p_sale"))
 
 
