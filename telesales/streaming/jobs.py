@@ -262,10 +262,8 @@ def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros:
         span = events.groupBy("caller_id").agg(
             F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
         )
-        marked = current.join(span, "caller_id", "left").withColumn(
-            "_reopen",
-            F.coalesce((F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi")), F.lit(False)),
-        )
+        within = (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))
+        marked = current.join(span, "caller_id", "left").withColumn("_reopen", F.coalesce(within, F.lit(False)))
         untouched = marked.where(~F.col("_reopen")).select(*SESSIONS.fieldNames())
         reopened = marked.where(F.col("_reopen")).select(*SESSIONS.fieldNames())
         merged = merge_intervals(reopened.unionByName(events)).unionByName(untouched)
