@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -70,7 +71,9 @@ def predict_call_success(
     """
     cut = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
     cut_micros = int(cut.timestamp() * 1_000_000)
-    known = _dial_features(attempts)
+    # Kept while the model is fitted: the prior, the key statistics and the
+    # regression all read the training attempts.
+    known = _dial_features(attempts).persist(StorageLevel.MEMORY_AND_DISK)
     before = F.unix_micros("started_at") < F.lit(cut_micros)
     train, later = known.where(before), known.where(~before)
     prior = train.agg(F.avg("label")).first()[0]
@@ -109,6 +112,7 @@ def predict_call_success(
     model = Pipeline(
         stages=[assembler, LogisticRegression(labelCol="label", maxIter=max_iter, regParam=0.001)]
     ).fit(encode(train, out_of_fold=True))
+    known.unpersist()
     scored = model.transform(encode(later, out_of_fold=False))
     return scored.select("attempt_id", vector_to_array("probability")[1].alias("p_sale"))
 
@@ -153,7 +157,8 @@ def agent_clusters(calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int
     Returns each employee's figures (volumes on a log scale) with its
     cluster number.
     """
-    profiles = employee_profiles(calls, attempts)
+    # Kept while fitting: scaling and every k-means pass read the profiles.
+    profiles = employee_profiles(calls, attempts).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
@@ -162,6 +167,7 @@ def agent_clusters(calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int
         ]
     )
     model = pipeline.fit(profiles)
+    profiles.unpersist()
     out = model.transform(profiles)
     return out.select("id", "area", *PROFILE_FEATURES, F.col("cluster").cast("long").alias("cluster"))
 
