@@ -76,20 +76,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    src, fs = _path(spark, source)
-    dst, _ = _path(spark, target)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not rename {source} to {target}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created itself earlier in the same run."""
-    jpath, fs = _path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def mkdirs(spark: SparkSession, path: str) -> None:
     jpath, fs = _path(spark, path)
     fs.mkdirs(jpath)

@@ -144,3 +144,43 @@ def test_reports_over_the_log_equal_those_over_its_summary(spark):
         lambda f: reports.average_age_per_department(calls, f),
     ):
         assert sorted(build(facts).collect(), key=repr) == sorted(build(summary).collect(), key=repr)
+
+
+def test_pre_aggregated_reports_match_row_level_joins_under_skew(spark):
+    import random
+
+    rnd = random.Random(21)
+    calls = _calls(spark, [(i, rnd.choice(["IT", "HR", " HR", None]), 10, 5) for i in range(1, 40)] + [(1, "IT", 10, 5)])
+    sales = _sales(spark, [(i, f"N{i % 7}", "x", rnd.choice(["10.25", "7", None, "n/a"])) for i in range(1, 45)]
+                   + [(1, "N1", "x", "10.25")])
+    # Caller 1 makes a third of all sale calls; callers above 40 are unknown.
+    rows = [(1 if rnd.random() < 1 / 3 else rnd.randint(2, 50),
+             rnd.choice(["Netherlands", "Belgium", None]), rnd.choice(["Mouse", "Pen", None]),
+             rnd.choice([1, 2, 5, None]), rnd.choice([20, 35, None])) for _ in range(3000)]
+    facts = _facts(spark, rows).repartition(8)
+
+    joined = calls.join(facts, calls["id"] == facts["caller_id"])
+    want_products = (
+        joined.where(F.col("country") == "Netherlands").groupBy("area", "product_sold")
+        .agg(F.sum("quantity").alias("q"))
+    )
+    got_products = reports.top_products_per_department(calls, facts, n=100).select(
+        "area", "product_sold", F.col("total_quantity").alias("q")
+    )
+    assert sorted(got_products.collect(), key=repr) == sorted(want_products.collect(), key=repr)
+
+    want_age = joined.groupBy("area").agg(F.avg("age").cast("long").alias("a"))
+    got_age = reports.average_age_per_department(calls, facts).select("area", F.col("avg_age").alias("a"))
+    assert sorted(got_age.collect(), key=repr) == sorted(want_age.collect(), key=repr)
+
+    amount = F.regexp_extract("sales_amount", r"^\s*(-?[0-9]+(\.[0-9]{1,2})?)\s*$", 1)
+    fan = sales.join(facts, sales["id"] == facts["caller_id"]).withColumn(
+        "amount", F.when(amount != "", amount).cast("decimal(18,2)")
+    )
+    want_totals = fan.groupBy("caller_id", "name", "country").agg(F.sum("amount").cast("long").alias("t"))
+    best = reports.best_salesperson(sales, facts).collect()
+    totals = {(r.caller_id, r.country): r.t for r in want_totals.collect()}
+    for row in best:
+        assert row.total_sales_amounty == totals[(row.caller_id, row.country)]
+        rivals = [t for (c, k), t in totals.items() if k == row.country and t is not None]
+        assert row.total_sales_amounty is None and not rivals or row.total_sales_amounty == max(rivals)
