@@ -123,3 +123,22 @@ def test_late_attempts_bridge_two_stored_sessions(spark, scratch):
         return T0 + dt.timedelta(minutes=minutes)
 
     assert got == [(5, m(0), m(100), 4), (6, m(500), m(530), 1)]
+
+
+def test_replaying_a_batch_id_does_not_apply_it_twice(spark, scratch):
+    # A batch re-run after a failure arrives with the same id; the merge must be idempotent.
+    first = spark.createDataFrame([_attempt(1, 7, 0, 1), _attempt(2, 8, 5, 6)], schemas.CALL_ATTEMPTS)
+    second = spark.createDataFrame([_attempt(3, 7, 10, 11, "no_sale", 30)], schemas.CALL_ATTEMPTS)
+    merge_totals = sj._merge_agent_totals(f"{scratch}/totals")
+    merge_sessions = sj._merge_sessions(f"{scratch}/sessions", f"{scratch}/closed", 30 * 60_000_000, 0)
+    for merge in (merge_totals, merge_sessions):
+        merge(first, 0)
+        merge(second, 1)
+    before = (sorted(sj.read_agent_totals(spark, f"{scratch}/totals").collect()),
+              sorted(sj.read_sessions(spark, f"{scratch}/sessions").collect()))
+    for merge in (merge_totals, merge_sessions):
+        merge(second, 1)
+    after = (sorted(sj.read_agent_totals(spark, f"{scratch}/totals").collect()),
+             sorted(sj.read_sessions(spark, f"{scratch}/sessions").collect()))
+    assert before == after
+    assert [(r.caller_id, r.attempts, r.sales, r.talk_s) for r in after[0]] == [(7, 2, 1, 90), (8, 1, 1, 60)]
