@@ -193,3 +193,16 @@ def test_csv_reader_accepts_glob_paths(spark, scratch):
     assert sorted(r.x for r in csv.read_csv_text(spark, f"{scratch}/*/part-*.csv").collect()) == ["a", "b"]
     with pytest.raises(ValueError):
         csv.read_csv_text(spark, f"{scratch}/nothing-*/part-*.csv")
+
+
+def test_command_line_runs_the_reports_and_reports_failures(spark, scratch, capsys):
+    from telesales import cli
+
+    paths = _write_inputs(spark, scratch)
+    out = f"{scratch}/reports"
+    assert cli.main([*paths, out], spark=spark) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {spec.folder for spec in batch.REPORTS}
+    assert printed["it_data"] == "2"
+    assert cli.main([paths[0], paths[1], f"{scratch}/missing.parquet", f"{scratch}/other"], spark=spark) == 1
+    assert not os.path.exists(f"{scratch}/other")
