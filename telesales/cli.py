@@ -1,6 +1,6 @@
 """Command-line entry point for the report run.
 
-    spark-submit telesales/cli.py CALLS SALES FACTS [OUT_ROOT] [--format csv|parquet]
+    python -m telesales.cli CALLS SALES FACTS [OUT_ROOT] [--format csv|parquet]
 
 Writes the eight reports below ``OUT_ROOT`` (default: the current folder)
 and prints the rows written per report.  The input format defaults to CSV
