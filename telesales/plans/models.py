@@ -151,11 +151,14 @@ def employee_profiles(calls: DataFrame, attempts: DataFrame) -> DataFrame:
 PROFILE_FEATURES = ["calls_made", "success_rate", "attempts", "reach_rate", "sale_rate", "avg_talk_s", "companies"]
 
 
-def agent_clusters(calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def agent_clusters(
+    calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 60
+) -> DataFrame:
     """Behaviour profiles: k-means on standardised employee figures.
 
     Returns each employee's figures (volumes on a log scale) with its
-    cluster number.
+    cluster number.  ``max_iter`` leaves room for k-means to converge (it
+    takes about 30 iterations on these figures).
     """
     # Kept while fitting: scaling and every k-means pass read the profiles.
     profiles = employee_profiles(calls, attempts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,7 +166,7 @@ def agent_clusters(calls: DataFrame, attempts: DataFrame, k: int = 4, seed: int
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
+            KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
         ]
     )
     model = pipeline.fit(profiles)
