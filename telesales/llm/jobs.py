@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesales.llm import bpe, language, quality, token_counts
+from telesales.llm import bpe, language, near_duplicates, quality, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     model = quality.fit(documents, _table(spark, data_dir, "labels").where(~_held_out(5, 0)))
     return quality.score(documents.select("doc_id", _held_out(5, 0).alias("held_out"), "text"), model)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their shingles, directly or through others."""
+    groups = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
