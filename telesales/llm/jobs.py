@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesales.llm import bpe, language, near_duplicates, quality, token_counts
+from telesales.llm import bpe, language, near_duplicates, quality, substring_dedup, token_counts, topk_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,19 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their shingles, directly or through others."""
     groups = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document holds, as counts and a digest."""
+    cleaned = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), width=50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = embeddings.where(finite).select("vec_id", whole.alias("vector"))
+    return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)

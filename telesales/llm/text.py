@@ -134,3 +134,33 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 def byte_codes(data: np.ndarray) -> np.ndarray:
     """Bytes as scrambled 64-bit symbols for ``window_hashes``."""
     return _CODES[data]
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return values[:0]
+    rows = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    rows[: len(values)] = values
+    rows = rows.reshape(-1, width)
+    ahead = np.minimum.accumulate(rows, 1).ravel()
+    behind = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
+    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
+
+
+def runs(starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of consecutive ``starts`` of one owner begin and end, as positions in the arrays."""
+    breaks = np.flatnonzero((np.diff(starts) != 1) | (np.diff(owners) != 0)) + 1
+    return np.concatenate([[0], breaks]).astype(np.int64), np.concatenate([breaks, [len(starts)]]).astype(np.int64)
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping and touching spans joined, in order."""
+    out: list[tuple[int, int]] = []
+    for low, high in sorted(spans):
+        if out and low <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], high)
+        else:
+            out.append((low, high))
+    return out
