@@ -12,8 +12,9 @@ band has become one group need no further comparison.  No pair that could
 still join two groups is left out.  Groups are found by alternating
 large-star and small-star steps.
 
-Two sets at the threshold share no band with a probability of
-(1 - 0.85**5)**26, about 3 in 10 million.
+A band joins eight of the minima, drawn at random, so texts that are only
+half alike seldom meet.  Two sets that share 85 percent of their union miss
+each other in all bands about twice in 100,000 times.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from telesales.llm import text
 from telesales.llm.stored import Stored
 
 SHINGLE_WORDS = 5
-BANDS = 26
-BAND_ROWS = 5
+MINIMA = 160
+BANDS = 48
+BAND_ROWS = 8
 
 # Signatures may agree this much less than the threshold before a pair is
 # given up: over five standard deviations of the estimate.
@@ -57,25 +59,27 @@ def shingle_sets(block: text.Block, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _signatures(documents: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+def _signatures(documents: DataFrame, width: int) -> DataFrame:
     """``(doc_id, n_shingles, set_a, set_b, bands, minima)``; set_a and set_b stand for the whole set."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = text.mix(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64))
-        factors, shifts = seeds[: bands * rows] | np.uint64(1), seeds[bands * rows :]
-        places = text.mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
+        seeds = text.mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
+        factors, shifts = seeds[:MINIMA] | np.uint64(1), seeds[MINIMA:]
+        drawn = np.argsort(text.mix(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)).reshape(BANDS, MINIMA), axis=1)[:, :BAND_ROWS]
         for block in text.blocks(batches):
             shingles, begins = shingle_sets(block, width)
             sizes = np.diff(begins)
             filled = np.flatnonzero(sizes)
-            minima = np.zeros((len(sizes), bands * rows), np.uint64)
+            minima = np.zeros((len(sizes), MINIMA), np.uint64)
             for i in range(0, len(filled), 64):  # few texts at a time stay in the cache
                 own = filled[i : i + 64]
                 part = shingles[begins[own[0]] : begins[own[-1] + 1]]
                 at = begins[own] - begins[own[0]]
-                for h in range(bands * rows):
+                for h in range(MINIMA):
                     minima[own, h] = np.minimum.reduceat(part * factors[h] + shifts[h], at)
-            keys = text.mix((minima.reshape(-1, bands, rows) * places).sum(2, dtype=np.uint64))
+            keys = np.zeros((len(sizes), BANDS), np.uint64)
+            for place in range(BAND_ROWS):
+                keys = text.mix(keys ^ minima[:, drawn[:, place]])
             sums = np.zeros((2, len(sizes)), np.uint64)
             if len(filled):
                 sums[0, filled] = np.add.reduceat(shingles, begins[filled])
@@ -91,8 +95,8 @@ def _signatures(documents: DataFrame, width: int, bands: int, rows: int) -> Data
                     pa.array(sizes),
                     pa.array(sums[0].view(np.int64)),
                     pa.array(sums[1].view(np.int64)),
-                    lists(pa.array(keys.view(np.int64).ravel()), bands),
-                    lists(short, bands * rows),
+                    lists(pa.array(keys.view(np.int64).ravel()), BANDS),
+                    lists(short, MINIMA),
                 ],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "minima"],
             )
@@ -160,9 +164,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
 
 
-def near_duplicates(
-    documents: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = BAND_ROWS
-) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents`` (doc_id, text).
 
     Documents are linked when their shared shingles make up at least
@@ -174,7 +176,7 @@ def near_duplicates(
     copies of each other.
     """
     stored = Stored(documents.sparkSession, "near-duplicates")
-    signed = stored.keep(_signatures(documents, width, bands, rows))
+    signed = stored.keep(_signatures(documents, width))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = filled.groupBy(*same_set).agg(F.min_by(F.struct("bands", "minima"), "doc_id").alias("own"), F.min("doc_id").alias("node"))
@@ -183,9 +185,10 @@ def near_duplicates(
     members = classes.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "key"))
     members = members.select("node", "n", F.xxhash64("band", "key").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    # Members of a large band get a random place in it, about one per whole number.
-    chance = F.pmod(F.xxhash64("node", "key"), F.lit(1 << 30)) / (1 << 30)
-    place = F.when(F.col("size") <= SMALL_BAND, 0.0).otherwise(chance * F.col("size"))
+    largest = shared.agg(F.max("size")).first()[0] or 0
+    # Every class has one random place in all its large bands, so that the same ones lead in each.
+    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40)
+    place = F.when(F.col("size") <= SMALL_BAND, 0.0).otherwise(chance * largest)
     pending = stored.keep(members.join(shared, "key").select("key", "node", "n", place.alias("place"), F.col("node").alias("component")))
 
     candidates = pending.select("node").distinct()
