@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesales.llm import bpe, language, near_duplicates, quality, substring_dedup, token_counts, topk_search
+from telesales.llm import bpe, language, near_duplicates, quality, substring_dedup, suffix_dedup, token_counts, topk_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = embeddings.where(finite).select("vec_id", whole.alias("vector"))
     return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once, as counts and a digest."""
+    cleaned = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -98,7 +98,7 @@ def word_spans(block: Block, separators: np.ndarray = SPACES) -> tuple[np.ndarra
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans are in order and don't overlap.
+    """A 64-bit hash of the bytes of each span; both ``starts`` and ``ends`` ascend.
 
     With ``fold_case`` A-Z hash as a-z.  Prefix sums of a polynomial give all
     hashes at once, in segments so that memory doesn't grow with the text.
