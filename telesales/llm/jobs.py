@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesales.llm import bpe, language, near_duplicates, quality, substring_dedup, suffix_dedup, token_counts, topk_search
+from telesales.llm import (
+    bpe,
+    language,
+    language_model,
+    near_duplicates,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    topk_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +103,9 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document; a seventh of the documents is held out of the training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", _held_out(7, 2).alias("held_out"), "text")
+    return language_model.score_texts(documents, ~F.col("held_out"))
