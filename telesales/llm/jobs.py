@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telesales.llm import (
     bpe,
+    contamination,
     language,
     language_model,
     near_duplicates,
@@ -109,3 +110,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document; a seventh of the documents is held out of the training."""
     documents = _table(spark, data_dir, "documents").select("doc_id", _held_out(7, 2).alias("held_out"), "text")
     return language_model.score_texts(documents, ~F.col("held_out"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the items they hold."""
+    return contamination.leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
