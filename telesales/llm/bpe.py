@@ -24,6 +24,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telesales.llm.stored import with_fields
+
 # The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -63,7 +65,6 @@ def _tokens(texts: DataFrame, ranks: bytes) -> DataFrame:
     """``texts`` with its string column ``text`` replaced by ``tokens``."""
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
     kept = [c for c in texts.columns if c != "text"]
-    schema = ", ".join(f"`{c}` {t}" for c, t in texts.dtypes if c != "text")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
@@ -76,7 +77,7 @@ def _tokens(texts: DataFrame, ranks: bytes) -> DataFrame:
                 own = batch.slice(first, len(ids))
                 yield pa.RecordBatch.from_arrays([*(own.column(c) for c in kept), tokens], [*kept, "tokens"])
 
-    return texts.select(*kept, "text").mapInArrow(encode, f"{schema}, tokens array<int>")
+    return texts.select(*kept, "text").mapInArrow(encode, with_fields(texts, "text", "tokens array<int>"))
 
 
 def _chunks(long_texts: DataFrame, chunk: int, overlap: int) -> DataFrame:

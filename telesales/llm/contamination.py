@@ -2,8 +2,8 @@
 
 Documents are cut into passages, and each passage becomes a TF-IDF vector over
 the benchmark's words.  A distributed randomised singular value decomposition
-of all passages gives a latent space, in which each passage is compared with
-every benchmark item.  Near ones are then read word by word: the longest
+of all passages, the items' own among them, gives a latent space in which each
+passage is compared with every item.  Near ones are then read word by word: the longest
 common subsequence with the item, and whether the item's answer (its last
 words) stands there too, decide.
 """
@@ -24,10 +24,11 @@ from telesales.llm.stored import Stored
 
 # Passages overlap by half.
 HALF_WORDS = 16
-RANK = 96
-EXTRA = 16
-COMMON = 0.02  # words in more passages than this share say nothing about a passage
-NEAR = 0.45  # least cosine of a candidate
+RANK = 64
+EXTRA = 8
+COMMON = 0.005  # words in more passages than this share say nothing about a passage
+NEAR = 0.4  # least cosine of a candidate
+SHARED_WEIGHT = 0.3  # least part of an item's TF-IDF weight that a candidate passage holds
 
 # Share of an item's words found in order: enough alone, or with the answer.
 FOUND = 0.75
@@ -51,7 +52,7 @@ def _item_words(benchmark: DataFrame) -> Items:
     done = 0
     for block in text.blocks([batch]):
         starts, ends, begins = text.word_spans(block, text.PUNCTUATION)
-        hashes = text.span_hashes(block.data, starts, ends, fold_case=True)
+        hashes = text.span_hashes(block.data, starts, ends)
         for i, (low, high) in enumerate(zip(begins[:-1], begins[1:])):
             if high > low:
                 ids.append(rows[done + i][0])
@@ -71,7 +72,7 @@ def _coded(documents: DataFrame, items: Broadcast) -> DataFrame:
         slots[(terms >> bits).astype(np.int64)] = True
         for block in text.blocks(batches):
             starts, ends, begins = text.word_spans(block, text.PUNCTUATION)
-            hashes = text.span_hashes(block.data, starts, ends, fold_case=True)
+            hashes = text.span_hashes(block.data, starts, ends)
             likely = np.flatnonzero(slots[(hashes >> bits).astype(np.int64)])
             place = np.minimum(np.searchsorted(terms, hashes[likely]), len(terms) - 1)
             real = terms[place] == hashes[likely]
@@ -88,7 +89,7 @@ def _coded(documents: DataFrame, items: Broadcast) -> DataFrame:
             offsets = np.searchsorted(heads, begins).astype(np.int32)
             yield pa.RecordBatch.from_arrays([block.rows.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(packed))], ["doc_id", "codes"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, "doc_id long, codes array<int>")
+    return documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(code, "doc_id long, codes array<int>")
 
 
 def _halves(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -119,7 +120,17 @@ def _passage_counts(coded: DataFrame) -> np.ndarray:
     return coded.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n")).toPandas().to_numpy(np.int64)
 
 
-def _latent_space(coded: DataFrame, weights: Broadcast, rank: int) -> np.ndarray:
+def _sums(table: np.ndarray, rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Sums of ``table[rows]`` over groups that begin at ``heads``; the groups are short."""
+    sizes = np.diff(np.append(heads, len(rows)))
+    out = table[rows[heads]]
+    for i in range(1, int(sizes.max(initial=1))):
+        more = np.flatnonzero(sizes > i)
+        out[more] += table[rows[heads[more] + i]]
+    return out
+
+
+def _latent_space(coded: DataFrame, items: Items, weights: Broadcast, rank: int) -> np.ndarray:
     """The leading right singular vectors (terms x rank) of the weighted passages.
 
     One pass: the passages' cross-product times random vectors is summed over
@@ -128,7 +139,8 @@ def _latent_space(coded: DataFrame, weights: Broadcast, rank: int) -> np.ndarray
     n_terms = len(weights.value)
     width = min(rank + EXTRA, n_terms)
     probes = np.random.default_rng(3).normal(size=(n_terms, width)).astype(np.float32)
-    shared = coded.sparkSession.sparkContext.broadcast(probes)
+    weighted = probes * weights.value[:, None]
+    shared = coded.sparkSession.sparkContext.broadcast(weighted)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((n_terms, width))
@@ -136,15 +148,16 @@ def _latent_space(coded: DataFrame, weights: Broadcast, rank: int) -> np.ndarray
             terms, half, _, _ = _halves(batch)
             weight = weights.value[terms]
             own = np.flatnonzero(weight)
-            terms, half, weight = terms[own], half[own], weight[own]
-            for i in range(0, len(terms), 200_000):
-                t, h, w = terms[i : i + 200_000], half[i : i + 200_000], weight[i : i + 200_000, None]
+            terms, half = terms[own], half[own]
+            for i in range(0, len(terms), 50_000):
+                t, h = terms[i : i + 50_000], half[i : i + 50_000]
                 heads = np.flatnonzero(np.concatenate([[True], np.diff(h) != 0]))
-                passages = np.add.reduceat(shared.value[t] * w, heads, axis=0)
+                passages = _sums(shared.value, t, heads)
                 order = np.argsort(t, kind="stable")
                 groups = np.flatnonzero(np.concatenate([[True], np.diff(t[order]) != 0]))
                 of = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(t))))
-                total[t[order][groups]] += np.add.reduceat((passages[of] * w)[order], groups, axis=0)
+                sums = np.add.reduceat(passages[of[order]], groups, axis=0)
+                total[t[order][groups]] += sums * weights.value[t[order][groups], None]
         filled = np.flatnonzero(total.any(1))
         rows = pa.array([total[i].tobytes() for i in filled], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), rows], ["term", "row"])
@@ -160,6 +173,12 @@ def _latent_space(coded: DataFrame, weights: Broadcast, rank: int) -> np.ndarray
     product = np.zeros((n_terms, width))
     for term, row in parts.groupBy("term").applyInArrow(add, schema).collect():
         product[term] = np.frombuffer(row, np.float64)
+    # The items count as much as all documents, so that each has its place in the space.
+    boost = max(float(np.abs(product).sum()), 1.0)
+    own = np.zeros_like(product)
+    for words in items.words:
+        np.add.at(own, words, weighted[words].sum(0) * weights.value[words, None])
+    product += own * (boost / max(float(np.abs(own).sum()), 1e-9))
     core = probes.T.astype(np.float64) @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     strong = values > values[-1] * 1e-10 if values[-1] > 0 else np.zeros(len(values), bool)
@@ -179,22 +198,25 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _search(coded: DataFrame, items: Broadcast, vectors: Broadcast, near: float) -> DataFrame:
+def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Broadcast, near: float) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, _ = items.value
         table = vectors.value  # terms x rank, weighted
         asked = np.array([table[w].sum(0) for w in words])
         sizes = np.linalg.norm(asked, axis=1)
         asked /= np.maximum(sizes, 1e-9)[:, None]
+        held = np.concatenate([np.unique(w) + i * len(table) for i, w in enumerate(words)])  # item and term in one number
+        # A long item cannot lie within one passage as a whole.
+        least = np.array([SHARED_WEIGHT * weights.value[np.unique(w)].sum() * min(1, 1.5 * HALF_WORDS / len(w)) for w in words])
         for batch in batches:
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
             terms, half, at, firsts = _halves(batch)
             bounds = np.searchsorted(half, firsts)
-            telling = np.flatnonzero(table[terms].any(1)) if len(terms) < 1000 else np.flatnonzero(table.any(1)[terms])
+            telling = np.flatnonzero(weights.value[terms])
             t, h = terms[telling], half[telling]
             if not len(t):
                 continue
-            candidates = set()
+            candidates = []
             edges = np.append(np.arange(0, firsts[-1], 20_000), firsts[-1])
             for low, high in zip(edges[:-1], edges[1:]):
                 first, last = np.searchsorted(h, [low, high + 1])
@@ -202,15 +224,23 @@ def _search(coded: DataFrame, items: Broadcast, vectors: Broadcast, near: float)
                     continue
                 heads = np.flatnonzero(np.concatenate([[True], np.diff(h[first:last]) != 0]))
                 sums = np.zeros((high + 2 - low, table.shape[1]), np.float32)
-                sums[h[first:last][heads] - low] = np.add.reduceat(table[t[first:last]], heads, axis=0)
+                sums[h[first:last][heads] - low] = _sums(table, t[first:last], heads)
                 passages = sums[:-1] + sums[1:]
                 filled = np.flatnonzero(passages.any(1))
                 passages = passages[filled]
                 dots = passages @ asked.T
                 # A passage with little to compare cannot be near.
                 norms = np.maximum(np.linalg.norm(passages, axis=1)[:, None], 0.5 * sizes[None, :])
-                for p, item in zip(*np.nonzero(dots >= near * norms)):
-                    candidates.add((int(filled[p] + low), int(item)))
+                place, item = np.nonzero((dots >= near * norms) & (sizes > 0))
+                place = filled[place] + low
+                begin, end = np.searchsorted(h, place), np.searchsorted(h, place + 2)
+                pair = np.repeat(np.arange(len(place)), end - begin)
+                term = t[np.arange(len(pair)) - np.repeat(np.cumsum(end - begin) - end, end - begin)]
+                key = item[pair] * len(table) + term
+                at_key = np.minimum(np.searchsorted(held, key), len(held) - 1)
+                weight = np.bincount(pair, np.where(held[at_key] == key, weights.value[term], 0), len(place))
+                close = weight >= least[item]
+                candidates += zip(place[close].tolist(), item[close].tolist())
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for passage, item in candidates:
                 doc = int(np.searchsorted(firsts, passage, "right")) - 1
@@ -245,7 +275,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, near: float = NEAR)
     Repeated rows of either table match on their own.
     """
     spark = documents.sparkSession
-    benchmark = benchmark.select(F.col("item_id").cast("long"), "text")
+    benchmark = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // ITEM_BYTES + 1
     found = spark.createDataFrame([], "doc_id long, item_id long, share double, near_word long")
@@ -262,7 +292,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, near: float = NEAR)
         frequency[real[:, 0]] = real[:, 1]
         weights = np.log((passages + 1) / (frequency + 1)).astype(np.float32)
         weights[frequency > max(COMMON * passages, 20)] = 0
-        space = _latent_space(coded, spark.sparkContext.broadcast(weights), RANK)
+        shared_weights = spark.sparkContext.broadcast(weights)
+        space = _latent_space(coded, items, shared_weights, RANK)
         vectors = spark.sparkContext.broadcast((space * weights[:, None]).astype(np.float32))
-        found = found.union(_search(coded, shared, vectors, near))
+        found = found.union(_search(coded, shared, shared_weights, vectors, near))
     return found

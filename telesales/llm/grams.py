@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesales.llm import text
+from telesales.llm.stored import with_fields
 
 SLOTS = 4096
 SIZES = (1, 3)
@@ -46,7 +47,6 @@ def _pieces(block: text.Block, overlap: int, most: int = 1 << 16) -> Iterator[tu
 def features(documents: DataFrame, folding: np.ndarray) -> DataFrame:
     """``documents`` with ``text`` replaced by ``features``, SLOTS float32 values as binary."""
     kept = [c for c in documents.columns if c != "text"]
-    schema = ", ".join(f"`{c}` {t}" for c, t in documents.dtypes if c != "text")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text.blocks(batches):
@@ -59,13 +59,12 @@ def features(documents: DataFrame, folding: np.ndarray) -> DataFrame:
             vectors = pa.array([row.tobytes() for row in counts], pa.binary())
             yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in kept), vectors], [*kept, "features"])
 
-    return documents.select(*kept, "text").mapInArrow(count, f"{schema}, features binary")
+    return documents.select(*kept, "text").mapInArrow(count, with_fields(documents, "text", "features binary"))
 
 
 def scores(documents: DataFrame, weights: np.ndarray, folding: np.ndarray) -> DataFrame:
     """``documents`` with ``text`` replaced by ``scores``: per column of ``weights`` (SLOTS x models) the mean weight."""
     kept = [c for c in documents.columns if c != "text"]
-    schema = ", ".join(f"`{c}` {t}" for c, t in documents.dtypes if c != "text")
     shared = documents.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights.T, np.float32))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +89,7 @@ def scores(documents: DataFrame, weights: np.ndarray, folding: np.ndarray) -> Da
             out = pa.ListArray.from_arrays(ends, flat)
             yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in kept), out], [*kept, "scores"])
 
-    return documents.select(*kept, "text").mapInArrow(score, f"{schema}, scores array<double>")
+    return documents.select(*kept, "text").mapInArrow(score, with_fields(documents, "text", "scores array<double>"))
 
 
 def collect_features(sample: DataFrame, folding: np.ndarray, label: str) -> tuple[np.ndarray, np.ndarray]:

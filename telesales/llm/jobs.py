@@ -95,7 +95,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once, as counts and a digest."""
-    cleaned = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = suffix_dedup.cut_repeats(documents, length=400).select("doc_id", "_cut.*")
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
     return cleaned.select(
         "doc_id",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telesales.llm import text
-from telesales.llm.stored import Stored
+from telesales.llm.stored import Stored, with_fields
 
 WORD_UNITS = 192
 SHAPES = 64
@@ -283,10 +283,9 @@ def score(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, vecto
             names = ["n_tokens", "_known", "_counted", "_model", "_rare"]
             yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in kept), block.rows.column("_row"), *columns], [*kept, "_row", *names])
 
-    schema = ", ".join(f"`{c}` {t}" for c, t in documents.dtypes if c != "text")
-    schema += ", _row long, n_tokens long, _known long, _counted double, _model double, _rare array<long>"
+    added = "_row long, n_tokens long, _known long, _counted double, _model double, _rare array<long>"
     stored = Stored(documents.sparkSession, "language-model")
-    rated = stored.keep(documents.select(*kept, F.monotonically_increasing_id().alias("_row"), "text").mapInArrow(rate, schema))
+    rated = stored.keep(documents.select(*kept, F.monotonically_increasing_id().alias("_row"), "text").mapInArrow(rate, with_fields(documents, "text", added)))
     # Words beyond the kept ones get their counts by a join; words never seen in training add nothing.
     rare = rated.select("_row", F.explode("_rare").alias("word")).join(counts.select("word", "n"), "word")
     rare = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_sum"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from telesales.sources.storage import fresh_dir
 
@@ -20,3 +21,8 @@ class Stored:
         path = f"{self.folder}/{next(self._names)}"
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
+
+
+def with_fields(table: DataFrame, dropped: str, added: str) -> StructType:
+    """The schema of ``table`` without the column ``dropped``, followed by the ``added`` ones (as DDL)."""
+    return StructType([f for f in table.schema.fields if f.name != dropped] + StructType.fromDDL(added).fields)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telesales.llm import text
-from telesales.llm.stored import Stored
+from telesales.llm.stored import Stored, with_fields
 
 STRING_BYTES = 400
 
@@ -175,30 +175,33 @@ def repeated_spans(documents: DataFrame, length: int = STRING_BYTES, most_per_an
     )
 
 
-def remove_repeats(documents: DataFrame, length: int = STRING_BYTES, most_per_anchor: int = MOST_PER_ANCHOR) -> DataFrame:
-    """``(doc_id, n_bytes, removed, kept)`` for every row of ``documents`` (doc_id, text).
+def cut_repeats(documents: DataFrame, length: int = STRING_BYTES, most_per_anchor: int = MOST_PER_ANCHOR) -> DataFrame:
+    """``documents`` (doc_id, text, ...) with a column ``_cut`` of n_bytes, removed and kept.
 
     ``removed`` lists maximal runs of bytes covered by a string of ``length``
     bytes that also starts anywhere else, in the same text or another;
     ``kept`` (binary) joins the other bytes.  Strings are judged on the input
     and never cross texts.  Null and empty texts have no bytes.  Rows without
-    a doc_id stay whole and don't count; repeated rows are copies of each other.
+    a doc_id stay whole and don't count; rows that repeat a doc_id should be
+    copies of each other.
     """
-    spans = repeated_spans(documents, length, most_per_anchor).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("_spans"))
-    marked = documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
+    spans = repeated_spans(documents, length, most_per_anchor).withColumnRenamed("doc_id", "_id")
+    spans = spans.groupBy("_id").agg(F.collect_set(F.struct("low", "high")).alias("_spans"))
+    marked = documents.join(spans, F.col("doc_id") == F.col("_id"), "left").select(documents["*"], "_spans")
 
-    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans_type = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.struct([("low", pa.int32()), ("high", pa.int32())])
+        names = ["n_bytes", "removed", "kept"]
         for batch in batches:
             bodies = pc.fill_null(pc.cast(pc.cast(batch.column("text"), pa.string()), pa.binary()), b"")
             removed, kept = [], []
             for body, spans in zip(bodies, batch.column("_spans").to_pylist()):
                 body, cuts = body.as_py(), text.merged([(s["low"], s["high"]) for s in spans or []])
-                edges = [0, *(x for cut in cuts for x in cut), len(body)]
+                edges = [0, *(x for c in cuts for x in c), len(body)]
                 removed.append([{"low": low, "high": high} for low, high in cuts])
                 kept.append(b"".join(body[low:high] for low, high in zip(edges[::2], edges[1::2])))
             sizes = pc.cast(pc.binary_length(bodies), pa.int64())
-            columns = [batch.column("doc_id"), sizes, pa.array(removed, spans_type), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
+            result = pa.StructArray.from_arrays([sizes, pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], result], [*batch.schema.names[:-1], "_cut"])
 
-    return marked.mapInArrow(remove, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")
+    return marked.mapInArrow(cut, with_fields(marked, "_spans", f"_cut struct<n_bytes:long,removed:{SPANS},kept:binary>"))
