@@ -30,9 +30,10 @@ WORD_UNITS = 192
 SHAPES = 64
 UNITS = WORD_UNITS + SHAPES
 SIZE = 16
-CONTEXT = 5
-NOISE = 32
+CONTEXT = 4
+NOISE = 24
 BATCH = 4096
+SCORED = 1024  # positions scored at a time, few enough to stay in the processor's cache
 
 # Texts for the first vectors, and frequent words whose counts every task keeps.
 FIRST_TEXTS = 1000
@@ -175,8 +176,7 @@ class Trainer:
             batch = order[first : first + BATCH]
             target, before = units[batch], contexts[batch]
             noise = np.minimum(np.searchsorted(self.share, self.draw.random(NOISE)), UNITS - 1).astype(np.uint8)
-            found = given[before]
-            guess = np.einsum("bcs,cs->bs", found, weights)
+            guess = sum((given * w)[before[:, j]] for j, w in enumerate(weights))
             real = np.einsum("bs,bs->b", guess, asked[target]) + bias[target] - self.lift[target]
             false = guess @ asked[noise].T + bias[noise] - self.lift[noise]
             pull = 1 / (1 + np.exp(np.clip(real, -30, 30)))
@@ -185,7 +185,7 @@ class Trainer:
             back = pull[:, None] * asked[target] + push @ asked[noise]
             for j in range(CONTEXT):
                 _add_rows(steps[0], before[:, j], back * weights[j])
-                steps[1][j] = np.einsum("bs,bs->s", back, found[:, j])
+                steps[1][j] = np.einsum("bs,bs->s", back, given[before[:, j]])
             _add_rows(steps[2], target, pull[:, None] * guess)
             _add_rows(steps[2], noise, push.T @ guess)
             steps[3] += np.bincount(target, pull, UNITS).astype(np.float32)
@@ -253,7 +253,9 @@ def score(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, vecto
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (given, weights, asked, bias) = shared.value, table.value
-        by_place = [given * w for w in weights]
+        by_place = [np.hstack([given * w, np.full((UNITS, 1), 1 / CONTEXT, np.float32)]) for w in weights]
+        table_of_all = np.ascontiguousarray(np.hstack([asked, bias[:, None]]).T)
+        ones = np.ones(UNITS, np.float32)
         within = np.log10(known.shape_totals.clip(1))
         for block in text.blocks(batches):
             words, shapes, begins = _tokens(block)
@@ -261,13 +263,13 @@ def score(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, vecto
             units = _units(known, place, shapes)
             contexts = _contexts(units, begins)
             model = np.empty(len(units))
-            for i in range(0, len(units), BATCH):
-                guess = sum(t[contexts[i : i + BATCH, j]] for j, t in enumerate(by_place))
-                logits = guess @ asked.T + bias
-                top = logits.max(1)
-                chosen = logits[np.arange(len(logits)), units[i : i + BATCH]] - top
-                logits -= top[:, None]
-                model[i : i + BATCH] = chosen - np.log(np.exp(logits, out=logits).sum(1))
+            for i in range(0, len(units), SCORED):
+                before = contexts[i : i + SCORED]
+                logits = sum(t[before[:, j]] for j, t in enumerate(by_place)) @ table_of_all
+                if (top := logits.max()) > 60:
+                    logits = np.maximum(logits - top, -80)
+                chosen = logits[np.arange(len(logits)), units[i : i + SCORED]]
+                model[i : i + SCORED] = chosen - np.log(np.exp(logits, out=logits) @ ones)
             shared_unit = units >= WORD_UNITS
             own = np.where(place >= 0, np.log10(known.counts[place] + 1.0), 0)
             model = model / np.log(10) + np.where(shared_unit, own - within[shapes], 0)
