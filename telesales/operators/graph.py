@@ -1,15 +1,14 @@
-"""Connected components of a bipartite graph, by iterated minimum labels.
+"""Connected components of a bipartite graph.
 
 Left nodes (e.g. employees) are linked through shared right nodes (e.g.
-companies).  Every left node starts with its own id as label; each round
-gives every right node the smallest label among its left nodes and then
-every left node the smallest label among its right nodes.  Rounds repeat
-until no label changes; the label is then the smallest left id of the
-component.  Each round also lets a node adopt the label of its label
-(pointer jumping), so chains shorten geometrically.  All steps are aggregations with partial (map-side) minimums, so
-a right node linked to a third of all left nodes is combined inside each task
-first.  Labels are checkpointed to the session's checkpoint folder every few
-rounds to keep the plan short and survive lost executors.
+companies).  Each right node ties its left nodes to the smallest of them,
+which leaves a graph of left nodes only.  Two steps then alternate: every node
+ties its larger neighbours to the smallest node it knows, then its smaller
+ones and itself.  Components shrink to stars around their smallest node in a
+logarithmic number of rounds, long chains included (Kiveris et al.,
+"Connected components in MapReduce and beyond", 2014).  All steps are grouped
+minima and joins; each round is checkpointed to keep the plan short and
+survive lost executors.
 """
 
 from __future__ import annotations
@@ -21,38 +20,31 @@ from telesales.operators.checks import require_columns
 from telesales.sources.storage import checkpoint_root
 
 
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 100, checkpoint_every: int = 3
-) -> DataFrame:
+def _tie(links: DataFrame, larger: bool) -> DataFrame:
+    """Tie each node's larger (or smaller) neighbours to the smallest node among it and them; ``links`` are (high, low)."""
+    flipped = links.select(F.col("low").alias("high"), F.col("high").alias("low"))
+    known = links.union(flipped) if larger else links
+    known = known.toDF("node", "other")
+    smallest = known.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
+    moved = known.where("other > node" if larger else "other < node").join(smallest, "node").select("other", "smallest")
+    if not larger:
+        moved = moved.union(smallest)
+    return moved.toDF("high", "low").where("high != low").distinct()
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(left, component)`` for every left node of ``edges``; component = smallest linked left id."""
     require_columns(edges, left, right)
     checkpoint_root(edges.sparkSession)
-    links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = links.groupBy(left).agg(F.min(left).alias("component"))
-    for round_no in range(1, max_rounds + 1):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        hop = links.join(right_labels, right).groupBy(left).agg(F.min("component").alias("component"))
-        # Pointer jumping: a label is itself a left node of the component,
-        # so its own label may be adopted too; long chains then settle in a
-        # logarithmic number of rounds.
-        via = hop.select(F.col(left).alias("_via"), F.col("component").alias("_jump"))
-        new_labels = hop.join(via, hop["component"] == via["_via"], "left").select(
-            left, F.least("component", F.coalesce("_jump", "component")).alias("component")
-        )
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.cache()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), left)
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
+    hubs = pairs.groupBy(right).agg(F.min(left).alias("low"))
+    links = pairs.join(hubs, right).select(F.col(left).alias("high"), "low").where("high != low").distinct().checkpoint()
+    before = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        links = _tie(_tie(links, larger=True), larger=False).checkpoint()
+    nodes = pairs.select(left).distinct()
+    return nodes.join(links, nodes[left] == links["high"], "left").select(left, F.coalesce("low", left).alias("component"))

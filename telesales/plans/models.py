@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -54,7 +53,6 @@ def predict_call_success(
     attempts: DataFrame,
     cutoff: str = "2026-05-01",
     smoothing: float = 20.0,
-    max_iter: int = 15,
     folds: int = 5,
 ) -> DataFrame:
     """``(attempt_id, p_sale)`` for attempts from ``cutoff`` on, learned from those before.
@@ -64,16 +62,15 @@ def predict_call_success(
     key -- for training rows out of fold, from the other ``folds - 1``
     hash folds -- and a logistic regression on those encodings gives the
     probability.
-    With five encodings it converges in a few iterations; more leave the
-    ranking, and so its ROC area, unchanged.
     Durations, outcomes, arrival times and notes of scored attempts are not
     used.
     """
     cut = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
     cut_micros = int(cut.timestamp() * 1_000_000)
-    # Kept while the model is fitted: the prior, the key statistics and the
-    # regression all read the training attempts.
-    known = _dial_features(attempts).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once for this call: the prior, the key statistics, the
+    # regression and the scoring all read the prepared attempts.
+    checkpoint_root(attempts.sparkSession)
+    known = _dial_features(attempts).checkpoint()
     before = F.unix_micros("started_at") < F.lit(cut_micros)
     train, later = known.where(before), known.where(~before)
     prior = train.agg(F.avg("label")).first()[0]
@@ -81,14 +78,14 @@ def predict_call_success(
         raise ValueError(f"no labelled attempts before {cutoff} to learn from")
 
     # Per key value and fold: sales and attempts among training attempts.
-    # Small tables (one row per key value and fold), cached: the training
+    # Small tables (one row per key value and fold), written once: the training
     # rows are encoded out of fold -- from the other folds' attempts, so a
     # row's own outcome never feeds its features -- and the scored rows from
     # all training attempts.
     fold = F.pmod(F.xxhash64("attempt_id"), F.lit(folds))
     train = train.withColumn("_fold", fold)
     stats = {
-        key: train.groupBy(key, "_fold").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n")).cache()
+        key: train.groupBy(key, "_fold").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n")).checkpoint()
         for key in DIAL_TIME_KEYS
     }
 
@@ -110,9 +107,8 @@ def predict_call_success(
     features = [f"{k}_enc" for k in DIAL_TIME_KEYS]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = Pipeline(
-        stages=[assembler, LogisticRegression(labelCol="label", maxIter=max_iter, regParam=0.001)]
+        stages=[assembler, LogisticRegression(labelCol="label", regParam=0.001)]
     ).fit(encode(train, out_of_fold=True))
-    known.unpersist()
     scored = model.transform(encode(later, out_of_fold=False))
     return scored.select("attempt_id", vector_to_array("probability")[1].alias("p_sale"))
 
@@ -123,7 +119,9 @@ def employee_profiles(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     Volumes (calls made, attempts, companies reached) are long-tailed -- one
     dialler account makes a tenth of all attempts -- so they enter on a log
     scale (``log1p``) and one extreme account does not become a profile of
-    its own.
+    its own.  Every employee has a row: those without attempts or without
+    calls made have zeros, and ``has_attempts`` and ``has_calls`` are then 0,
+    which tells "none" from a rate of zero.
     """
     needed = attempts.select("attempt_id", "caller_id", "company", "outcome", "duration_s")
     per_caller = keep_one_per_key(needed, "attempt_id").groupBy("caller_id").agg(
@@ -133,19 +131,22 @@ def employee_profiles(calls: DataFrame, attempts: DataFrame) -> DataFrame:
         F.avg("duration_s").alias("avg_talk_s"),
         F.count_distinct("company").alias("companies"),
     )
-    people = keep_one_per_key(calls, "id").where(F.col("calls_made") > 0)
-    joined = people.join(per_caller, people["id"] == per_caller["caller_id"])
+    people = keep_one_per_key(calls, "id")
+    joined = people.join(per_caller, people["id"] == per_caller["caller_id"], "left")
+    rate = F.when(F.col("calls_made") > 0, F.col("calls_successful") / F.col("calls_made"))
     return joined.select(
         "id",
         "area",
-        F.log1p("calls_made").alias("calls_made"),
-        (F.col("calls_successful") / F.col("calls_made")).alias("success_rate"),
-        F.log1p("attempts").alias("attempts"),
+        F.log1p(F.greatest(F.coalesce("calls_made", F.lit(0)), F.lit(0))).alias("calls_made"),
+        F.coalesce(rate, F.lit(0.0)).alias("success_rate"),
+        F.log1p(F.coalesce("attempts", F.lit(0))).alias("attempts"),
         F.coalesce("reach_rate", F.lit(0.0)).alias("reach_rate"),
         F.coalesce("sale_rate", F.lit(0.0)).alias("sale_rate"),
         F.coalesce("avg_talk_s", F.lit(0.0)).alias("avg_talk_s"),
-        F.log1p("companies").alias("companies"),
-    ).where(F.col("success_rate").isNotNull())
+        F.log1p(F.coalesce("companies", F.lit(0))).alias("companies"),
+        rate.isNotNull().cast("int").alias("has_calls"),
+        F.col("caller_id").isNotNull().cast("int").alias("has_attempts"),
+    )
 
 
 PROFILE_FEATURES = ["calls_made", "success_rate", "attempts", "reach_rate", "sale_rate", "avg_talk_s", "companies"]
@@ -160,8 +161,9 @@ def agent_clusters(
     cluster number.  ``max_iter`` leaves room for k-means to converge (it
     takes about 30 iterations on these figures).
     """
-    # Kept while fitting: scaling and every k-means pass read the profiles.
-    profiles = employee_profiles(calls, attempts).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once: scaling, every k-means pass and the scoring read the profiles.
+    checkpoint_root(calls.sparkSession)
+    profiles = employee_profiles(calls, attempts).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
@@ -170,9 +172,8 @@ def agent_clusters(
         ]
     )
     model = pipeline.fit(profiles)
-    profiles.unpersist()
     out = model.transform(profiles)
-    return out.select("id", "area", *PROFILE_FEATURES, F.col("cluster").cast("long").alias("cluster"))
+    return out.select("id", "area", *PROFILE_FEATURES, "has_calls", "has_attempts", F.col("cluster").cast("long").alias("cluster"))
 
 
 def daily_quantity(facts: DataFrame) -> DataFrame:

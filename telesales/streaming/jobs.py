@@ -7,13 +7,10 @@ where it left off, and writes either through Spark's exactly-once file sink
 or through ``foreachBatch`` steps that are idempotent per batch id.
 
 The attempt log is redelivered: copies of an attempt share its
-``attempt_id`` *and* its ``received_at`` and arrive shortly after the
-original, in ``received_at`` order.  Deduplication is therefore keyed on
-both, with a watermark on ``received_at``: Spark keeps only the keys of the
-last ``REDELIVERY_DELAY`` in its state, so dedup state stays bounded however
-long the stream runs.  A row whose arrival time is older than that window
-when it is read would be dropped, which reading the log in arrival order
-rules out.
+``attempt_id`` *and* its ``received_at``, and may land at any time.  Each job
+therefore keeps the keys it has taken in, by arrival day, beside its
+checkpoint; a batch is compared with the days that it holds rows of, so a file
+that lands days late is still counted once and its repeats are still dropped.
 
 Every job takes ``trigger`` -- the keyword arguments of
 ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "1 minute"}`` for a
@@ -24,6 +21,8 @@ waits for that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 from telesales import schemas
 from telesales.functions import utc_date
 from telesales.operators.dedup import keep_one_per_key
+from telesales.sources import storage
 from telesales.sources.ingest import call_attempts_rules, failed_rule
 from telesales.streaming import versioned
 
-# How far behind the newest arrival a redelivered copy may still come in.
-REDELIVERY_DELAY = "1 day"
+# What tells attempts apart; copies agree on both.
+ATTEMPT_KEYS = ["attempt_id", "received_at"]
+SEEN = "attempt_id long, received_at timestamp, batch long, received_day date"
 
 
 def read_attempt_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,9 +56,25 @@ def read_sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
     )
 
 
-def unique_attempts(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each attempt once; copies share ``attempt_id`` and ``received_at``."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["attempt_id", "received_at"])
+def for_new_attempts(checkpoint: str, process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A batch step that hands ``process`` each attempt once, however late it or its copies land."""
+    seen = f"{checkpoint}/seen_attempts"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(ATTEMPT_KEYS).withColumn("received_day", utc_date("received_at")).persist()
+        days = [r["received_day"] for r in rows.select("received_day").distinct().collect()]
+        fresh = rows
+        if storage.list_dirs(spark, seen):
+            # A batch that runs again after a failure must not meet its own keys.
+            earlier = spark.read.schema(SEEN).parquet(seen).where(F.col("received_day").isin(days) & (F.col("batch") < batch_id))
+            fresh = rows.join(earlier.select(*ATTEMPT_KEYS), ATTEMPT_KEYS, "left_anti")
+        keys = fresh.select(*ATTEMPT_KEYS, "received_day")
+        keys.write.mode("overwrite").partitionBy("received_day").parquet(f"{seen}/batch={batch_id}")
+        process(fresh.select(*batch.columns), batch_id)
+        rows.unpersist()
+
+    return step
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -88,7 +105,15 @@ def dedup_attempts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append each attempt exactly once to the Parquet table at ``sink``."""
-    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).format("parquet").start(sink)
+
+    def append(fresh: DataFrame, batch_id: int) -> None:
+        fresh.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, append)).start()
+
+
+def read_attempts(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(schemas.CALL_ATTEMPTS).parquet(sink).select(*schemas.CALL_ATTEMPTS.fieldNames())
 
 
 def ingest_attempts(
@@ -98,11 +123,13 @@ def ingest_attempts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Land attempts once each, split into ``status=valid`` and ``status=quarantine``."""
-    classified = unique_attempts(stream).withColumn("failed_rule", failed_rule(call_attempts_rules()))
-    classified = classified.withColumn(
-        "status", F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantine")
-    )
-    return _writer(classified, checkpoint, trigger=trigger).format("parquet").partitionBy("status").start(sink)
+
+    def append(fresh: DataFrame, batch_id: int) -> None:
+        classified = fresh.withColumn("failed_rule", failed_rule(call_attempts_rules()))
+        status = F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantine")
+        classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{sink}/batch={batch_id}")
+
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, append)).start()
 
 
 def read_ingested(spark: SparkSession, sink: str, status: str = "valid") -> DataFrame:
@@ -115,11 +142,24 @@ def read_ingested(spark: SparkSession, sink: str, status: str = "valid") -> Data
 # --------------------------------------------------------- live aggregates
 
 
-def _overwrite_each_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+HOURLY_COUNTS = (
+    T.StructType()
+    .add("window_start", "timestamp")
+    .add("window_end", "timestamp")
+    .add("country", "string")
+    .add("attempts", "long")
+    .add("sales", "long")
+)
+COUNTRY_TOTALS = T.StructType().add("country", "string").add("sale_calls", "long").add("total_quantity", "long")
+AREA_TOTALS = T.StructType().add("area", "string").add("day", "date").add("sale_calls", "long").add("total_quantity", "long")
 
-    return write
+
+def _add_totals(delta: DataFrame, keys: list[str], schema: T.StructType, target: str, batch_id: int) -> None:
+    """Publish the totals of all earlier batches plus ``delta`` as a new version of ``target``."""
+    current = versioned.read_version(delta.sparkSession, target, schema, before=batch_id)
+    sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
+    totals = current.unionByName(delta).groupBy(*keys).agg(*sums)
+    versioned.write_version(totals.select(*schema.fieldNames()), target, batch_id)
 
 
 def attempts_hourly_per_country(
@@ -128,24 +168,21 @@ def attempts_hourly_per_country(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Hourly attempt and sale counts per country by call start, late rows included.
+    """Hourly attempt and sale counts per country by call start, late rows included."""
 
-    The counts are kept as streaming state (hours x countries, small) and the
-    whole table is rewritten after every batch.
-    """
-    counts = (
-        unique_attempts(stream)
-        .groupBy(F.window("started_at", "1 hour"), "country")
-        .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("outcome") == "sale", 1)).alias("sales"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "country",
-            "attempts",
-            "sales",
+    def add(fresh: DataFrame, batch_id: int) -> None:
+        hour = F.window("started_at", "1 hour")
+        counts = fresh.groupBy(hour, "country").agg(F.count("*").alias("attempts"), F.count_if(F.col("outcome") == "sale").alias("sales"))
+        counts = counts.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "country", "attempts", "sales"
         )
-    )
-    return _writer(counts, checkpoint, "complete", trigger).foreachBatch(_overwrite_each_batch(target)).start()
+        _add_totals(counts, ["window_start", "window_end", "country"], HOURLY_COUNTS, target, batch_id)
+
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, add)).start()
+
+
+def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    return versioned.read_version(spark, target, HOURLY_COUNTS)
 
 
 def running_quantity_per_country(
@@ -155,10 +192,16 @@ def running_quantity_per_country(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running sale calls and quantity per country, every row counted as delivered."""
-    totals = stream.groupBy("country").agg(
-        F.count(F.lit(1)).alias("sale_calls"), F.sum("quantity").alias("total_quantity")
-    )
-    return _writer(totals, checkpoint, "complete", trigger).foreachBatch(_overwrite_each_batch(target)).start()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("country").agg(F.count("*").alias("sale_calls"), F.sum("quantity").alias("total_quantity"))
+        _add_totals(totals, ["country"], COUNTRY_TOTALS, target, batch_id)
+
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(add).start()
+
+
+def read_country_totals(spark: SparkSession, target: str) -> DataFrame:
+    return versioned.read_version(spark, target, COUNTRY_TOTALS)
 
 
 def sale_calls_area_daily(
@@ -168,13 +211,20 @@ def sale_calls_area_daily(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Streamed sale calls joined to the static employee table, per department and UTC day."""
-    areas = keep_one_per_key(calls.select(F.col("id").alias("employee_id"), "area"), "employee_id")
-    joined = stream.where(F.col("call_time").isNotNull()).join(areas, F.col("caller_id") == F.col("employee_id"))
-    totals = joined.groupBy("area", utc_date("call_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("sale_calls"), F.sum("quantity").alias("total_quantity")
-    )
-    return _writer(totals, checkpoint, "complete", trigger).foreachBatch(_overwrite_each_batch(target)).start()
+    """Streamed sale calls with the caller's department from the static employee table, per department and UTC day."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Totalled per caller first: one dialler account makes a tenth of all calls.
+        dated = batch.where(F.col("call_time").isNotNull()).groupBy("caller_id", utc_date("call_time").alias("day"))
+        per_caller = dated.agg(F.count("*").alias("sale_calls"), F.sum("quantity").alias("total_quantity"))
+        areas = keep_one_per_key(calls.select(F.col("id").alias("caller_id"), "area"), "caller_id")
+        _add_totals(per_caller.join(areas, "caller_id").drop("caller_id"), ["area", "day"], AREA_TOTALS, target, batch_id)
+
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(add).start()
+
+
+def read_area_totals(spark: SparkSession, target: str) -> DataFrame:
+    return versioned.read_version(spark, target, AREA_TOTALS)
 
 
 # ---------------------------------------------------------------- upserts
@@ -220,11 +270,11 @@ def upsert_agent_totals(
 ) -> StreamingQuery:
     """Per-employee totals, merged into the target table after every batch.
 
-    A repeat of an attempt is dropped by the stream's dedup even when it
-    arrives in a later batch, so it is never added twice.
+    A repeat of an attempt is dropped even when it arrives in a later batch,
+    so it is never added twice.
     """
     merge = _merge_agent_totals(target)
-    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).foreachBatch(merge).start()
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, merge)).start()
 
 
 def read_agent_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -269,12 +319,16 @@ def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros:
         merged = merge_intervals(reopened.unionByName(events)).unionByName(untouched)
         versioned.write_version(merged, target, batch_id)
         # Sessions that can no longer change end before the newest attempt
-        # minus the lateness allowance.
-        stored = spark.read.parquet(f"{target}/v={batch_id}")
-        newest = stored.agg(F.max(F.unix_micros("session_end"))).first()[0]
-        if newest is not None:
-            done = stored.where(F.unix_micros("session_end") < F.lit(newest - gap_micros - lateness_micros))
-            done.write.mode("overwrite").parquet(f"{closed}/v={batch_id}")
+        # minus the lateness allowance; those closed by earlier batches are
+        # published already.
+        last = F.max(F.unix_micros("session_end"))
+        stored = spark.read.schema(SESSIONS).parquet(f"{target}/v={batch_id}")
+        limits = [t.agg(last).first()[0] for t in (current, stored)]
+        low, high = (None if x is None else x - gap_micros - lateness_micros for x in limits)
+        if high is not None:
+            end = F.unix_micros("session_end")
+            done = stored.where((end < F.lit(high)) & (end >= F.lit(low if low is not None else -(1 << 62))))
+            done.write.mode("overwrite").parquet(f"{closed}/batch={batch_id}")
         batch.unpersist()
 
     return merge
@@ -313,7 +367,12 @@ def agent_sessions(
     attempt can no longer change and are published to ``closed``.
     """
     merge = _merge_sessions(target, closed, gap_minutes * 60_000_000, lateness_days * 86_400_000_000)
-    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).foreachBatch(merge).start()
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, merge)).start()
+
+
+def read_closed_sessions(spark: SparkSession, closed: str) -> DataFrame:
+    """Sessions that can no longer change, each once."""
+    return spark.read.schema(SESSIONS).parquet(closed).select(*SESSIONS.fieldNames())
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
@@ -332,11 +391,12 @@ def _split_at_watermark(out_root: str, delay_micros: int):
         progress = f"{out_root}/_watermark"
         previous = versioned.read_version(spark, progress, WATERMARK, before=batch_id).first()
         mark = previous["watermark_us"] if previous is not None else None
-        start_us = F.unix_micros("started_at")
+        start_us, hour = F.unix_micros("started_at"), 3_600_000_000
+        window_end = start_us - F.pmod(start_us, F.lit(hour)) + hour
         if mark is None:
             on_time, late = batch, batch.where(F.lit(False))
         else:
-            on_time, late = batch.where(start_us >= F.lit(mark)), batch.where(start_us < F.lit(mark))
+            on_time, late = batch.where(window_end > F.lit(mark)), batch.where(window_end <= F.lit(mark))
         counts = on_time.groupBy(F.window("started_at", "1 hour"), "country").agg(
             F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("outcome") == "sale", 1)).alias("sales")
         )
@@ -361,13 +421,13 @@ def late_attempts_watermark(
     """Hourly attempt counts per country that close at a watermark; later rows go to a late table.
 
     The watermark is the newest call start seen in earlier batches minus
-    ``delay_hours``, as Spark defines it.  Rows starting before the
-    watermark of their batch are not counted but appended to ``late``;
-    windows ending at or before the watermark are closed.  Spark drops such
+    ``delay_hours``, as Spark defines it.  Windows ending at or before the
+    watermark are closed; rows of a window closed before their batch are not
+    counted but appended to ``late``.  Spark drops such
     rows silently, so the split is done in an idempotent batch step.
     """
     process = _split_at_watermark(out_root, delay_hours * 3_600_000_000)
-    return _writer(unique_attempts(stream), checkpoint, trigger=trigger).foreachBatch(process).start()
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, process)).start()
 
 
 def closed_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -388,5 +448,5 @@ def closed_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Attempts that arrived after the watermark had passed their call start."""
+    """Attempts that arrived after their hour had been closed."""
     return spark.read.parquet(f"{out_root}/late").drop("batch")

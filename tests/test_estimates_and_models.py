@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from telesales import jobs
 from telesales.functions import amount_as_money
 from telesales.plans import models
+from telesales.sources import tables
 
 from . import support
 
@@ -112,6 +113,7 @@ def test_forecast_beats_the_overall_mean_on_held_out_weeks(spark, folder):
 def test_clusters_cover_each_profiled_employee_once(spark, folder):
     clusters = jobs.agent_clusters(spark, folder)
     rows = clusters.collect()
+    assert {r.id for r in rows} == {r.id for r in tables.employee_calls(spark, folder).select("id").collect()}
     assert len({r.id for r in rows}) == len(rows) > 0
     assert {r.cluster for r in rows} <= set(range(4))
     assert len({r.cluster for r in rows}) >= 2

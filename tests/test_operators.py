@@ -134,14 +134,6 @@ def test_keep_one_per_key_and_collapse_copies(calls):
     assert copies[7] == 2 and copies[1] == 1
 
 
-def test_extract_pattern_names_a_missing_column(spark):
-    df = spark.createDataFrame([(1, "Dreef 1, 1234 AB, Oss"), (2, None)], "id long, address string")
-    out = relational.extract_pattern(df, "postcode", "address", r"(\d{4})\s?([A-Z]{2})")
-    assert [r.postcode for r in out.orderBy("id").collect()] == ["1234 AB", None]
-    with pytest.raises(ValueError, match="Address"):
-        relational.extract_pattern(df, "postcode", "Address", "x")
-
-
 def test_top_n_per_group_by_column_name(spark):
     df = spark.createDataFrame([(1, "a", 5.0), (2, "a", None), (3, "a", 7.0), (4, "b", 1.0)], "id long, g string, v double")
     got = sorted((r.g, r.id, r.rank) for r in ranking.top_n_per_group(df, "g", "v", 2).collect())

@@ -119,6 +119,13 @@ def test_bipartite_components_match_union_find(spark):
     assert math.isfinite(len(got))
 
 
+def test_components_of_a_long_chain_with_small_ids_at_both_ends(spark):
+    callers = [2 * i if i < 500 else 2 * (999 - i) + 1 for i in range(1000)]
+    edges = [(c, f"c{i + step}") for i, c in enumerate(callers) for step in (0, 1)]
+    got = bipartite_components(spark.createDataFrame(edges, "caller long, company string"), "caller", "company").collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+
+
 def test_frequent_items_on_empty_input(spark):
     df = spark.createDataFrame([], "p string")
     assert frequent_items(df, "p", 5).count() == 0

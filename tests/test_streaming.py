@@ -41,7 +41,7 @@ def _run_in_two_parts(spark, scratch, start):
 
 def test_dedup_keeps_each_attempt_once_across_batches_and_restarts(spark, scratch):
     _run_in_two_parts(spark, scratch, lambda s: sj.dedup_attempts(s, f"{scratch}/sink", f"{scratch}/cp"))
-    ids = sorted(r.attempt_id for r in spark.read.parquet(f"{scratch}/sink").collect())
+    ids = sorted(r.attempt_id for r in sj.read_attempts(spark, f"{scratch}/sink").collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
@@ -60,7 +60,7 @@ def test_upsert_totals_count_each_attempt_once(spark, scratch):
 
 def test_hourly_counts_include_late_rows(spark, scratch):
     _run_in_two_parts(spark, scratch, lambda s: sj.attempts_hourly_per_country(s, f"{scratch}/o", f"{scratch}/cp"))
-    got = {(r.window_start, r.country): (r.attempts, r.sales) for r in spark.read.parquet(f"{scratch}/o").collect()}
+    got = {(r.window_start, r.country): (r.attempts, r.sales) for r in sj.read_hourly_counts(spark, f"{scratch}/o").collect()}
     assert got == {
         (T0, "Netherlands"): (5, 2),
         (T0 + dt.timedelta(hours=1), "Netherlands"): (1, 0),
@@ -87,11 +87,12 @@ def test_sessions_merge_touching_intervals_and_late_rows(spark, scratch):
 def test_late_rows_are_diverted_after_the_watermark(spark, scratch):
     landing = f"{scratch}/landing"
     _land(spark, landing, [_attempt(1, 7, 0, 1), _attempt(2, 7, 600, 601)])
-    _land(spark, landing, [_attempt(3, 7, 30, 700), _attempt(4, 7, 590, 700)])
+    # The watermark stands at 480 minutes: 479 lies in a closed hour, 485 in an open one.
+    _land(spark, landing, [_attempt(3, 7, 30, 700), _attempt(4, 7, 590, 700), _attempt(5, 7, 479, 700), _attempt(6, 7, 485, 700)])
     sj.run_available(sj.late_attempts_watermark(sj.read_attempt_stream(spark, landing), f"{scratch}/o", f"{scratch}/cp"))
     late = [r.attempt_id for r in sj.late_rows(spark, f"{scratch}/o").collect()]
     closed = {r.window_start: r.attempts for r in sj.closed_hourly_counts(spark, f"{scratch}/o").collect()}
-    assert late == [3]
+    assert sorted(late) == [3, 5]
     assert closed == {T0: 1}
 
 
@@ -101,9 +102,9 @@ def test_running_totals_count_repeats(spark, scratch):
     for _ in range(2):
         spark.createDataFrame([row, row], schemas.SALES_CALLS).coalesce(1).write.mode("append").parquet(landing)
         sj.run_available(sj.running_quantity_per_country(sj.read_sales_stream(spark, landing), f"{scratch}/o", f"{scratch}/cp"))
-    got = spark.read.parquet(f"{scratch}/o").first()
+    got = sj.read_country_totals(spark, f"{scratch}/o").first()
     assert (got.country, got.sale_calls, got.total_quantity) == ("Belgium", 4, 8)
-    assert spark.read.parquet(f"{scratch}/o").where(F.col("country") == "Belgium").count() == 1
+    assert sj.read_country_totals(spark, f"{scratch}/o").where(F.col("country") == "Belgium").count() == 1
 
 
 def test_late_attempts_bridge_two_stored_sessions(spark, scratch):
@@ -142,3 +143,23 @@ def test_replaying_a_batch_id_does_not_apply_it_twice(spark, scratch):
              sorted(sj.read_sessions(spark, f"{scratch}/sessions").collect()))
     assert before == after
     assert [(r.caller_id, r.attempts, r.sales, r.talk_s) for r in after[0]] == [(7, 2, 1, 90), (8, 1, 1, 60)]
+
+
+def test_a_file_landing_days_late_is_taken_in_once(spark, scratch):
+    landing, day = f"{scratch}/landing", 24 * 60
+
+    def run():
+        sj.run_available(sj.dedup_attempts(sj.read_attempt_stream(spark, landing), f"{scratch}/sink", f"{scratch}/cp"))
+
+    for rows in ([_attempt(1, 7, 0, 9 * day)], [_attempt(2, 7, 0, 5)], [_attempt(2, 7, 0, 5), _attempt(1, 7, 0, 9 * day)]):
+        _land(spark, landing, rows)
+        run()
+    assert sorted(r.attempt_id for r in sj.read_attempts(spark, f"{scratch}/sink").collect()) == [1, 2]
+
+
+def test_closed_sessions_are_published_once(spark, scratch):
+    merge = sj._merge_sessions(f"{scratch}/t", f"{scratch}/closed", 30 * 60_000_000, 0)
+    for i in range(4):
+        merge(spark.createDataFrame([_attempt(i, 7, 100 * i, 100 * i + 1)], schemas.CALL_ATTEMPTS), i)
+    closed = [r.session_start for r in sj.read_closed_sessions(spark, f"{scratch}/closed").collect()]
+    assert sorted(closed) == [T0 + dt.timedelta(minutes=100 * i) for i in range(3)]
