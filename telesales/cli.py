@@ -24,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("facts", help="sale-call log (sales_calls)")
     parser.add_argument("out_root", nargs="?", default=".", help="folder that receives the report folders")
     parser.add_argument("--format", choices=["csv", "parquet"], default=None, help="input format")
+    parser.add_argument("--no-line-breaks", action="store_true", help="CSV values hold no line breaks, so large files can be split")
     return parser
 
 
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from telesales.plans.batch import run_report_batch
 
     try:
-        written = run_report_batch(spark, *paths, args.out_root.rstrip("/"), fmt=fmt).collect()
+        written = run_report_batch(spark, *paths, args.out_root.rstrip("/"), fmt=fmt, multiline=not args.no_line_breaks).collect()
     except Exception as exc:
         print(f"report run failed: {type(exc).__name__}: {exc}", file=sys.stderr)
         return 1

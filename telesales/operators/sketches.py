@@ -1,81 +1,13 @@
-"""Bounded-memory summaries: frequent items and exact-size stratified samples.
-
-``frequent_items`` is a mergeable Misra-Gries summary.  Every task counts its
-own values (vectorised, in pandas), keeps its ``k`` largest counters and
-lowers them by the (k+1)-th largest count; the per-task summaries -- at most
-``k`` rows each -- are added up by Spark and lowered once more by the merged
-(k+1)-th largest counter.  Each estimate is then at most the true count and
-short of it by at most ``N / (k + 1)`` for ``N`` counted rows, however many
-distinct values there are (Agarwal et al., "Mergeable summaries", 2012).
-"""
+"""Random samples of exact size within groups."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telesales.operators.checks import require_columns, require_positive_int
+from telesales.operators.checks import require_columns
 from telesales.operators.ranking import number_within_groups
 
-_TOTAL = "__rows_counted__"
-
-
-def _local_summary(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            vc = batch[column].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        total = int(counts.sum())
-        top = counts.sort_values(ascending=False)
-        floor = int(top.iloc[k]) if len(top) > k else 0
-        kept = (top.iloc[:k] - floor).astype("int64")
-        kept = kept[kept > 0]
-        yield pd.DataFrame(
-            {
-                "value": [str(v) for v in kept.index] + [None],
-                "count": list(kept.to_numpy()) + [total],
-                "is_total": [False] * len(kept) + [True],
-            }
-        )
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, k: int = 400) -> DataFrame:
-    """Misra-Gries estimates ``(value, est_rows, rows_counted)`` of the frequent values of ``column``.
-
-    NULLs are not counted.  Values are compared as text.  The result holds
-    at most ``k`` values; any value with more than ``rows_counted / (k + 1)``
-    rows is among them.
-    """
-    require_columns(df, column)
-    require_positive_int(k, "k")
-    local = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _local_summary(column, k), "value string, count long, is_total boolean"
-    )
-    merged = local.groupBy("value", "is_total").agg(F.sum("count").alias("count"))
-    # The merged summary holds at most k rows per task plus one total, so
-    # whole-summary windows over it are small: they find the (k+1)-th largest
-    # counter and the number of rows counted.
-    by_count = Window.partitionBy("is_total").orderBy(F.col("count").desc())
-    everything = Window.partitionBy()
-    ranked = merged.withColumn("_pos", F.row_number().over(by_count))
-    floor = F.max(F.when(~F.col("is_total") & (F.col("_pos") == k + 1), F.col("count"))).over(everything)
-    counted = F.max(F.when(F.col("is_total"), F.col("count"))).over(everything)
-    lowered = ranked.select(
-        "value",
-        "is_total",
-        (F.col("count") - F.coalesce(floor, F.lit(0))).alias("est_rows"),
-        counted.alias("rows_counted"),
-    )
-    return lowered.where(~F.col("is_total") & (F.col("est_rows") > 0)).drop("is_total")
-
 
 def stratified_sample(df: DataFrame, strata: str, key: str, fraction: float, seed: int = 17) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows of each stratum of ``n`` rows, equally likely.

@@ -6,10 +6,10 @@ folder as one headered CSV file.  A failure stops the run and leaves the
 folders already written in place.
 
 ``resume_report_batch`` finishes a run that stopped part-way.  A folder is
-complete when Spark's commit marker (``_SUCCESS``) is present and it holds
-exactly one data file; Spark writes data into a hidden ``_temporary`` area
-and only then moves it into place and adds the marker, so a folder cut off
-mid-write is recognised and rewritten, while complete folders are kept.
+complete when Spark's commit marker (``_SUCCESS``) is present, it holds
+exactly one data file and a marker of the inputs it was made from; the latter
+is written last and names their files, sizes and times.  A folder cut off
+mid-write, or left by a run over other inputs, is rewritten; the others are kept.
 Running the resume again changes nothing.
 """
 
@@ -52,9 +52,13 @@ REPORTS = [
 
 
 def load_inputs(
-    spark: SparkSession, calls_path: str, sales_path: str, facts_path: str, fmt: str = "parquet"
+    spark: SparkSession, calls_path: str, sales_path: str, facts_path: str, fmt: str = "parquet", multiline: bool = True
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three inputs, typed; every path is checked before any is read."""
+    """The three inputs, typed; every path is checked before any is read.
+
+    CSV values may hold line breaks, which leaves each file to one task; with
+    ``multiline=False``, for inputs without such values, large files are split.
+    """
     paths = {"employee_calls": calls_path, "employee_sales": sales_path, "sales_calls": facts_path}
     missing = [p for p in paths.values() if not storage.exists(spark, p)]
     if missing:
@@ -63,14 +67,22 @@ def load_inputs(
     for name, path in paths.items():
         schema = schemas.BY_TABLE[name]
         if fmt == "csv":
-            frames.append(read_csv_typed(spark, path, schema))
+            frames.append(read_csv_typed(spark, path, schema, multiline))
         else:
             frames.append(spark.read.schema(schema).format(fmt).load(path))
     return tuple(frames)
 
 
-def folder_is_complete(spark: SparkSession, folder: str) -> bool:
-    return storage.is_complete(spark, folder) and len(storage.data_files(spark, folder)) == 1
+def folder_is_complete(spark: SparkSession, folder: str, inputs_id: str) -> bool:
+    """True when ``folder`` holds a whole report made from the inputs that ``inputs_id`` stands for."""
+    whole = storage.is_complete(spark, folder) and len(storage.data_files(spark, folder)) == 1
+    return whole and storage.exists(spark, f"{folder}/_inputs-{inputs_id}")
+
+
+def write_report(spark: SparkSession, spec: ReportSpec, inputs: tuple[DataFrame, ...], out_root: str, inputs_id: str) -> None:
+    folder = f"{out_root}/{spec.folder}"
+    write_single_csv(spec.build(*inputs), folder, ordered=spec.ordered)
+    storage.touch(spark, f"{folder}/_inputs-{inputs_id}")
 
 
 def written_rows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -87,11 +99,11 @@ def written_rows(spark: SparkSession, out_root: str) -> DataFrame:
     return out
 
 
-def _write_reports(spark, inputs, out_root: str, only_incomplete: bool) -> DataFrame:
+def _write_reports(spark, inputs, out_root: str, inputs_id: str, only_incomplete: bool) -> DataFrame:
     calls, sales, facts = inputs
     pending = [
         spec for spec in REPORTS
-        if not (only_incomplete and folder_is_complete(spark, f"{out_root}/{spec.folder}"))
+        if not (only_incomplete and folder_is_complete(spark, f"{out_root}/{spec.folder}", inputs_id))
     ]
     # Four reports read the sale-call log.  They are answered from one
     # summary of it (a row per caller, country and product), computed once
@@ -99,24 +111,37 @@ def _write_reports(spark, inputs, out_root: str, only_incomplete: bool) -> DataF
     summary = reports.sale_call_summary(facts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for spec in pending:
-            folder = f"{out_root}/{spec.folder}"
-            write_single_csv(spec.build(calls, sales, summary), folder, ordered=spec.ordered)
+            write_report(spark, spec, (calls, sales, summary), out_root, inputs_id)
     finally:
         summary.unpersist()
     return written_rows(spark, out_root)
 
 
 def run_report_batch(
-    spark: SparkSession, calls_path: str, sales_path: str, facts_path: str, out_root: str, fmt: str = "parquet"
+    spark: SparkSession,
+    calls_path: str,
+    sales_path: str,
+    facts_path: str,
+    out_root: str,
+    fmt: str = "parquet",
+    multiline: bool = True,
 ) -> DataFrame:
     """Write all eight reports below ``out_root``; returns rows written per report."""
-    inputs = load_inputs(spark, calls_path, sales_path, facts_path, fmt)
-    return _write_reports(spark, inputs, out_root, only_incomplete=False)
+    inputs = load_inputs(spark, calls_path, sales_path, facts_path, fmt, multiline)
+    inputs_id = storage.files_id(spark, calls_path, sales_path, facts_path)
+    return _write_reports(spark, inputs, out_root, inputs_id, only_incomplete=False)
 
 
 def resume_report_batch(
-    spark: SparkSession, calls_path: str, sales_path: str, facts_path: str, out_root: str, fmt: str = "parquet"
+    spark: SparkSession,
+    calls_path: str,
+    sales_path: str,
+    facts_path: str,
+    out_root: str,
+    fmt: str = "parquet",
+    multiline: bool = True,
 ) -> DataFrame:
-    """Rewrite only the report folders an interrupted run left missing or incomplete."""
-    inputs = load_inputs(spark, calls_path, sales_path, facts_path, fmt)
-    return _write_reports(spark, inputs, out_root, only_incomplete=True)
+    """Rewrite only the report folders that an interrupted run over the same inputs left missing or incomplete."""
+    inputs = load_inputs(spark, calls_path, sales_path, facts_path, fmt, multiline)
+    inputs_id = storage.files_id(spark, calls_path, sales_path, facts_path)
+    return _write_reports(spark, inputs, out_root, inputs_id, only_incomplete=True)

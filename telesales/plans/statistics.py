@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from telesales.functions import amount_as_money
 from telesales.operators.dedup import keep_one_per_key
 from telesales.operators.graph import bipartite_components
-from telesales.operators.sketches import frequent_items, stratified_sample
+from telesales.operators.sketches import stratified_sample
 
 
 def _rated(calls: DataFrame) -> DataFrame:
@@ -82,16 +82,18 @@ def approx_amount_quantiles_per_area(calls: DataFrame, sales: DataFrame, accurac
     )
 
 
-def approx_top_products(facts: DataFrame, report_share: float = 0.0175, k: int = 400) -> DataFrame:
+def approx_top_products(facts: DataFrame, report_share: float = 0.0175, tracked: int = 10_000) -> DataFrame:
     """Products with an estimated share of sale calls of at least ``report_share``.
 
-    Estimates come from a Misra-Gries summary of ``k`` counters: never above
-    the true count and at most ``N / (k + 1)`` below it.
+    Spark's frequent-items sketch keeps at most ``tracked`` counters per task,
+    however many products there are; estimates are off by less than
+    4 / ``tracked`` of all rows.
     """
-    items = frequent_items(facts, "product_sold", k)
-    return items.where(F.col("est_rows") >= F.col("rows_counted") * F.lit(report_share)).select(
-        F.col("value").alias("product_sold"), "est_rows"
-    )
+    most = int(1 / report_share) + 1  # no more products than this can have such a share
+    sold = facts.where(F.col("product_sold").isNotNull())
+    top = sold.agg(F.expr(f"approx_top_k(product_sold, {2 * most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    items = top.select(F.explode("top").alias("top"), "n").select("top.item", "top.count", "n")
+    return items.where(F.col("count") >= F.col("n") * report_share).select(F.col("item").alias("product_sold"), F.col("count").alias("est_rows"))
 
 
 def stratified_sample_employees(calls: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:

@@ -9,6 +9,7 @@ as the checkpoint folder.  File listing and renaming go through Hadoop's
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -92,3 +93,16 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def files_id(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files below ``paths`` (glob patterns too): their names, sizes and times."""
+    found = []
+    for path in paths:
+        jpath, fs = _path(spark, path)
+        for status in fs.globStatus(jpath) or []:
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]

@@ -135,7 +135,7 @@ def test_report_batch_writes_eight_single_file_folders(spark, scratch):
     assert list(counts) == [s.folder for s in batch.REPORTS] or set(counts) == {s.folder for s in batch.REPORTS}
     for spec in batch.REPORTS:
         assert len(_data_files(f"{out}/{spec.folder}")) == 1
-        assert batch.folder_is_complete(spark, f"{out}/{spec.folder}")
+        assert batch.folder_is_complete(spark, f"{out}/{spec.folder}", storage.files_id(spark, *paths))
     assert counts["it_data"] == 2 and counts["marketing_address_info"] == 1
     text = open(os.path.join(f"{out}/it_data", _data_files(f"{out}/it_data")[0])).read()
     assert text.index('"B ""the best"""') < text.index('"A, Jr."')
@@ -163,7 +163,19 @@ def test_resume_rewrites_only_incomplete_folders(spark, scratch):
     assert resumed == first
     assert _data_files(kept) == [kept_file]
     assert not os.path.exists(os.path.join(broken, "_temporary"))
-    assert batch.folder_is_complete(spark, broken)
+    assert batch.folder_is_complete(spark, broken, storage.files_id(spark, *paths))
+
+
+def test_resume_does_not_keep_reports_of_other_inputs(spark, scratch):
+    paths = _write_inputs(spark, scratch)
+    out = f"{scratch}/reports"
+    batch.run_report_batch(spark, *paths, out).collect()
+    facts = spark.read.parquet(paths[2])
+    changed = f"{scratch}/changed.parquet"
+    facts.withColumn("product_sold", F.lit("Lamp")).write.parquet(changed)
+    batch.resume_report_batch(spark, paths[0], paths[1], changed, out).collect()
+    products = csv.read_csv_text(spark, f"{out}/extra_insight_one").select("product_sold").distinct().collect()
+    assert [r.product_sold for r in products] == ["Lamp"]
 
 
 def test_fresh_dir_is_new_each_time(spark):

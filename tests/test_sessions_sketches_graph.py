@@ -1,4 +1,4 @@
-"""Sessions, frequent items, stratified samples and components against brute force."""
+"""Sessions, frequent products, stratified samples and components against brute force."""
 
 import datetime as dt
 import math
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from telesales.operators.graph import bipartite_components
 from telesales.operators.sessions import session_starts
-from telesales.operators.sketches import frequent_items, stratified_sample
+from telesales.operators.sketches import stratified_sample
+from telesales.plans.statistics import approx_top_products
 
 T0 = dt.datetime(2026, 1, 5, 7, 0)  # naive UTC, the session time zone of the tests
 
@@ -48,24 +49,15 @@ def test_session_starts_match_brute_force_across_slices(spark):
             assert row.session_start == want[(row.k, row.t)], (slice_seconds, row)
 
 
-def test_frequent_items_bounds_hold_on_skewed_data(spark):
+def test_top_products_bounds_hold_with_many_products(spark):
     rnd = random.Random(3)
-    values = []
-    for i in range(20000):
-        r = rnd.random()
-        values.append("big" if r < 0.3 else ("mid" if r < 0.4 else f"tail{rnd.randint(0, 3000)}"))
-    values += [None] * 50
-    df = spark.createDataFrame([(v,) for v in values], "p string").repartition(7)
-    k = 50
-    got = {r.value: (r.est_rows, r.rows_counted) for r in frequent_items(df, "p", k).collect()}
-    truth = Counter(v for v in values if v is not None)
-    n = sum(truth.values())
-    assert all(total == n for _, total in got.values())
-    for value, (est, _) in got.items():
-        assert truth[value] - n / (k + 1) <= est <= truth[value]
-    for value, count in truth.items():
-        if count > n / (k + 1):
-            assert value in got
+    values = ["big" if (r := rnd.random()) < 0.3 else ("mid" if r < 0.4 else f"tail{rnd.randint(0, 30000)}") for _ in range(60000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "product_sold string").repartition(7)
+    truth = Counter(values)
+    got = {r.product_sold: r.est_rows for r in approx_top_products(df, tracked=4096).collect()}
+    assert set(got) == {"big", "mid"}
+    assert all(abs(est - truth[value]) <= 0.005 * len(values) for value, est in got.items())
+    assert approx_top_products(df.where("false")).count() == 0
 
 
 def test_stratified_sample_sizes_and_reproducibility(spark):
@@ -126,11 +118,6 @@ def test_components_of_a_long_chain_with_small_ids_at_both_ends(spark):
     assert len(got) == 1000 and {r.component for r in got} == {0}
 
 
-def test_frequent_items_on_empty_input(spark):
-    df = spark.createDataFrame([], "p string")
-    assert frequent_items(df, "p", 5).count() == 0
-
-
 def test_session_starts_drop_null_times(spark):
     df = spark.createDataFrame([(1, None), (1, T0)], "k long, t timestamp")
     assert session_starts(df, "k", "t", 60).where(F.col("t").isNull()).count() == 0
