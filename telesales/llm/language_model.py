@@ -172,8 +172,9 @@ class Trainer:
     def learn(self, units: np.ndarray, contexts: np.ndarray) -> None:
         given, weights, asked, bias = self.vectors
         order = self.draw.permutation(len(units))
-        for first in range(0, len(units), BATCH):
-            batch = order[first : first + BATCH]
+        size = min(BATCH, len(units) // 64 + 64)
+        for first in range(0, len(units), size):
+            batch = order[first : first + size]
             target, before = units[batch], contexts[batch]
             noise = np.minimum(np.searchsorted(self.share, self.draw.random(NOISE)), UNITS - 1).astype(np.uint8)
             guess = sum((given * w)[before[:, j]] for j, w in enumerate(weights))
