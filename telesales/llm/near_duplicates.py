@@ -41,6 +41,11 @@ SIGNATURE_SLACK = 17
 # Bands up to this size have all their members compared at once.
 SMALL_BAND = 6
 
+# Members of the largest band compared with the rest at first, and how much
+# more of them in each further round.
+FIRST_LEADERS = 4
+MORE_LEADERS = 32
+
 
 def shingle_sets(block: text.Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of every text, one after the other, and where each text's begin."""
@@ -137,13 +142,13 @@ def connected_components(links: DataFrame, stored: Stored) -> DataFrame:
         return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
 
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    before = None
     while True:
         edges = stored.keep(small_star(large_star(edges)))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when only stars are left: each node has one link down, or only links from above.
+        ends = edges.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).union(edges.select("b", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("a").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+        if ends.where("down + up > 1").isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
@@ -196,8 +201,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = SHINGL
     sets = stored.keep(_sets(texts, width).dropDuplicates(["node"]))
     signatures = classes.select("node", "minima")
 
-    links = components = None
-    first, step = 0, 1
+    components = None
+    first, step = 0, FIRST_LEADERS
     while not pending.isEmpty():
         leaders = pending.where((F.col("place") >= first) & (F.col("place") < first + step))
         leaders = leaders.select("key", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "place", "component")))
@@ -206,9 +211,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = SHINGL
         met = met.where(F.least("n", "_n") * 100 >= F.greatest("n", "_n") * percent)
         pairs = stored.keep(met.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct())
         found = stored.keep(_linked(_alike(pairs, signatures, percent), sets, percent))
-        links = found if links is None else links.union(found)
+        # What earlier rounds found is in the stars already.
+        links = found if components is None else found.union(components.where("node != component"))
         components = connected_components(links, stored)
-        first, step = first + step, step * 4
+        first, step = first + step, step * MORE_LEADERS
         # A band goes on while members that were not compared are in different groups.
         ahead = pending.where(F.col("place") >= first).drop("component").join(components, "node", "left")
         ahead = ahead.withColumn("component", F.coalesce("component", "node"))
