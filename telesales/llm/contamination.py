@@ -26,7 +26,7 @@ from telesales.llm.stored import Stored
 HALF_WORDS = 16
 RANK = 64
 EXTRA = 8
-COMMON = 0.005  # words in more passages than this share say nothing about a passage
+COMMON = 0.005  # words that occur more often than in this share of passages say nothing about one
 NEAR = 0.4  # least cosine of a candidate
 SHARED_WEIGHT = 0.3  # least part of an item's TF-IDF weight that a candidate passage holds
 
@@ -38,6 +38,9 @@ ANSWER_WORDS = 5
 # Items handled at a time: what is sent to every task stays this small.
 ITEM_BYTES = 4 << 20
 
+# Terms whose sums travel together.
+SLICE_TERMS = 512
+
 
 class Items(NamedTuple):
     ids: list
@@ -107,14 +110,14 @@ def _halves(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _passage_counts(coded: DataFrame) -> np.ndarray:
-    """In how many passages each term stands; the last value counts all passages."""
+    """``(term, n)``: how often each term occurs; term -1 counts the passages."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, half, _, firsts = _halves(batch)
-            pairs = np.unique(half * (1 << 24) + terms) % (1 << 24)
-            found, n = np.unique(pairs, return_counts=True)
-            columns = [pa.array(np.append(found, -1).astype(np.int32)), pa.array(np.append(n, firsts[-1]).astype(np.int64))]
+            terms, _, _, firsts = _halves(batch)
+            n = np.bincount(terms)
+            found = np.flatnonzero(n)
+            columns = [pa.array(np.append(found, -1).astype(np.int32)), pa.array(np.append(n[found], firsts[-1]).astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
 
     return coded.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n")).toPandas().to_numpy(np.int64)
@@ -158,21 +161,21 @@ def _latent_space(coded: DataFrame, items: Items, weights: Broadcast, rank: int)
                 of = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(t))))
                 sums = np.add.reduceat(passages[of[order]], groups, axis=0)
                 total[t[order][groups]] += sums * weights.value[t[order][groups], None]
-        filled = np.flatnonzero(total.any(1))
-        rows = pa.array([total[i].tobytes() for i in filled], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), rows], ["term", "row"])
+        slices = range(0, n_terms, SLICE_TERMS)
+        rows = pa.array([total[i : i + SLICE_TERMS].tobytes() for i in slices], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int32()), rows], ["first", "rows"])
 
     def add(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["row"].to_pylist()), np.float64).reshape(table.num_rows, -1)
-        return pa.table({"term": table["term"].slice(0, 1), "row": pa.array([rows.sum(0).tobytes()], pa.binary())})
+        rows = sum(np.frombuffer(r.as_py(), np.float64) for r in table["rows"])
+        return pa.table({"first": table["first"].slice(0, 1), "rows": pa.array([rows.tobytes()], pa.binary())})
 
-    schema = "term int, row binary"
+    schema = "first int, rows binary"
     # In two steps, so that no task adds up the rows of all others.
-    parts = coded.mapInArrow(sketch, schema).withColumn("part", F.spark_partition_id() % 64)
-    parts = parts.groupBy("term", "part").applyInArrow(lambda t: add(t.select(["term", "row"])), schema)
+    parts = coded.mapInArrow(sketch, schema).withColumn("part", F.spark_partition_id() % 32)
+    parts = parts.groupBy("first", "part").applyInArrow(add, schema)
     product = np.zeros((n_terms, width))
-    for term, row in parts.groupBy("term").applyInArrow(add, schema).collect():
-        product[term] = np.frombuffer(row, np.float64)
+    for first, rows in parts.groupBy("first").applyInArrow(add, schema).collect():
+        product[first : first + SLICE_TERMS] = np.frombuffer(rows, np.float64).reshape(-1, width)
     # The items count as much as all documents, so that each has its place in the space.
     boost = max(float(np.abs(product).sum()), 1.0)
     own = np.zeros_like(product)
