@@ -8,9 +8,10 @@ the similarity of their full sets reaches the threshold.
 
 Large bands are searched without listing all pairs: a few members at a time
 are compared with those not yet in the same group, and members whose whole
-band has become one group need no further comparison.  No pair that could
-still join two groups is left out.  Groups are found by alternating
-large-star and small-star steps.
+band has become one group need no further comparison.  Edited copies hold
+shingles of their own; pairs with too many of these to reach the threshold
+are passed over.  No pair that could still join two groups is left out.
+Groups are found by alternating large-star and small-star steps.
 
 A band joins eight of the minima, drawn at random, so texts that are only
 half alike seldom meet.  Two sets that share 85 percent of their union miss
@@ -122,6 +123,13 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``(node, own)``: how many shingles of a set are in no other of the ``sets``; sets without any are left out."""
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    held = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    return held.groupBy("node").agg(F.count("*").alias("own"))
+
+
 def connected_components(links: DataFrame, stored: Stored) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (a, b); component is the smallest node reachable.
 
@@ -191,24 +199,32 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = SHINGL
     members = members.select("node", "n", F.xxhash64("band", "key").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     largest = shared.agg(F.max("size")).first()[0] or 0
-    # Every class has one random place in all its large bands, so that the same ones lead in each.
-    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40)
-    place = F.when(F.col("size") <= SMALL_BAND, 0.0).otherwise(chance * largest)
-    pending = stored.keep(members.join(shared, "key").select("key", "node", "n", place.alias("place"), F.col("node").alias("component")))
+    banded = stored.keep(members.join(shared, "key"))
 
-    candidates = pending.select("node").distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(candidates, "node")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(banded.select("node").distinct(), "node")
     sets = stored.keep(_sets(texts, width).dropDuplicates(["node"]))
+    large = F.col("size") > SMALL_BAND
+    # Every class has one random place in all its large bands, so that the same ones lead in each.
+    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40)
+    pending = banded.join(_own_shingles(sets.join(banded.where(large).select("node").distinct(), "node")), "node", "left").select(
+        "key",
+        "node",
+        "n",
+        F.when(large, F.col("n") - F.coalesce("own", F.lit(0))).otherwise(F.col("n")).alias("common"),
+        F.when(large, chance * largest).otherwise(0.0).alias("place"),
+        F.col("node").alias("component"),
+    )
+    pending = stored.keep(pending)
     signatures = classes.select("node", "minima")
 
     components = None
     first, step = 0, FIRST_LEADERS
     while not pending.isEmpty():
         leaders = pending.where((F.col("place") >= first) & (F.col("place") < first + step))
-        leaders = leaders.select("key", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "place", "component")))
+        leaders = leaders.select("key", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "common", "place", "component")))
         met = pending.join(leaders, "key").where("component != _component and (place, node) > (_place, _node)")
-        # Sets whose sizes differ too much cannot reach the threshold.
-        met = met.where(F.least("n", "_n") * 100 >= F.greatest("n", "_n") * percent)
+        # Two sets share no more than what each has in common with others at all.
+        met = met.where(F.least("common", "_common") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent)
         pairs = stored.keep(met.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct())
         found = stored.keep(_linked(_alike(pairs, signatures, percent), sets, percent))
         # What earlier rounds found is in the stars already.
