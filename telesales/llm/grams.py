@@ -100,7 +100,15 @@ def collect_features(sample: DataFrame, folding: np.ndarray, label: str) -> tupl
 
 
 def labelled_sample(documents: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of doc_id."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = documents.select("doc_id", label).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    return documents.select("doc_id", "text").join(F.broadcast(ids.drop("place")), "doc_id")
+    """At most ``per_label`` rows of each label, chosen by a hash of doc_id.
+
+    A first cut by the hash alone leaves little more than that of each label,
+    so that no task has to order a whole label.
+    """
+    rows = documents.select("doc_id", label, F.xxhash64("doc_id").alias("chance"))
+    share = F.least(F.lit(1.0), 1.5 * per_label / F.count("*")).alias("share")
+    rows = rows.join(F.broadcast(rows.groupBy(label).agg(share)), label)
+    near = rows.where((F.col("share") == 1) | (F.col("chance") / 2.0**64 + 0.5 < F.col("share")))
+    order = Window.partitionBy(label).orderBy("chance", "doc_id")
+    ids = near.select("doc_id", label, F.row_number().over(order).alias("place")).where(F.col("place") <= per_label)
+    return documents.select("doc_id", "text").join(F.broadcast(ids.select("doc_id", label)), "doc_id")

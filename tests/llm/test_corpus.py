@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from telesales.llm import (
     bpe,
     contamination,
+    grams,
     language,
     language_model,
     near_duplicates,
@@ -220,3 +221,10 @@ def test_benchmark_items_are_found_in_any_case_and_lightly_reworded(spark, docs,
     assert got == {(0, 0), (1, 1)}
     assert contamination.leaked_items(empty, benchmark).count() == 0
     assert contamination.leaked_items(frame, benchmark.where("false")).count() == 0
+
+
+def test_labelled_samples_are_bounded_and_keep_small_labels_whole(spark):
+    rows = [(i, f"text {i}", "common" if i % 100 else "rare") for i in range(5000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    sample = [r["label"] for r in grams.labelled_sample(documents, "label", 200).collect()]
+    assert (sample.count("common"), sample.count("rare")) == (200, 50)
