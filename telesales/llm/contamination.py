@@ -3,7 +3,10 @@
 Documents are cut into passages, and each passage becomes a TF-IDF vector over
 the benchmark's words.  A distributed randomised singular value decomposition
 of all passages, the items' own among them, gives a latent space in which each
-passage is compared with every item.  Near ones are then read word by word: the longest
+passage is compared with every item.  Items made mostly of words that are
+common in the documents, be it because the item itself stands in many of them,
+have no clear place in that space; passages that share runs of words with them
+are taken instead.  Near ones are then read word by word: the longest
 common subsequence with the item, and whether the item's answer (its last
 words) stands there too, decide.
 """
@@ -30,6 +33,10 @@ COMMON = 0.005  # words that occur more often than in this share of passages say
 NEAR = 0.4  # least cosine of a candidate
 SHARED_WEIGHT = 0.3  # least part of an item's TF-IDF weight that a candidate passage holds
 
+# Items that keep less than this part of their weight without the common words are found by runs of words.
+TELLING = 0.5
+RUN_WORDS = 3
+
 # Share of an item's words found in order: enough alone, or with the answer.
 FOUND = 0.75
 FOUND_WITH_ANSWER = 0.5
@@ -201,7 +208,56 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Broadcast, near: float) -> DataFrame:
+def _run_keys(terms: np.ndarray, width: int, n_terms: int) -> np.ndarray:
+    """A number for every ``width`` consecutive terms, equal only for equal ones."""
+    n = max(len(terms) - width + 1, 0)
+    keys = np.zeros(n, np.int64)
+    for i in range(width):
+        keys = keys * n_terms + terms[i : i + n]
+    return keys
+
+
+def _item_runs(words: list[np.ndarray], chosen: np.ndarray, n_terms: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs of words of the ``chosen`` items and the item of each, by the runs' width."""
+    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for i in chosen.tolist():
+        width = min(RUN_WORDS, len(words[i]))
+        keys = np.unique(_run_keys(words[i], width, n_terms))
+        found.setdefault(width, []).append((keys, np.full(len(keys), i)))
+    runs = {}
+    for width, parts in found.items():
+        keys, owners = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        runs[width] = keys[order], owners[order]
+    return runs
+
+
+def _sharing_runs(
+    terms: np.ndarray, half: np.ndarray, at: np.ndarray, runs: dict[int, tuple[np.ndarray, np.ndarray]], words: list[np.ndarray], n_terms: int
+) -> Iterator[tuple[int, int]]:
+    """Passages and items that share runs of words.
+
+    Where three in four of an item's words stand in order, n words leave at
+    least n / 4 - 2 runs of three whole; its answer alone holds three.
+    """
+    needed = np.clip([len(w) // 4 - 2 for w in words], 1, 2)
+    for width, (keys, owners) in runs.items():
+        own = _run_keys(terms, width, n_terms)
+        last = slice(width - 1, width - 1 + len(own))
+        whole = np.flatnonzero((at[last] - at[: len(own)] == width - 1) & (half[last] - half[: len(own)] <= 1))
+        low, high = np.searchsorted(keys, own[whole]), np.searchsorted(keys, own[whole], "right")
+        sizes = high - low
+        item = owners[np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
+        place = np.repeat(half[whole], sizes)
+        # A half belongs to the passage that it begins and to the one before.
+        pairs, hits = np.unique(np.concatenate([place, place - 1]) * len(words) + np.tile(item, 2), return_counts=True)
+        pairs = pairs[(pairs >= 0) & (hits >= needed[pairs % len(words)])]
+        yield from zip((pairs // len(words)).tolist(), (pairs % len(words)).tolist())
+
+
+def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Broadcast, common: np.ndarray, near: float) -> DataFrame:
+    """Documents that hold an item; those numbered in ``common`` are searched by runs of words too."""
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, _ = items.value
         table = vectors.value  # terms x rank, weighted
@@ -211,15 +267,14 @@ def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Bro
         held = np.concatenate([np.unique(w) + i * len(table) for i, w in enumerate(words)])  # item and term in one number
         # A long item cannot lie within one passage as a whole.
         least = np.array([SHARED_WEIGHT * weights.value[np.unique(w)].sum() * min(1, 1.5 * HALF_WORDS / len(w)) for w in words])
+        runs = _item_runs(words, common, len(table))
         for batch in batches:
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
             terms, half, at, firsts = _halves(batch)
             bounds = np.searchsorted(half, firsts)
             telling = np.flatnonzero(weights.value[terms])
             t, h = terms[telling], half[telling]
-            if not len(t):
-                continue
-            candidates = []
+            candidates = set(_sharing_runs(terms, half, at, runs, words, len(table)))
             edges = np.append(np.arange(0, firsts[-1], 20_000), firsts[-1])
             for low, high in zip(edges[:-1], edges[1:]):
                 first, last = np.searchsorted(h, [low, high + 1])
@@ -243,10 +298,12 @@ def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Bro
                 at_key = np.minimum(np.searchsorted(held, key), len(held) - 1)
                 weight = np.bincount(pair, np.where(held[at_key] == key, weights.value[term], 0), len(place))
                 close = weight >= least[item]
-                candidates += zip(place[close].tolist(), item[close].tolist())
+                candidates.update(zip(place[close].tolist(), item[close].tolist()))
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for passage, item in candidates:
+            for passage, item in sorted(candidates):
                 doc = int(np.searchsorted(firsts, passage, "right")) - 1
+                if best.get((doc, item), (0.0, 0))[0] == 1:
+                    continue  # found whole further ahead
                 own = slice(bounds[doc], bounds[doc + 1])
                 start, wanted = (passage - firsts[doc]) * HALF_WORDS, words[item]
                 reach = len(wanted)
@@ -294,9 +351,11 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, near: float = NEAR)
         real = counts[counts[:, 0] >= 0]
         frequency[real[:, 0]] = real[:, 1]
         weights = np.log((passages + 1) / (frequency + 1)).astype(np.float32)
+        whole = np.array([weights[np.unique(w)].sum() for w in items.words])
         weights[frequency > max(COMMON * passages, 20)] = 0
+        common = np.flatnonzero(np.array([weights[np.unique(w)].sum() for w in items.words]) <= TELLING * whole)
         shared_weights = spark.sparkContext.broadcast(weights)
         space = _latent_space(coded, items, shared_weights, RANK)
         vectors = spark.sparkContext.broadcast((space * weights[:, None]).astype(np.float32))
-        found = found.union(_search(coded, shared, shared_weights, vectors, near))
+        found = found.union(_search(coded, shared, shared_weights, vectors, common, near))
     return found

@@ -223,6 +223,26 @@ def test_benchmark_items_are_found_in_any_case_and_lightly_reworded(spark, docs,
     assert contamination.leaked_items(frame, benchmark.where("false")).count() == 0
 
 
+def test_benchmark_items_in_many_documents_are_all_found(spark):
+    rnd = random.Random(8)
+    common = [f"common{i}" for i in range(12)]
+
+    def filler(n):
+        return " ".join(rnd.choice(common) if rnd.random() < 0.3 else f"w{rnd.getrandbits(40)}" for _ in range(n))
+
+    often = [f"item{i}" for i in range(30)]
+    items = [(0, " ".join(often)), (1, " ".join(rnd.choice(common) for _ in range(24))), (2, "common3 common4")]
+    texts = [f"{filler(rnd.randint(20, 90))} {items[0][1]} {filler(40)}" for _ in range(60)]
+    texts += [f"{filler(50)} {' '.join(w if k % 5 else 'other' for k, w in enumerate(often))} {filler(40)}"]
+    texts += [f"{filler(35)} {items[1][1]} {filler(40)}"] + [filler(150) for _ in range(60)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.leaked_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert {d for d, i in got if i == 0} == set(range(61))
+    assert {d for d, i in got if i == 1} == {61}
+    assert {d for d, i in got if i == 2} >= {d for d, t in enumerate(texts) if items[2][1] in t}
+
+
 def test_labelled_samples_are_bounded_and_keep_small_labels_whole(spark):
     rows = [(i, f"text {i}", "common" if i % 100 else "rare") for i in range(5000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, label string")
