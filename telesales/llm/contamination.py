@@ -3,7 +3,7 @@
 Documents are cut into passages, and each passage becomes a TF-IDF vector over
 the benchmark's words.  A distributed randomised singular value decomposition
 of all passages, the items' own among them, gives a latent space in which each
-passage is compared with every item.  Items made mostly of words that are
+passage is compared with every item, long items in pieces.  Items made mostly of words that are
 common in the documents, be it because the item itself stands in many of them,
 have no clear place in that space; passages that share runs of words with them
 are taken instead.  Near ones are then read word by word: the longest
@@ -53,6 +53,8 @@ class Items(NamedTuple):
     ids: list
     words: list[np.ndarray]  # each item's words as places in terms
     terms: np.ndarray  # sorted hashes of all words
+    pieces: list[np.ndarray]  # the items' words, long items cut into pieces about as long as a passage
+    piece_of: np.ndarray  # the item of each piece, as its place in ids
 
 
 def _item_words(benchmark: DataFrame) -> Items:
@@ -69,7 +71,10 @@ def _item_words(benchmark: DataFrame) -> Items:
                 words.append(hashes[low:high])
         done += block.rows.num_rows
     terms = np.unique(np.concatenate(words)) if words else np.zeros(0, np.uint64)
-    return Items(ids, [np.searchsorted(terms, w) for w in words], terms)
+    words = [np.searchsorted(terms, w) for w in words]
+    pieces = [np.array_split(w, max(1, len(w) // (2 * HALF_WORDS))) for w in words]
+    piece_of = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
+    return Items(ids, words, terms, [p for own in pieces for p in own], piece_of)
 
 
 def _coded(documents: DataFrame, items: Broadcast) -> DataFrame:
@@ -186,7 +191,7 @@ def _latent_space(coded: DataFrame, items: Items, weights: Broadcast, rank: int)
     # The items count as much as all documents, so that each has its place in the space.
     boost = max(float(np.abs(product).sum()), 1.0)
     own = np.zeros_like(product)
-    for words in items.words:
+    for words in items.pieces:
         np.add.at(own, words, weighted[words].sum(0) * weights.value[words, None])
     product += own * (boost / max(float(np.abs(own).sum()), 1e-9))
     core = probes.T.astype(np.float64) @ product
@@ -217,12 +222,12 @@ def _run_keys(terms: np.ndarray, width: int, n_terms: int) -> np.ndarray:
     return keys
 
 
-def _item_runs(words: list[np.ndarray], chosen: np.ndarray, n_terms: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Sorted runs of words of the ``chosen`` items and the item of each, by the runs' width."""
+def _item_runs(pieces: list[np.ndarray], chosen: np.ndarray, n_terms: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs of words of the ``chosen`` pieces and the piece of each, by the runs' width."""
     found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for i in chosen.tolist():
-        width = min(RUN_WORDS, len(words[i]))
-        keys = np.unique(_run_keys(words[i], width, n_terms))
+        width = min(RUN_WORDS, len(pieces[i]))
+        keys = np.unique(_run_keys(pieces[i], width, n_terms))
         found.setdefault(width, []).append((keys, np.full(len(keys), i)))
     runs = {}
     for width, parts in found.items():
@@ -233,48 +238,48 @@ def _item_runs(words: list[np.ndarray], chosen: np.ndarray, n_terms: int) -> dic
 
 
 def _sharing_runs(
-    terms: np.ndarray, half: np.ndarray, at: np.ndarray, runs: dict[int, tuple[np.ndarray, np.ndarray]], words: list[np.ndarray], n_terms: int
+    terms: np.ndarray, half: np.ndarray, at: np.ndarray, runs: dict[int, tuple[np.ndarray, np.ndarray]], pieces: list[np.ndarray], n_terms: int
 ) -> Iterator[tuple[int, int]]:
-    """Passages and items that share runs of words.
+    """Passages and pieces that share runs of words.
 
-    Where three in four of an item's words stand in order, n words leave at
-    least n / 4 - 2 runs of three whole; its answer alone holds three.
+    Where three in four of a piece's words stand in order, n words leave at
+    least n / 4 - 2 runs of three whole; an item's answer alone holds three.
     """
-    needed = np.clip([len(w) // 4 - 2 for w in words], 1, 2)
+    needed = np.clip([len(w) // 4 - 2 for w in pieces], 1, 2)
     for width, (keys, owners) in runs.items():
         own = _run_keys(terms, width, n_terms)
         last = slice(width - 1, width - 1 + len(own))
         whole = np.flatnonzero((at[last] - at[: len(own)] == width - 1) & (half[last] - half[: len(own)] <= 1))
         low, high = np.searchsorted(keys, own[whole]), np.searchsorted(keys, own[whole], "right")
         sizes = high - low
-        item = owners[np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
+        piece = owners[np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
         place = np.repeat(half[whole], sizes)
         # A half belongs to the passage that it begins and to the one before.
-        pairs, hits = np.unique(np.concatenate([place, place - 1]) * len(words) + np.tile(item, 2), return_counts=True)
-        pairs = pairs[(pairs >= 0) & (hits >= needed[pairs % len(words)])]
-        yield from zip((pairs // len(words)).tolist(), (pairs % len(words)).tolist())
+        pairs, hits = np.unique(np.concatenate([place, place - 1]) * len(pieces) + np.tile(piece, 2), return_counts=True)
+        pairs = pairs[(pairs >= 0) & (hits >= needed[pairs % len(pieces)])]
+        yield from zip((pairs // len(pieces)).tolist(), (pairs % len(pieces)).tolist())
 
 
 def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Broadcast, common: np.ndarray, near: float) -> DataFrame:
-    """Documents that hold an item; those numbered in ``common`` are searched by runs of words too."""
+    """Documents that hold an item; pieces numbered in ``common`` are searched by runs of words too."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, words, _ = items.value
+        ids, words, _, pieces, piece_of = items.value
         table = vectors.value  # terms x rank, weighted
-        asked = np.array([table[w].sum(0) for w in words])
+        asked = np.array([table[w].sum(0) for w in pieces])
         sizes = np.linalg.norm(asked, axis=1)
         asked /= np.maximum(sizes, 1e-9)[:, None]
-        held = np.concatenate([np.unique(w) + i * len(table) for i, w in enumerate(words)])  # item and term in one number
-        # A long item cannot lie within one passage as a whole.
-        least = np.array([SHARED_WEIGHT * weights.value[np.unique(w)].sum() * min(1, 1.5 * HALF_WORDS / len(w)) for w in words])
-        runs = _item_runs(words, common, len(table))
+        held = np.concatenate([np.unique(w) + i * len(table) for i, w in enumerate(pieces)])  # piece and term in one number
+        # A piece seldom lies within one passage as a whole.
+        least = np.array([SHARED_WEIGHT * weights.value[np.unique(w)].sum() * min(1, 1.5 * HALF_WORDS / len(w)) for w in pieces])
+        runs = _item_runs(pieces, common, len(table))
         for batch in batches:
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
             terms, half, at, firsts = _halves(batch)
             bounds = np.searchsorted(half, firsts)
             telling = np.flatnonzero(weights.value[terms])
             t, h = terms[telling], half[telling]
-            candidates = set(_sharing_runs(terms, half, at, runs, words, len(table)))
+            candidates = {(passage, int(piece_of[i])) for passage, i in _sharing_runs(terms, half, at, runs, pieces, len(table))}
             edges = np.append(np.arange(0, firsts[-1], 20_000), firsts[-1])
             for low, high in zip(edges[:-1], edges[1:]):
                 first, last = np.searchsorted(h, [low, high + 1])
@@ -289,16 +294,16 @@ def _search(coded: DataFrame, items: Broadcast, weights: Broadcast, vectors: Bro
                 dots = passages @ asked.T
                 # A passage with little to compare cannot be near.
                 norms = np.maximum(np.linalg.norm(passages, axis=1)[:, None], 0.5 * sizes[None, :])
-                place, item = np.nonzero((dots >= near * norms) & (sizes > 0))
+                place, piece = np.nonzero((dots >= near * norms) & (sizes > 0))
                 place = filled[place] + low
                 begin, end = np.searchsorted(h, place), np.searchsorted(h, place + 2)
                 pair = np.repeat(np.arange(len(place)), end - begin)
                 term = t[np.arange(len(pair)) - np.repeat(np.cumsum(end - begin) - end, end - begin)]
-                key = item[pair] * len(table) + term
+                key = piece[pair] * len(table) + term
                 at_key = np.minimum(np.searchsorted(held, key), len(held) - 1)
                 weight = np.bincount(pair, np.where(held[at_key] == key, weights.value[term], 0), len(place))
-                close = weight >= least[item]
-                candidates.update(zip(place[close].tolist(), item[close].tolist()))
+                close = weight >= least[piece]
+                candidates.update(zip(place[close].tolist(), piece_of[piece[close]].tolist()))
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for passage, item in sorted(candidates):
                 doc = int(np.searchsorted(firsts, passage, "right")) - 1
@@ -351,9 +356,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, near: float = NEAR)
         real = counts[counts[:, 0] >= 0]
         frequency[real[:, 0]] = real[:, 1]
         weights = np.log((passages + 1) / (frequency + 1)).astype(np.float32)
-        whole = np.array([weights[np.unique(w)].sum() for w in items.words])
+        whole = np.array([weights[np.unique(w)].sum() for w in items.pieces])
         weights[frequency > max(COMMON * passages, 20)] = 0
-        common = np.flatnonzero(np.array([weights[np.unique(w)].sum() for w in items.words]) <= TELLING * whole)
+        common = np.flatnonzero(np.array([weights[np.unique(w)].sum() for w in items.pieces]) <= TELLING * whole)
         shared_weights = spark.sparkContext.broadcast(weights)
         space = _latent_space(coded, items, shared_weights, RANK)
         vectors = spark.sparkContext.broadcast((space * weights[:, None]).astype(np.float32))

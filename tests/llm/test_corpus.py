@@ -243,6 +243,24 @@ def test_benchmark_items_in_many_documents_are_all_found(spark):
     assert {d for d, i in got if i == 2} >= {d for d, t in enumerate(texts) if items[2][1] in t}
 
 
+def test_long_benchmark_items_are_found(spark):
+    rnd = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(4000)]
+
+    def filler(n):
+        return rnd.choices(vocabulary, k=n)
+
+    items = [filler(n) for n in (40, 120, 200, 300, 600, 1500)]
+    texts = [[*filler(70), *words, *filler(90)] for words in items]
+    texts += [[*filler(33), *(w if k % 6 else "other" for k, w in enumerate(items[4])), *filler(20)]]
+    texts += [[*filler(50), *items[5][:500], *filler(50)]] + [filler(300) for _ in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = contamination.leaked_items(frame, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(6)} | {(6, 4)}
+    assert all(r.share == 1 for r in found if r.doc_id < 6)
+
+
 def test_labelled_samples_are_bounded_and_keep_small_labels_whole(spark):
     rows = [(i, f"text {i}", "common" if i % 100 else "rare") for i in range(5000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, label string")
