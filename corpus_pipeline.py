@@ -18,10 +18,15 @@ from telesales.llm.stored import Stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill in the language where it is missing, and drop texts without any letter."""
+    """Fill in the language where it is missing, and drop texts without any letter or in none of the corpus's languages.
+
+    Without any labelled text no language can be learned; all texts with letters stay then.
+    """
     model = language.fit(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = language.predict(whole, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    found = language.predict(whole, model, only_known=True).where(F.col("lang_pred") != language.UNDETERMINED)
     named = F.coalesce("doc.lang", "lang_pred").alias("lang")
     return found.select(*(named if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from telesales.llm import (
     bpe,
     contamination,
@@ -192,6 +193,19 @@ def test_languages_of_held_out_texts(spark, docs):
     assert language.predict(frame.select("doc_id", "text"), language.fit(frame.where("false"))).where("lang_pred != 'und'").count() == 0
 
 
+def test_language_stage_drops_texts_in_no_known_language(spark):
+    common = {"en": "the and of to is that with", "de": "der und die das nicht ist ein"}
+    rnd = random.Random(2)
+    made = [(i, " ".join(rnd.choice(common[c].split()) for _ in range(30)), c if i % 9 else None) for i, c in enumerate(sorted(common) * 60)]
+    odd = [(900, "όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια", "en"), (901, "12 ?!", "en"), (902, None, "de")]
+    frame = spark.createDataFrame(made + odd, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, frame, "").collect()}
+    assert got == {i: sorted(common)[i % 2] for i, _, _ in made}
+    unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
+    assert {r.doc_id for r in kept} == {i for i, _, _ in made} | {900}
+
+
 def test_quality_of_held_out_texts(spark, docs):
     rnd = random.Random(1)
     made = [(i, " ".join(rnd.choice(WORDS) + ("$$$" if i % 5 == 0 else "") for _ in range(40)), int(i % 5 > 0)) for i in range(300)]
