@@ -101,14 +101,18 @@ def _chunks(long_texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
 
 
 def _boundaries(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Adds the pre-token starts in both overlaps, as ``head`` and ``tail`` counted from the overlap's start."""
+    """Adds the pre-token starts in both overlaps, as ``head`` and ``tail`` counted from the overlap's start.
+
+    Starts after white space are left out: at a text's end white space is split in another way than before a word.
+    """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pattern = regex.compile(PATTERN)
         for batch in batches:
             heads, tails = [], []
             for text in batch.column("text"):
-                starts = pre_token_starts(text.as_py(), pattern)
+                text = text.as_py()
+                starts = [s for s in pre_token_starts(text, pattern) if not text[max(s - 1, 0)].isspace()]
                 heads.append([s for s in starts if 0 < s < overlap])
                 tails.append([s - chunk for s in starts if s > chunk])
             lists = [pa.array(x, pa.list_(pa.int32())) for x in (heads, tails)]

@@ -72,6 +72,15 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, rows, empty)
     assert bpe.encode(empty, ranks).count() == 0
 
 
+def test_blank_lines_at_a_seam_encode_as_in_the_whole_text(spark):
+    ranks = bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=bpe.parse_ranks(ranks), special_tokens={})
+    body = "The end.\n\nNext one:\n\n\n  then more.  And\t\tso on\n \nuntil it ends. "
+    texts = [(i, "x" * i + body * 3) for i in range(len(body))]
+    got = bpe.encode(spark.createDataFrame(texts, "doc_id long, text string"), ranks, 50, 12).collect()
+    assert {r.doc_id: r.tokens for r in got} == {i: library.encode_ordinary(t) for i, t in texts}
+
+
 def test_token_counts_match_the_library(docs, rows, empty, spark):
     path = _tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
