@@ -4,7 +4,9 @@ Every window of consecutive words gets a Rabin-Karp hash, and the hashes are
 counted across all documents.  Windows travel in bulk: equal windows share
 the least hash among the word groups within them, and so do most neighbours,
 so that value names the bucket and a run of windows needs one entry for its
-place.  Each task first settles what repeats within its own texts, so a
+place.  Buckets that would grow too large, as by a line that many documents
+hold between different words, are spread by the windows' own hashes instead,
+which keeps equal windows together.  Each task first settles what repeats within its own texts, so a
 passage found everywhere reaches its bucket once per block of texts.
 
 Hashes have 64 bits: among n windows about n**2 / 2**65 pairs match wrongly.
@@ -31,32 +33,59 @@ BUCKET_BYTES = 12 << 20
 SPANS = "array<struct<low:int,high:int>>"
 
 
+def _places(block: text.Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes; first word, text and least group of each window within a text; and the words before each text."""
+    begins, ends, words = text.word_spans(block)
+    symbols = text.span_hashes(block.data, begins, ends)
+    group = min(GROUP_WORDS, width)
+    least = text.sliding_minimum(text.window_hashes(symbols, group), width - group + 1)
+    owner = np.repeat(np.arange(len(words) - 1), np.diff(words))[: len(least)]
+    whole = np.flatnonzero(np.arange(width, width + len(least)) <= words[owner + 1])
+    return symbols, whole, owner[whole], least[whole], words
+
+
+def _crowded(documents: DataFrame, width: int, buckets: int) -> np.ndarray:
+    """Whether each bucket would hold over twice its share of the windows."""
+    if buckets == 1:
+        return np.zeros(1, bool)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for block in text.blocks(batches):
+            least = _places(block, width)[3]
+            total += np.bincount((text.mix(least) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(total[held], pa.int64())], ["bucket", "n"])
+
+    counts = documents.where("doc_id is not null").select("text").mapInArrow(count, "bucket int, n long")
+    sizes = np.zeros(buckets, np.int64)
+    for bucket, n in counts.groupBy("bucket").agg(F.sum("n")).collect():
+        sizes[bucket] = n
+    return sizes > 2 * sizes.mean()
+
+
 def _windows(documents: DataFrame, width: int, buckets: int) -> DataFrame:
     """``(bucket, doc_ids, starts, lengths, hashes)``: runs of windows, by bucket and block of texts.
 
     Rows without hashes hold windows that are known to repeat an earlier document.
     """
 
+    crowded = _crowded(documents, width, buckets)
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text.blocks(batches):
             doc_ids = block.rows.column(0).to_numpy()
-            begins, ends, words = text.word_spans(block)
-            symbols = text.span_hashes(block.data, begins, ends)
-            hashes = text.window_hashes(symbols, width)
-            if not len(hashes):
+            symbols, whole, owner, least, words = _places(block, width)
+            if not len(whole):
                 continue
-            least = text.sliding_minimum(text.window_hashes(symbols, min(GROUP_WORDS, width)), width - min(GROUP_WORDS, width) + 1)
-            owner = np.repeat(np.arange(len(doc_ids)), np.diff(words))[: len(hashes)]
-            whole = np.flatnonzero(np.arange(width, width + len(hashes)) <= words[owner + 1])
-            hashes, least, owner = hashes[whole], least[whole], owner[whole]
+            hashes = text.window_hashes(symbols, width)[whole]
             starts, ids = whole - words[owner], doc_ids[owner]
-            if not len(hashes):
-                continue
             order = np.argsort(hashes)
             heads = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
             first = np.empty(len(ids), np.int64)
             first[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(np.append(heads, len(order))))
             bucket = (text.mix(least) % np.uint64(buckets)).astype(np.int32)
+            bucket = np.where(crowded[bucket], (hashes % np.uint64(buckets)).astype(np.int32), bucket)
             repeated = ids > first
             rows = []
             if repeated.any():

@@ -10,6 +10,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from telesales.llm import (
     quality,
     substring_dedup,
     suffix_dedup,
+    text,
     token_counts,
     topk_search,
 )
@@ -134,6 +137,30 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_line_in_many_documents_does_not_fill_one_bucket(spark, monkeypatch):
+    rnd = random.Random(3)
+
+    def filler(n):
+        return [f"w{rnd.getrandbits(40)}" for _ in range(n)]
+
+    # Of many lines the one whose hash is least, so that it names the bucket of all windows around it.
+    words = filler(20_000)
+    block = next(text.blocks([pa.record_batch([pa.array([" ".join(words)])], ["text"])]))
+    begins, ends, _ = text.word_spans(block)
+    first = int(np.argmin(text.window_hashes(text.span_hashes(block.data, begins, ends), substring_dedup.GROUP_WORDS)))
+    line = words[first : first + substring_dedup.GROUP_WORDS]
+    texts = [[*filler(45), *line, *filler(45)] for _ in range(300)]
+    texts += [["new", *t] for t in texts[:5]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sizes = Counter()
+    for r in substring_dedup._windows(frame, 50, 40).where("hashes is not null").collect():
+        sizes[r.bucket] += len(r.hashes) // 8
+    assert max(sizes.values()) < 3 * sum(sizes.values()) / 40
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 10_000)
+    got = {(r.doc_id, r.low, r.high) for r in substring_dedup.remove_repeats(frame).select("doc_id", F.explode("removed").alias("r")).select("doc_id", "r.*").collect()}
+    assert got == {(300 + i, 1, 96) for i in range(5)}
+
+
 @pytest.mark.parametrize("most_per_anchor", [10_000, 1])
 def test_repeated_strings_match_brute_force(docs, rows, empty, most_per_anchor):
     length, texts, want = 30, {i: (t or "").encode() for i, t in rows}, {}
