@@ -320,15 +320,17 @@ def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros:
         versioned.write_version(merged, target, batch_id)
         # Sessions that can no longer change end before the newest attempt
         # minus the lateness allowance; those closed by earlier batches are
-        # published already.
+        # published already, unless this batch's attempts made or changed them.
         last = F.max(F.unix_micros("session_end"))
         stored = spark.read.schema(SESSIONS).parquet(f"{target}/v={batch_id}")
         limits = [t.agg(last).first()[0] for t in (current, stored)]
         low, high = (None if x is None else x - gap_micros - lateness_micros for x in limits)
         if high is not None:
             end = F.unix_micros("session_end")
-            done = stored.where((end < F.lit(high)) & (end >= F.lit(low if low is not None else -(1 << 62))))
-            done.write.mode("overwrite").parquet(f"{closed}/batch={batch_id}")
+            new = end >= F.lit(low if low is not None else -(1 << 62))
+            reached = stored.join(span, "caller_id", "left")
+            done = reached.where((end < F.lit(high)) & (new | F.coalesce(within, F.lit(False))))
+            done.select(*SESSIONS.fieldNames()).write.mode("overwrite").parquet(f"{closed}/batch={batch_id}")
         batch.unpersist()
 
     return merge
@@ -364,15 +366,20 @@ def agent_sessions(
     of their employees that reach into the span of those attempts; all other
     sessions are carried over untouched.  Late attempts are merged wherever they fall, so none is
     dropped.  Sessions that end more than ``lateness_days`` before the newest
-    attempt can no longer change and are published to ``closed``.
+    attempt are published to ``closed``; those that even later attempts make or
+    change are published again, see ``read_closed_sessions``.
     """
     merge = _merge_sessions(target, closed, gap_minutes * 60_000_000, lateness_days * 86_400_000_000)
     return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, merge)).start()
 
 
 def read_closed_sessions(spark: SparkSession, closed: str) -> DataFrame:
-    """Sessions that can no longer change, each once."""
-    return spark.read.schema(SESSIONS).parquet(closed).select(*SESSIONS.fieldNames())
+    """Closed sessions, each once: a later batch's session replaces those that it covers."""
+    published = spark.read.schema(T.StructType([*SESSIONS.fields, T.StructField("batch", T.LongType())])).parquet(closed)
+    order = Window.partitionBy("caller_id").orderBy("session_start", F.desc("session_end"), F.desc("batch"))
+    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    latest = published.withColumn("_reach", reach).where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
+    return latest.select(*SESSIONS.fieldNames())
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

@@ -157,6 +157,17 @@ def test_a_file_landing_days_late_is_taken_in_once(spark, scratch):
     assert sorted(r.attempt_id for r in sj.read_attempts(spark, f"{scratch}/sink").collect()) == [1, 2]
 
 
+def test_very_late_attempts_reach_the_closed_sessions(spark, scratch):
+    merge = sj._merge_sessions(f"{scratch}/t", f"{scratch}/closed", 30 * 60_000_000, 0)
+    batches = [[0, 100, 200, 225, 1000], [20, 60, 210], [1100]]
+    for i, minutes in enumerate(batches):
+        rows = [_attempt(10 * i + k, 7, m, 2000) for k, m in enumerate(minutes)]
+        merge(spark.createDataFrame(rows, schemas.CALL_ATTEMPTS), i)
+    closed = sj.read_closed_sessions(spark, f"{scratch}/closed").collect()
+    got = sorted(((r.session_start - T0).seconds // 60, (r.session_end - T0).seconds // 60, r.attempts) for r in closed)
+    assert got == [(0, 50, 2), (60, 90, 1), (100, 130, 1), (200, 255, 3), (1000, 1030, 1)]
+
+
 def test_closed_sessions_are_published_once(spark, scratch):
     merge = sj._merge_sessions(f"{scratch}/t", f"{scratch}/closed", 30 * 60_000_000, 0)
     for i in range(4):
