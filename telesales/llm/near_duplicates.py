@@ -15,7 +15,8 @@ Groups are found by alternating large-star and small-star steps.
 
 A band joins eight of the minima, drawn at random, so texts that are only
 half alike seldom meet.  Two sets that share 85 percent of their union miss
-each other in all bands about twice in 100,000 times.
+each other in all bands about 5 in 100,000 times, at 80 percent about 21 in
+10,000 times.
 """
 
 from __future__ import annotations
