@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from telesales.llm import (
     bpe,
     contamination,
+    hard_negatives,
     language,
     language_model,
     near_duplicates,
+    phrases,
+
     quality,
+    quality_rules,
     substring_dedup,
     suffix_dedup,
     token_counts,
@@ -84,12 +88,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def _whole(column: str) -> F.Column:
+    """Vector components in steps of 1/256, as whole numbers."""
+    return F.transform(column, lambda x: F.floor(x.cast("double") * 256).cast("double"))
+
+
+def _finite(column: str) -> F.Column:
+    return F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the highest inner product for every fiftieth embedding."""
-    embeddings = _table(spark, data_dir, "embeddings")
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = embeddings.where(finite).select("vec_id", whole.alias("vector"))
+    embeddings = _table(spark, data_dir, "embeddings").where(_finite("embedding"))
+    vectors = embeddings.select("vec_id", _whole("embedding").alias("vector"))
     return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -116,3 +127,27 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, with the items they hold."""
     return contamination.leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word, symbol, line and repeat counts, and whether they are usual for its language and source."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality_rules.judge(documents, failed).select("doc_id", *counts, "base_failed", "kept")
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five nearest of the same label, the closest ones of other labels.
+
+    A seventh of the labels is moved to the next one first, as wrongly labelled rows would be.
+    """
+    embeddings = _table(spark, data_dir, "embeddings").where(_finite("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = embeddings.select("vec_id", label.alias("label"), _whole("embedding").alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=5, least_percent=80)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), least_count=100, per_language=2000)
