@@ -10,6 +10,7 @@ from telesales.functions.expressions import (
     format_amount,
     iso_weekday,
     month_start,
+    name_key,
     ratio_percent,
     truncate_to_long,
     utc_date,

@@ -79,6 +79,11 @@ def extract_first_match(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract(_col(text), pattern, 0)
 
 
+def name_key(name: Column | str) -> Column:
+    """A company or product name by which its spellings are equal: lower case, no surrounding spaces."""
+    return F.lower(F.trim(_col(name)))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_DAY).cast("int"))

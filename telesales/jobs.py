@@ -10,12 +10,14 @@ location and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telesales import functions as fx
 from telesales.operators import dedup, ranking, relational
-from telesales.plans import activity, batch, models, quality, reports, sales, statistics
+from telesales.plans import activity, batch, customers, models, quality, reports, sales, statistics
 from telesales.sources import csv, ingest, storage, tables
 
 def _most_calls_first():
@@ -291,6 +293,12 @@ def ingest_call_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conform_sale_call_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale calls under their country's canonical name, written with a quarantine of unknown spellings, read back."""
+    folder = storage.fresh_dir(spark, "conform_sale_call_countries")
+    return ingest.conform_sale_call_countries(_facts(spark, data_dir), tables.country_aliases(spark, data_dir), folder)
+
+
 # ------------------------------------------------------------ reconciliation
 
 def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +429,39 @@ def agent_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.agent_shift_sessions(_attempts(spark, data_dir))
 
 
+def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most calls in progress at once and when."""
+    return customers.peak_concurrent_calls(_attempts(spark, data_dir))
+
+
+# --------------------------------------------------------------- customers
+
+
+def sale_call_attempt_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale call with the successful attempt that led to it."""
+    return customers.sale_call_attempt_match(_facts(spark, data_dir), _attempts(spark, data_dir))
+
+
+def first_sale_by_attempt_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the n-th attempt to a company brings its first sale."""
+    return customers.first_sale_by_attempt_number(_attempts(spark, data_dir))
+
+
+def callback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies to call again: their last attempt reached nobody."""
+    return customers.callback_list(_attempts(spark, data_dir))
+
+
+def company_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies by month of first purchase, and how many of them buy in each later month."""
+    return customers.company_retention_cohorts(_facts(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for every company to offer next, learned from sale calls before June 2026."""
+    return customers.recommend_products(_facts(spark, data_dir), until=dt.datetime(2026, 6, 1))
+
+
 # -------------------------------------------------------------- statistics
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the four inputs.
+"""Declared schemas of the inputs.
 
 Inputs are always read with these schemas, never inferred, so a changed
 delivery fails loudly at the scan instead of silently changing types.
@@ -52,11 +52,14 @@ CALL_ATTEMPTS = T.StructType(
     ]
 )
 
+COUNTRY_ALIASES = T.StructType([T.StructField("alias", T.StringType()), T.StructField("country", T.StringType())])
+
 BY_TABLE = {
     "employee_calls": EMPLOYEE_CALLS,
     "employee_sales": EMPLOYEE_SALES,
     "sales_calls": SALES_CALLS,
     "call_attempts": CALL_ATTEMPTS,
+    "country_aliases": COUNTRY_ALIASES,
 }
 
 # Outcomes the phone system reports; anything else is not a known outcome.

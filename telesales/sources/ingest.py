@@ -142,3 +142,23 @@ def ingest_sales_calls(spark: SparkSession, path: str, out_dir: str, fmt: str =
 def ingest_call_attempts(spark: SparkSession, path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Call attempts once per attempt id, without those lacking a known outcome."""
     return _ingest(spark, path, out_dir, schemas.CALL_ATTEMPTS, "attempt_id", call_attempts_rules(), fmt)
+
+
+def conform_sale_call_countries(facts: DataFrame, aliases: DataFrame, out_dir: str) -> DataFrame:
+    """Sale calls once per id with their country's canonical name; unknown spellings quarantined as stored.
+
+    A country is looked up among the ``aliases`` exactly as stored.  Running
+    this on its own valid rows changes nothing, provided that the canonical
+    names are aliases of themselves.
+    """
+    once = keep_one_per_key(facts, "id")
+    names = aliases.where(F.col("country").isNotNull()).distinct()
+    found = once.join(names.select(F.col("alias").alias("country"), F.col("country").alias("canonical")), "country", "left")
+    known = F.col("canonical").isNotNull()
+    classified = found.withColumn("country", F.coalesce("canonical", "country")).select(
+        *facts.columns,
+        F.when(~known, "known_country").alias("failed_rule"),
+        F.when(known, "valid").otherwise("quarantine").alias("status"),
+    )
+    write_classified(classified, out_dir)
+    return read_valid(facts.sparkSession, out_dir, facts.columns)

@@ -1,4 +1,4 @@
-"""Typed loading of the four inputs.
+"""Typed loading of the inputs.
 
 Each input is one Parquet table (file or folder) named after the table in a
 data folder.  Reading with the declared schema keeps types fixed and lets
@@ -17,7 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four inputs from ``data_dir`` with its declared schema."""
+    """Read one of the inputs from ``data_dir`` with its declared schema."""
     if name not in schemas.BY_TABLE:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(schemas.BY_TABLE)}")
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
@@ -37,3 +37,7 @@ def sales_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_attempts")
+
+
+def country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "country_aliases")

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["employee_calls", "employee_sales", "sales_calls", "call_attempts"]
+TABLES = ["employee_calls", "employee_sales", "sales_calls", "call_attempts", "country_aliases"]
 
 
 def data_root() -> str:
