@@ -62,9 +62,13 @@ def features(documents: DataFrame, folding: np.ndarray) -> DataFrame:
     return documents.select(*kept, "text").mapInArrow(count, with_fields(documents, "text", "features binary"))
 
 
-def scores(documents: DataFrame, weights: np.ndarray, folding: np.ndarray) -> DataFrame:
-    """``documents`` with ``text`` replaced by ``scores``: per column of ``weights`` (SLOTS x models) the mean weight."""
-    kept = [c for c in documents.columns if c != "text"]
+def scores(documents: DataFrame, weights: np.ndarray, folding: np.ndarray, keep_text: bool = False) -> DataFrame:
+    """``documents`` with ``text`` replaced by ``_scores``: per column of ``weights`` (SLOTS x models) the mean weight.
+
+    With ``keep_text`` the text stays as well, as the last column before ``_scores``.
+    """
+    others = [c for c in documents.columns if c != "text"]
+    kept = [*others, "text"] if keep_text else others
     shared = documents.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights.T, np.float32))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +91,10 @@ def scores(documents: DataFrame, weights: np.ndarray, folding: np.ndarray) -> Da
             flat = pa.array((sums / grams[:, None]).ravel())
             ends = pa.array(np.arange(0, len(flat) + 1, len(models), dtype=np.int32))
             out = pa.ListArray.from_arrays(ends, flat)
-            yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in kept), out], [*kept, "scores"])
+            yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in kept), out], [*kept, "_scores"])
 
-    return documents.select(*kept, "text").mapInArrow(score, with_fields(documents, "text", "scores array<double>"))
+    added = "text string, _scores array<double>" if keep_text else "_scores array<double>"
+    return documents.select(*others, "text").mapInArrow(score, with_fields(documents, "text", added))
 
 
 def collect_features(sample: DataFrame, folding: np.ndarray, label: str) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +104,25 @@ def collect_features(sample: DataFrame, folding: np.ndarray, label: str) -> tupl
     return matrix, np.array([r[label] for r in rows])
 
 
-def labelled_sample(documents: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of doc_id.
+def labelled_ids(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``(doc_id, label)`` of at most ``per_label`` rows of each label, chosen by a hash of doc_id.
 
     A first cut by the hash alone leaves little more than that of each label,
     so that no task has to order a whole label.
     """
-    rows = documents.select("doc_id", label, F.xxhash64("doc_id").alias("chance"))
+    rows = labelled.select("doc_id", label, F.xxhash64("doc_id").alias("chance"))
     share = F.least(F.lit(1.0), 1.5 * per_label / F.count("*")).alias("share")
     rows = rows.join(F.broadcast(rows.groupBy(label).agg(share)), label)
     near = rows.where((F.col("share") == 1) | (F.col("chance") / 2.0**64 + 0.5 < F.col("share")))
     order = Window.partitionBy(label).orderBy("chance", "doc_id")
-    ids = near.select("doc_id", label, F.row_number().over(order).alias("place")).where(F.col("place") <= per_label)
-    return documents.select("doc_id", "text").join(F.broadcast(ids.select("doc_id", label)), "doc_id")
+    return near.select("doc_id", label, F.row_number().over(order).alias("place")).where(F.col("place") <= per_label).drop("place")
+
+
+def with_texts(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """A sample of bounded size with its texts; only the ids travel."""
+    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+
+
+def labelled_sample(documents: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``(doc_id, text, label)`` of at most ``per_label`` documents of each label."""
+    return with_texts(labelled_ids(documents, label, per_label), documents)

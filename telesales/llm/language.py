@@ -100,20 +100,21 @@ def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langua
     return LanguageModel(languages, families, pairs, _profiles(x, lang), _least_known(x, lang))
 
 
-def predict(documents: DataFrame, model: LanguageModel, only_known: bool = False) -> DataFrame:
+def predict(documents: DataFrame, model: LanguageModel, only_known: bool = False, keep_text: bool = False) -> DataFrame:
     """``documents`` with ``text`` replaced by ``lang_pred`` and ``score`` (0 to 1).
 
     Texts that are null, empty or hold no letter are ``und`` with score 0, as
     is everything if no language was learned.  With ``only_known`` so are texts
-    that are in none of the learned languages.
+    that are in none of the learned languages.  With ``keep_text`` the text stays
+    as a column, so that filters need not send it to Python twice.
     """
-    kept = [c for c in documents.columns if c != "text"]
+    kept = [c for c in documents.columns if c != "text"] + (["text"] if keep_text else [])
     machines = [*model.family_machines.values(), *model.pair_machines.values()]
     columns = np.array([m.weights for m in machines]).T if machines else np.zeros((grams.SLOTS, 1))
     if only_known:
         columns = np.hstack([columns, model.profiles]) if machines else model.profiles
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    scored = grams.scores(documents.withColumn("_letters", has_letter), columns, grams.WORDS_ONLY)
+    scored = grams.scores(documents.withColumn("_letters", has_letter), columns, grams.WORDS_ONLY, keep_text)
 
     def share(i: int) -> F.Column:
         """How surely machine ``i`` says yes, 0 to 1."""
@@ -133,7 +134,6 @@ def predict(documents: DataFrame, model: LanguageModel, only_known: bool = False
             votes.append(F.struct(wins.alias("wins"), mean.alias("mean"), F.lit(language).alias("lang")))
         best = F.array_max(F.array(*votes))
         within.append(F.struct(share_of_family.alias("family"), best["mean"].alias("mean"), best["lang"].alias("lang")))
-    scored = scored.withColumnRenamed("scores", "_scores")
     if not within:
         return scored.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if only_known:
