@@ -10,13 +10,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telesales.llm import bpe, contamination, language, near_duplicates, suffix_dedup
 from telesales.llm.stored import Stored
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``(doc, text)`` with all other columns in ``doc``, so that none of their names can clash."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"), "text")
+
+
+def _together(apart: DataFrame, columns: list[str], changed: dict[str, Column]) -> DataFrame:
+    """The ``columns`` again, some of them ``changed``."""
+    return apart.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill in the language where it is missing, and drop texts without any letter or in none of the corpus's languages.
 
@@ -25,10 +35,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language.fit(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = language.predict(whole, model, only_known=True).where(F.col("lang_pred") != language.UNDETERMINED)
-    named = F.coalesce("doc.lang", "lang_pred").alias("lang")
-    return found.select(*(named if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
+    found = language.predict(_apart(docs), model, only_known=True, keep_text=True)
+    found = found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return _together(found, docs.columns, {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred")})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take strings of 400 bytes that occur again out of the texts; characters cut in two go as well."""
-    cut = suffix_dedup.cut_repeats(docs)
-    whole = F.replace(F.make_valid_utf8(F.col("_cut.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.size("_cut.removed") == 0, F.col("text")).otherwise(whole)
-    changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
-    return cut.select(*(changed.get(c, F.col(f"`{c}`")) for c in docs.columns))
+    """Take strings of 400 bytes that occurred before out of the texts; their first occurrence stays.
+
+    Documents that hold nothing else go.
+    """
+    cut = suffix_dedup.cut_repeats(_apart(docs).select("doc.doc_id", "text", "doc"), keep_first=True)
+    same, text = F.size("_cut.removed") == 0, F.col("_cut.kept").cast("string")
+    cut = cut.where(same | text.rlike(r"\S")).withColumn("text", F.when(same, F.col("text")).otherwise(text))
+    return _together(cut, docs.columns, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
