@@ -1,9 +1,10 @@
-"""How many intervals overlap, and when most of them do.
+"""Intervals of time: how many overlap at once, and which join into one.
 
-Every interval is one more at its start and one less at its end; the running
+For overlaps, every interval is one more at its start and one less at its end; the running
 sum of these changes is the number in progress.  It is summed within short
 slices of time, each in its own place, on top of what was in progress when the
-slice began.
+slice began.  Joining works alike: it starts within slices, so no task gets all
+intervals of a key.
 """
 
 from __future__ import annotations
@@ -46,3 +47,23 @@ def daily_peaks(intervals: DataFrame, start: str, end: str, slice_seconds: int =
     running = changes.withColumn("within", within).join(opening, "slice").select("at", (F.col("open") + F.col("within")).alias("count"))
     peaks = running.groupBy(utc_date(F.timestamp_micros("at")).alias("day")).agg(F.max(F.struct("count", (-F.col("at")).alias("soonest"))).alias("peak"))
     return peaks.where("peak.count > 0").select("day", F.col("peak.count").alias("peak"), F.timestamp_micros(-F.col("peak.soonest")).alias("peak_at"))
+
+
+def _join_touching(intervals: DataFrame, keys: list[str], start: str, end: str, total: str) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = intervals.withColumn("_opens", F.when(reach.isNull() | (F.col(start) > reach), 1).otherwise(0))
+    numbered = marked.withColumn("_group", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    joined = numbered.groupBy(*keys, "_group").agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(total).alias(total))
+    return joined.drop("_group")
+
+
+def merge_intervals(intervals: DataFrame, key: str, start: str, end: str, total: str, slice_seconds: int = 86_400) -> DataFrame:
+    """Each key's overlapping or touching intervals ``[start, end)`` as one, with the sum of ``total``.
+
+    They are joined within slices of time first; only what is left of each
+    slice meets by key.
+    """
+    sliced = intervals.select(key, start, end, total, F.floor(F.unix_micros(start) / (slice_seconds * 1_000_000)).alias("_slice"))
+    joined = _join_touching(sliced, [key, "_slice"], start, end, total).drop("_slice")
+    return _join_touching(joined, [key], start, end, total).select(key, start, end, total)

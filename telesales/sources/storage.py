@@ -87,6 +87,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one of that name."""
+    jpath, fs = _path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    jpath, fs = _path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders directly inside ``folder`` (empty if it is absent)."""
     jpath, fs = _path(spark, folder)

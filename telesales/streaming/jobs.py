@@ -8,9 +8,9 @@ or through ``foreachBatch`` steps that are idempotent per batch id.
 
 The attempt log is redelivered: copies of an attempt share its
 ``attempt_id`` *and* its ``received_at``, and may land at any time.  Each job
-therefore keeps the keys it has taken in, by arrival day, beside its
-checkpoint; a batch is compared with the days that it holds rows of, so a file
-that lands days late is still counted once and its repeats are still dropped.
+therefore keeps the keys it has taken in beside its checkpoint (see ``seen``),
+so a file that lands days late is still counted once and its repeats are still
+dropped.
 
 Every job takes ``trigger`` -- the keyword arguments of
 ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "1 minute"}`` for a
@@ -21,9 +21,9 @@ waits for that.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,14 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from telesales import schemas
 from telesales.functions import utc_date
 from telesales.operators.dedup import keep_one_per_key
-from telesales.sources import storage
+from telesales.operators.intervals import merge_intervals
 from telesales.sources.ingest import call_attempts_rules, failed_rule
 from telesales.streaming import versioned
-
-# What tells attempts apart; copies agree on both.
-ATTEMPT_KEYS = ["attempt_id", "received_at"]
-SEEN = "attempt_id long, received_at timestamp, batch long, received_day date"
-
+from telesales.streaming.seen import for_new_attempts
 
 def read_attempt_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     return (
@@ -56,27 +52,6 @@ def read_sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
     )
 
 
-def for_new_attempts(checkpoint: str, process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A batch step that hands ``process`` each attempt once, however late it or its copies land."""
-    seen = f"{checkpoint}/seen_attempts"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(ATTEMPT_KEYS).withColumn("received_day", utc_date("received_at")).persist()
-        days = [r["received_day"] for r in rows.select("received_day").distinct().collect()]
-        fresh = rows
-        if storage.list_dirs(spark, seen):
-            # A batch that runs again after a failure must not meet its own keys.
-            earlier = spark.read.schema(SEEN).parquet(seen).where(F.col("received_day").isin(days) & (F.col("batch") < batch_id))
-            fresh = rows.join(earlier.select(*ATTEMPT_KEYS), ATTEMPT_KEYS, "left_anti")
-        keys = fresh.select(*ATTEMPT_KEYS, "received_day")
-        keys.write.mode("overwrite").partitionBy("received_day").parquet(f"{seen}/batch={batch_id}")
-        process(fresh.select(*batch.columns), batch_id)
-        rows.unpersist()
-
-    return step
-
-
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait until the query has processed everything available and stopped."""
     query.awaitTermination()
@@ -154,12 +129,19 @@ COUNTRY_TOTALS = T.StructType().add("country", "string").add("sale_calls", "long
 AREA_TOTALS = T.StructType().add("area", "string").add("day", "date").add("sale_calls", "long").add("total_quantity", "long")
 
 
-def _add_totals(delta: DataFrame, keys: list[str], schema: T.StructType, target: str, batch_id: int) -> None:
-    """Publish the totals of all earlier batches plus ``delta`` as a new version of ``target``."""
-    current = versioned.read_version(delta.sparkSession, target, schema, before=batch_id)
+def _add_totals(delta: DataFrame, keys: list[str], schema: T.StructType, target: str, batch_id: int, day: Column | None = None) -> None:
+    """Add the totals ``delta`` to the table at ``target``; with ``day`` only the days in ``delta`` are rewritten."""
+    spark = delta.sparkSession
+    state = versioned.read_state(spark, target, before=batch_id)
+    changed = [versioned.WHOLE]
+    if day is not None:
+        delta = delta.persist()
+        changed = [str(r["day"]) for r in delta.select(day.alias("day")).distinct().collect()]
+    current = versioned.read_parts(spark, target, schema, state, changed)
     sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
-    totals = current.unionByName(delta).groupBy(*keys).agg(*sums)
-    versioned.write_version(totals.select(*schema.fieldNames()), target, batch_id)
+    totals = current.unionByName(delta).groupBy(*keys).agg(*sums).select(*schema.fieldNames())
+    versioned.write_parts(totals, target, batch_id, state, changed, part=day)
+    delta.unpersist()
 
 
 def attempts_hourly_per_country(
@@ -176,13 +158,13 @@ def attempts_hourly_per_country(
         counts = counts.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "country", "attempts", "sales"
         )
-        _add_totals(counts, ["window_start", "window_end", "country"], HOURLY_COUNTS, target, batch_id)
+        _add_totals(counts, ["window_start", "window_end", "country"], HOURLY_COUNTS, target, batch_id, day=utc_date("window_start"))
 
     return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, add)).start()
 
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
-    return versioned.read_version(spark, target, HOURLY_COUNTS)
+    return versioned.read_table(spark, target, HOURLY_COUNTS)
 
 
 def running_quantity_per_country(
@@ -201,7 +183,7 @@ def running_quantity_per_country(
 
 
 def read_country_totals(spark: SparkSession, target: str) -> DataFrame:
-    return versioned.read_version(spark, target, COUNTRY_TOTALS)
+    return versioned.read_table(spark, target, COUNTRY_TOTALS)
 
 
 def sale_calls_area_daily(
@@ -218,13 +200,13 @@ def sale_calls_area_daily(
         dated = batch.where(F.col("call_time").isNotNull()).groupBy("caller_id", utc_date("call_time").alias("day"))
         per_caller = dated.agg(F.count("*").alias("sale_calls"), F.sum("quantity").alias("total_quantity"))
         areas = keep_one_per_key(calls.select(F.col("id").alias("caller_id"), "area"), "caller_id")
-        _add_totals(per_caller.join(areas, "caller_id").drop("caller_id"), ["area", "day"], AREA_TOTALS, target, batch_id)
+        _add_totals(per_caller.join(areas, "caller_id").drop("caller_id"), ["area", "day"], AREA_TOTALS, target, batch_id, day=F.col("day"))
 
     return _writer(stream, checkpoint, trigger=trigger).foreachBatch(add).start()
 
 
 def read_area_totals(spark: SparkSession, target: str) -> DataFrame:
-    return versioned.read_version(spark, target, AREA_TOTALS)
+    return versioned.read_table(spark, target, AREA_TOTALS)
 
 
 # ---------------------------------------------------------------- upserts
@@ -249,7 +231,8 @@ def _merge_agent_totals(target: str):
             F.coalesce(F.sum("duration_s"), F.lit(0)).alias("talk_s"),
             F.max("started_at").alias("last_started_at"),
         )
-        current = versioned.read_version(spark, target, AGENT_TOTALS, before=batch_id)
+        state = versioned.read_state(spark, target, before=batch_id)
+        current = versioned.read_parts(spark, target, AGENT_TOTALS, state)
         merged = current.alias("t").join(delta.alias("d"), "caller_id", "full_outer").select(
             "caller_id",
             (F.coalesce("t.attempts", F.lit(0)) + F.coalesce("d.attempts", F.lit(0))).alias("attempts"),
@@ -257,7 +240,7 @@ def _merge_agent_totals(target: str):
             (F.coalesce("t.talk_s", F.lit(0)) + F.coalesce("d.talk_s", F.lit(0))).alias("talk_s"),
             F.greatest("t.last_started_at", "d.last_started_at").alias("last_started_at"),
         )
-        versioned.write_version(merged, target, batch_id)
+        versioned.write_parts(merged, target, batch_id, state, [versioned.WHOLE])
 
     return merge
 
@@ -278,7 +261,7 @@ def upsert_agent_totals(
 
 
 def read_agent_totals(spark: SparkSession, target: str) -> DataFrame:
-    return versioned.read_version(spark, target, AGENT_TOTALS)
+    return versioned.read_table(spark, target, AGENT_TOTALS)
 
 
 # --------------------------------------------------------------- sessions
@@ -293,64 +276,52 @@ SESSIONS = T.StructType(
 )
 
 
+def _day_start(part: str) -> int:
+    """The first microsecond (UTC) of a part named by its day."""
+    return (dt.date.fromisoformat(part) - dt.date(1970, 1, 1)).days * 86_400_000_000
+
+
 def _merge_sessions(target: str, closed: str, gap_micros: int, lateness_micros: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch feeds several steps; keep it instead of recomputing the
-        # micro-batch (source read and dedup state) for each.
-        batch = batch.persist()
-        current = versioned.read_version(spark, target, SESSIONS, before=batch_id)
         events = batch.select(
             "caller_id",
             F.col("started_at").alias("session_start"),
             F.timestamp_micros(F.unix_micros("started_at") + F.lit(gap_micros)).alias("session_end"),
             F.lit(1).cast("long").alias("attempts"),
-        )
-        # Only stored sessions reaching into the span of a caller's new
-        # attempts can merge with them; stored sessions are disjoint and not
-        # touching, so the others stay exactly as they are.
-        span = events.groupBy("caller_id").agg(
-            F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
-        )
-        within = (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))
-        marked = current.join(span, "caller_id", "left").withColumn("_reopen", F.coalesce(within, F.lit(False)))
-        untouched = marked.where(~F.col("_reopen")).select(*SESSIONS.fieldNames())
-        reopened = marked.where(F.col("_reopen")).select(*SESSIONS.fieldNames())
-        merged = merge_intervals(reopened.unionByName(events)).unionByName(untouched)
-        versioned.write_version(merged, target, batch_id)
+        ).persist()
+        day = utc_date("session_start")
+        bounds = events.groupBy(day.alias("day")).agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end")))
+        spans = {str(day): (low, high) for day, low, high in bounds.collect()}
+
+        # Sessions lie in the part of the day they start on.  Only days that get
+        # new attempts, or whose sessions reach into the span of such a day, can change.
+        state = versioned.read_state(spark, target, before=batch_id)
+        reached = lambda p: any(_day_start(p) <= high and state[p]["reach"] >= low for low, high in spans.values())
+        changed = [p for p in state if p in spans or reached(p)]
+        current = versioned.read_parts(spark, target, SESSIONS, state, changed)
+        merged = merge_intervals(current.unionByName(events), "caller_id", "session_start", "session_end", "attempts")
+        new_state = versioned.write_parts(merged.select(*SESSIONS.fieldNames()), target, batch_id, state, changed, day, "session_end")
+
         # Sessions that can no longer change end before the newest attempt
         # minus the lateness allowance; those closed by earlier batches are
         # published already, unless this batch's attempts made or changed them.
-        last = F.max(F.unix_micros("session_end"))
-        stored = spark.read.schema(SESSIONS).parquet(f"{target}/v={batch_id}")
-        limits = [t.agg(last).first()[0] for t in (current, stored)]
-        low, high = (None if x is None else x - gap_micros - lateness_micros for x in limits)
+        low, high = (max((s["reach"] for s in x.values()), default=None) for x in (state, new_state))
         if high is not None:
+            low = -(1 << 62) if low is None else low - gap_micros - lateness_micros
+            high -= gap_micros + lateness_micros
+            due = [p for p, s in new_state.items() if _day_start(p) < high and (s["reach"] >= low or s["version"] == batch_id)]
             end = F.unix_micros("session_end")
-            new = end >= F.lit(low if low is not None else -(1 << 62))
-            reached = stored.join(span, "caller_id", "left")
-            done = reached.where((end < F.lit(high)) & (new | F.coalesce(within, F.lit(False))))
+            span = events.groupBy("caller_id").agg(F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi"))
+            within = F.coalesce((F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi")), F.lit(False))
+            ended = versioned.read_parts(spark, target, SESSIONS, new_state, due).where(end < F.lit(high))
+            done = ended.join(span, "caller_id", "left").where((end >= F.lit(low)) | within)
             done.select(*SESSIONS.fieldNames()).write.mode("overwrite").parquet(f"{closed}/batch={batch_id}")
-        batch.unpersist()
+        events.unpersist()
 
     return merge
 
 
-def merge_intervals(intervals: DataFrame) -> DataFrame:
-    """Merge each caller's overlapping or touching ``[session_start, session_end)`` intervals."""
-    by_start = Window.partitionBy("caller_id").orderBy("session_start")
-    reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("session_start") > reach), 1).otherwise(0)
-    numbered = intervals.withColumn("_opens", opens).withColumn(
-        "_session", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("caller_id", "_session").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("attempts").alias("attempts"),
-    ).select(*SESSIONS.fieldNames())
-
-
 def agent_sessions(
     stream: DataFrame,
     target: str,
@@ -362,10 +333,9 @@ def agent_sessions(
 ) -> StreamingQuery:
     """Activity sessions per employee: an attempt at ``t`` covers ``[t, t + gap)``.
 
-    Each batch's attempts are merged, as intervals, with the stored sessions
-    of their employees that reach into the span of those attempts; all other
-    sessions are carried over untouched.  Late attempts are merged wherever they fall, so none is
-    dropped.  Sessions that end more than ``lateness_days`` before the newest
+    Each batch's attempts are merged, as intervals, with the stored sessions of
+    the days that they reach; all other days stay as they are.  Late attempts
+    are merged wherever they fall, so none is dropped.  Sessions that end more than ``lateness_days`` before the newest
     attempt are published to ``closed``; those that even later attempts make or
     change are published again, see ``read_closed_sessions``.
     """
@@ -374,7 +344,10 @@ def agent_sessions(
 
 
 def read_closed_sessions(spark: SparkSession, closed: str) -> DataFrame:
-    """Closed sessions, each once: a later batch's session replaces those that it covers."""
+    """Closed sessions, each once: a later batch's session replaces those that it covers.
+
+    A caller has few sessions a day, however many attempts: the gap between them bounds their number.
+    """
     published = spark.read.schema(T.StructType([*SESSIONS.fields, T.StructField("batch", T.LongType())])).parquet(closed)
     order = Window.partitionBy("caller_id").orderBy("session_start", F.desc("session_end"), F.desc("batch"))
     reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -383,21 +356,17 @@ def read_closed_sessions(spark: SparkSession, closed: str) -> DataFrame:
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    return versioned.read_version(spark, target, SESSIONS)
+    return versioned.read_table(spark, target, SESSIONS)
 
 
 # ------------------------------------------------- watermark with late table
 
-WATERMARK = T.StructType([T.StructField("watermark_us", T.LongType())])
-
-
 def _split_at_watermark(out_root: str, delay_micros: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         progress = f"{out_root}/_watermark"
-        previous = versioned.read_version(spark, progress, WATERMARK, before=batch_id).first()
-        mark = previous["watermark_us"] if previous is not None else None
+        mark = versioned.read_state(spark, progress, before=batch_id).get("watermark_us")
         start_us, hour = F.unix_micros("started_at"), 3_600_000_000
         window_end = start_us - F.pmod(start_us, F.lit(hour)) + hour
         if mark is None:
@@ -412,7 +381,7 @@ def _split_at_watermark(out_root: str, delay_micros: int):
         newest = batch.agg(F.max(start_us)).first()[0]
         candidates = [v for v in (mark, None if newest is None else newest - delay_micros) if v is not None]
         new_mark = max(candidates) if candidates else None
-        versioned.write_version(spark.createDataFrame([(new_mark,)], WATERMARK), progress, batch_id)
+        versioned.write_state(spark, progress, batch_id, {"watermark_us": new_mark})
         batch.unpersist()
 
     return process
@@ -439,12 +408,12 @@ def late_attempts_watermark(
 
 def closed_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Hourly counts of windows the final watermark has closed."""
-    mark = versioned.read_version(spark, f"{out_root}/_watermark", WATERMARK).first()
+    mark = versioned.read_state(spark, f"{out_root}/_watermark").get("watermark_us")
     counts = spark.read.parquet(f"{out_root}/counts")
     totals = counts.groupBy("window", "country").agg(
         F.sum("attempts").alias("attempts"), F.sum("sales").alias("sales")
     )
-    closed = totals.where(F.unix_micros("window.end") <= F.lit(mark["watermark_us"] if mark else -1))
+    closed = totals.where(F.unix_micros("window.end") <= F.lit(-1 if mark is None else mark))
     return closed.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),

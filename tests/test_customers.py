@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from telesales import schemas
 from telesales.operators.asof import latest_before
 from telesales.operators.events import rows_to_event
-from telesales.operators.intervals import daily_peaks
+from telesales.operators.intervals import daily_peaks, merge_intervals
 from telesales.plans import customers
 from telesales.sources import ingest
 
@@ -197,3 +197,19 @@ def test_countries_are_conformed_once_and_for_all(spark, scratch):
     again = ingest.conform_sale_call_countries(valid, aliases, f"{scratch}/b")
     assert sorted(again.collect()) == sorted(valid.collect())
     assert ingest.read_quarantine(spark, f"{scratch}/b").count() == 0
+
+
+@pytest.mark.parametrize("slice_seconds", [600, 86_400])
+def test_merged_intervals_are_the_same_for_any_slices(spark, slice_seconds):
+    rnd = random.Random(4)
+    rows = [(rnd.randint(1, 3), start := rnd.randint(0, 4000), start + rnd.choice([5, 30, 700])) for _ in range(90)]
+    want = []
+    for key in (1, 2, 3):
+        for _, low, high in sorted(r for r in rows if r[0] == key):
+            if want and want[-1][0] == key and low <= want[-1][2]:
+                want[-1][2], want[-1][3] = max(want[-1][2], high), want[-1][3] + 1
+            else:
+                want.append([key, low, high, 1])
+    table = spark.createDataFrame([(k, at(a), at(b), 1) for k, a, b in rows], "key long, low timestamp, high timestamp, n long")
+    got = merge_intervals(table, "key", "low", "high", "n", slice_seconds).collect()
+    assert sorted(map(tuple, got)) == [(k, at(a), at(b), n) for k, a, b, n in want]

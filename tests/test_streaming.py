@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from telesales import schemas
+from telesales.sources import storage
 from telesales.streaming import jobs as sj
+from telesales.streaming import seen, versioned
 
 T0 = dt.datetime(2026, 3, 2, 8, 0)  # naive UTC, the session time zone of the tests
 # The call attempts below are made up for the tests.
@@ -174,3 +176,43 @@ def test_closed_sessions_are_published_once(spark, scratch):
         merge(spark.createDataFrame([_attempt(i, 7, 100 * i, 100 * i + 1)], schemas.CALL_ATTEMPTS), i)
     closed = [r.session_start for r in sj.read_closed_sessions(spark, f"{scratch}/closed").collect()]
     assert sorted(closed) == [T0 + dt.timedelta(minutes=100 * i) for i in range(3)]
+
+
+def test_keys_of_a_day_are_compacted():
+    names = ["keys=3-new", "keys=0-new", "keys=12-new", "keys=7-all", "keys=20-new", "_temporary"]
+    assert seen.key_folders(names, 20) == ["keys=7-all", "keys=12-new"]
+    assert seen.key_folders(names, 7) == ["keys=0-new", "keys=3-new"]
+    assert seen.key_folders([], 1) == []
+
+
+def test_copies_are_dropped_after_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(seen, "MOST_FOLDERS", 2)
+    taken = []
+    step = seen.for_new_attempts(f"{scratch}/cp", lambda fresh, _: taken.append(sorted(r.attempt_id for r in fresh.collect())))
+    for i in range(5):
+        rows = [_attempt(i, 7, 0, 1), _attempt(0, 7, 0, 1), _attempt(max(i - 1, 0), 7, 0, 1)]
+        step(spark.createDataFrame(rows, schemas.CALL_ATTEMPTS), i)
+    step(spark.createDataFrame([_attempt(4, 7, 0, 1)], schemas.CALL_ATTEMPTS), 4)  # the last batch again
+    assert taken == [[0], [1], [2], [3], [4], [4]]
+    assert any(n.endswith("-all") for n in storage.list_dirs(spark, f"{scratch}/cp/seen_attempts/day=2026-03-02"))
+
+
+def test_a_batch_rewrites_only_its_own_days(spark, scratch):
+    merge, day = sj._merge_sessions(f"{scratch}/t", f"{scratch}/closed", 30 * 60_000_000, 0), 24 * 60
+    batches = [[0, 2 * day, 4 * day], [2 * day + 20], [16 * 60 - 10], [16 * 60 + 15]]
+    for i, minutes in enumerate(batches):
+        merge(spark.createDataFrame([_attempt(10 * i + k, 7, m, 9 * day) for k, m in enumerate(minutes)], schemas.CALL_ATTEMPTS), i)
+    state = versioned.read_state(spark, f"{scratch}/t")
+    # The last call, just after midnight, joins the session of the evening before.
+    assert {p: s["version"] for p, s in state.items()} == {"2026-03-02": 3, "2026-03-04": 1, "2026-03-06": 0}
+    got = sorted((r.session_start, r.attempts) for r in sj.read_sessions(spark, f"{scratch}/t").collect())
+    assert got == [(T0 + dt.timedelta(minutes=m), n) for m, n in [(0, 1), (16 * 60 - 10, 2), (2 * day, 2), (4 * day, 1)]]
+
+
+def test_readers_pass_over_a_state_cut_off_by_a_failure(spark, scratch):
+    versioned.write_state(spark, scratch, 9, {"a": 1})
+    versioned.write_state(spark, scratch, 10, {"a": 2})
+    storage.write_text(spark, f"{scratch}/_state/11.json", '{"a"')
+    assert versioned.read_state(spark, scratch) == {"a": 2}
+    assert versioned.read_state(spark, scratch, before=10) == {"a": 1}
+    assert versioned.read_state(spark, scratch, before=9) == {}
