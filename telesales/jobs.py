@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from telesales import functions as fx
 from telesales.operators import dedup, ranking, relational
 from telesales.plans import activity, batch, customers, models, quality, reports, sales, statistics
-from telesales.sources import csv, ingest, storage, tables
+from telesales.sources import csv, ingest, storage, tables, warehouse
 
 def _most_calls_first():
     return [F.col("calls_made").desc_nulls_last(), F.col("id").asc()]
@@ -299,6 +299,12 @@ def conform_sale_call_countries(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.conform_sale_call_countries(_facts(spark, data_dir), tables.country_aliases(spark, data_dir), folder)
 
 
+def load_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale-call log loaded as a fact table with keys for companies and products; returns the facts."""
+    folder = storage.fresh_dir(spark, "load_sales_star")
+    return warehouse.load_sales_star(_facts(spark, data_dir), tables.country_aliases(spark, data_dir), folder)
+
+
 # ------------------------------------------------------------ reconciliation
 
 def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,6 +402,11 @@ def shared_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.shared_companies(_facts(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by department, country and product with every subtotal."""
+    return sales.sales_cube(_calls(spark, data_dir), _facts(spark, data_dir), tables.country_aliases(spark, data_dir))
+
+
 # ------------------------------------------------------------- attempt log
 
 
@@ -434,6 +445,11 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.peak_concurrent_calls(_attempts(spark, data_dir))
 
 
+def attempt_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about caller and company when each attempt was dialled, as training data."""
+    return activity.attempt_history_features(_attempts(spark, data_dir))
+
+
 # --------------------------------------------------------------- customers
 
 
@@ -457,6 +473,11 @@ def company_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.company_retention_cohorts(_facts(spark, data_dir))
 
 
+def company_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's recency, frequency and volume of purchases, scored 1 to 5."""
+    return customers.company_value_scores(_facts(spark, data_dir))
+
+
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for every company to offer next, learned from sale calls before June 2026."""
     return customers.recommend_products(_facts(spark, data_dir), until=dt.datetime(2026, 6, 1))

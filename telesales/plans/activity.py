@@ -10,7 +10,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesales.functions import iso_weekday, utc_date, utc_hour
@@ -119,3 +119,46 @@ def agent_shift_sessions(attempts: DataFrame, gap_minutes: int = 30) -> DataFram
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("outcome") == "sale", 1)).alias("sales"),
     ).select("caller_id", "session_start", "session_end", "attempts", "sales")
+
+
+def _known_before(log: DataFrame, key: str, slice_seconds: int = 3600) -> DataFrame:
+    """Per attempt with a ``key``: how many of the key's attempts, and sales, had been received when it started.
+
+    ``last`` is the one of them that started last.  Attempts are counted within
+    slices of time; a summary per key and slice adds what came before.
+    """
+    own = log.where(F.col(key).isNotNull())
+    asked = own.select(key, F.col("started_at").alias("_ts"), F.lit(0).alias("_known"), "attempt_id")
+    known = own.select(
+        key,
+        F.col("received_at").alias("_ts"),
+        F.lit(1).alias("_known"),
+        F.coalesce((F.col("outcome") == "sale").cast("int"), F.lit(0)).alias("_sale"),
+        F.struct("started_at", F.col("attempt_id").alias("id"), "outcome").alias("_attempt"),
+    )
+    rows = asked.unionByName(known, allowMissingColumns=True)
+    rows = rows.withColumn("_slice", F.floor(F.unix_micros("_ts") / (slice_seconds * 1_000_000)))
+
+    totals = {"attempts": (F.sum, "_known"), "sales": (F.sum, "_sale"), "last": (F.max, "_attempt")}
+    slices = rows.groupBy(key, "_slice").agg(*(total(column).alias(name) for name, (total, column) in totals.items()))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(key, "_slice", *(total(name).over(earlier).alias(f"_{name}") for name, (total, _) in totals.items()))
+    # At the same instant an attempt starts before others are received.
+    so_far = Window.partitionBy(key, "_slice").orderBy("_ts", "_known").rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.select(key, "_slice", "attempt_id", *(total(column).over(so_far).alias(name) for name, (total, column) in totals.items()))
+    both = near.where(F.col("attempt_id").isNotNull()).join(carried, [key, "_slice"])
+    added = [(F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in ("attempts", "sales")]
+    return both.select("attempt_id", *added, F.greatest("last", "_last").alias("last"))
+
+
+def attempt_history_features(attempts: DataFrame) -> DataFrame:
+    """For every attempt, what the log showed about its caller and company when it was dialled.
+
+    An attempt that started earlier but was received later isn't known yet.
+    """
+    log = distinct_attempts(attempts, "caller_id", "company", "started_at", "received_at", "outcome")
+    caller = _known_before(log, "caller_id").select("attempt_id", F.col("attempts").alias("caller_attempts"), F.col("sales").alias("caller_sales"))
+    company = _known_before(log, "company").select(
+        "attempt_id", F.col("attempts").alias("company_attempts"), F.col("sales").alias("company_sales"), F.col("last.outcome").alias("company_last_outcome")
+    )
+    return caller.join(company, "attempt_id", "left").fillna(0, ["company_attempts", "company_sales"])

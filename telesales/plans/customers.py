@@ -17,8 +17,9 @@ from telesales.operators.asof import latest_before
 from telesales.operators.dedup import keep_one_per_key
 from telesales.operators.events import rows_to_event
 from telesales.operators.intervals import daily_peaks
-from telesales.operators.ranking import top_n_per_group
+from telesales.operators.ranking import number_within_groups, top_n_per_group
 from telesales.plans.activity import distinct_attempts
+from telesales.sources.storage import checkpoint_root
 
 REACHED = ["sale", "no_sale"]
 NOT_REACHED = ["no_answer", "busy", "voicemail"]
@@ -134,3 +135,29 @@ def recommend_products(
     new = offers.join(owned, ["company", "product"], "left_anti")
     best = top_n_per_group(new, "company", [F.desc(F.round("chance", 12)), F.col("product")], n)
     return best.select("company", "rank", "product")
+
+
+def company_value_scores(facts: DataFrame) -> DataFrame:
+    """Every customer company scored 1 to 5 on how recently, how often and how much it bought; returns don't count."""
+    bought = facts.where(F.col("company").isNotNull() & F.col("call_time").isNotNull() & (F.col("quantity") > 0))
+    once = keep_one_per_key(bought.select("id", name_key("company").alias("company"), "call_time", "quantity"), "id")
+    checkpoint_root(facts.sparkSession)
+    companies = once.groupBy("company").agg(
+        F.max("call_time").alias("last_bought_at"), F.count("*").alias("purchases"), F.sum("quantity").alias("quantity")
+    ).checkpoint()
+    n = companies.count()
+    # A company has at least k fifths of all companies below it if it lies above the one in that place.
+    places = [-(-k * n // 5) for k in range(1, 5)]
+
+    def score(column: str):
+        values = companies.select(column, F.lit(1).alias("_all"))
+        numbered = number_within_groups(values, "_all", [F.col(column)], "place").where(F.col("place").isin(places))
+        marks = {r["place"]: r[column] for r in numbered.select("place", F.col(column)).collect()}
+        return sum((F.when(F.col(column) > F.lit(marks[p]), 1).otherwise(0) for p in places if p in marks), F.lit(1)).cast("long")
+
+    return companies.select(
+        "*",
+        score("last_bought_at").alias("recency_score"),
+        score("purchases").alias("frequency_score"),
+        score("quantity").alias("volume_score"),
+    )

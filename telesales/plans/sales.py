@@ -10,11 +10,12 @@ with each employee counted once (repeated employee rows are identical).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telesales.functions import amount_as_money, month_start, utc_date
+from telesales.functions import amount_as_money, month_start, name_key, utc_date
 from telesales.operators.dedup import keep_one_per_key
 from telesales.operators.ranking import top_n_per_group
 
@@ -161,3 +162,37 @@ def shared_companies(facts: DataFrame) -> DataFrame:
         F.max("last_call").alias("last_call"),
     )
     return per_company.where(F.col("callers") >= 2)
+
+
+def sales_cube(calls: DataFrame, facts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Sale calls, quantity and companies by department, country and product, with every subtotal.
+
+    A column that a subtotal sums over is NULL; what isn't known is 'unknown'.
+    """
+    once = keep_one_per_key(facts.select("id", "caller_id", "company", "country", "product_sold", "quantity"), "id")
+    # One row per caller and company first: a busy caller then meets the employee table with few rows.
+    totals = [F.sum("sale_calls").alias("sale_calls"), F.sum("quantity").alias("quantity")]
+    keys = ["caller_id", "country", name_key("product_sold").alias("product"), name_key("company").alias("company")]
+    summed = once.groupBy(*keys).agg(F.count("*").alias("sale_calls"), F.sum("quantity").alias("quantity"))
+    areas = _employee_areas(calls).select(F.col("id").alias("caller_id"), name_key("area").alias("area"))
+    names = aliases.distinct().select(F.col("alias").alias("country"), F.col("country").alias("canonical"))
+    found = summed.join(areas, "caller_id", "left").join(names, "country", "left")
+    unknown = F.lit("unknown")
+    cells = found.select(
+        F.coalesce("area", unknown).alias("area"),
+        F.coalesce("canonical", unknown).alias("country"),
+        F.coalesce("product", unknown).alias("product"),
+        "company",
+        "sale_calls",
+        "quantity",
+    )
+    cells = cells.groupBy("area", "country", "product", "company").agg(*totals)
+    # Per subtotal and company first, then over companies: no set of names is ever held in one place.
+    levels = ["area", "country", "product"]
+    subtotals = [[*chosen, "company"] for n in range(len(levels) + 1) for chosen in combinations(levels, n)]
+    by_company = cells.groupingSets(subtotals, *levels, "company").agg(F.grouping_id().alias("level"), *totals)
+    return by_company.groupBy("level", *levels).agg(
+        F.sum("sale_calls").alias("sale_calls"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+        F.count("company").alias("companies"),
+    ).drop("level")

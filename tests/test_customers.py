@@ -10,8 +10,8 @@ from telesales import schemas
 from telesales.operators.asof import latest_before
 from telesales.operators.events import rows_to_event
 from telesales.operators.intervals import daily_peaks, merge_intervals
-from telesales.plans import customers
-from telesales.sources import ingest
+from telesales.plans import activity, customers, sales
+from telesales.sources import ingest, warehouse
 
 T0 = dt.datetime(2026, 3, 2, 8, 0)  # naive UTC, the session time zone of the tests
 
@@ -213,3 +213,61 @@ def test_merged_intervals_are_the_same_for_any_slices(spark, slice_seconds):
     table = spark.createDataFrame([(k, at(a), at(b), 1) for k, a, b in rows], "key long, low timestamp, high timestamp, n long")
     got = merge_intervals(table, "key", "low", "high", "n", slice_seconds).collect()
     assert sorted(map(tuple, got)) == [(k, at(a), at(b), n) for k, a, b, n in want]
+
+
+def test_companies_are_scored_by_fifths(spark):
+    facts = sale_calls(spark, *((i, 7, f"c{i:02}", "pen", min(i, 5), at(i)) for i in range(1, 11)), (90, 7, "gone", "pen", -1, at(0)))
+    got = {r.company: (r.recency_score, r.frequency_score, r.volume_score) for r in customers.company_value_scores(facts).collect()}
+    volume = [1, 1, 2, 2, 3, 3, 3, 3, 3, 3]
+    assert got == {f"c{i:02}": ((i - 1) // 2 + 1, 1, volume[i - 1]) for i in range(1, 11)}
+    assert customers.company_value_scores(facts.where("false")).count() == 0
+
+
+def test_history_knows_only_what_was_received(spark):
+    rows = [  # id, caller, company, started, received, outcome
+        (1, 7, "Acme", 0, 10, "sale"),
+        (2, 7, "Acme", 5, 500, "no_sale"),  # received long after
+        (3, 8, "Acme", 10, 11, "busy"),  # starts as the first one is received
+        (4, 7, None, 12, 13, "sale"),
+        (5, 8, "Acme", 200, 201, None),
+        (6, 7, "Acme", 600, 601, "sale"),
+    ]
+    log = spark.createDataFrame([(i, c, k, None, at(s), 1, o, at(r), None) for i, c, k, s, r, o in rows + rows[:2]], schemas.CALL_ATTEMPTS)
+    got = {r[0]: tuple(r[1:]) for r in activity.attempt_history_features(log).collect()}
+    assert got == {
+        1: (0, 0, 0, 0, None),
+        2: (0, 0, 0, 0, None),
+        3: (0, 0, 0, 0, None),
+        4: (1, 1, 0, 0, None),
+        5: (1, 0, 2, 1, "busy"),
+        6: (3, 2, 4, 1, None),
+    }
+
+
+def test_every_subtotal_counts_companies_once(spark):
+    facts = sale_calls(spark, (1, 7, "Acme", "Pen", 2, at(0)), (2, 7, "acme ", "pen", None, at(0)), (3, 9, "Bolt", None, 5, at(0)))
+    calls = spark.createDataFrame([(7, " IT", 1, 1), (7, " IT", 1, 1)], schemas.EMPLOYEE_CALLS)
+    aliases = spark.createDataFrame([("Belgium", "Belgium")], schemas.COUNTRY_ALIASES)
+    got = {tuple(r[:3]): tuple(r[3:]) for r in sales.sales_cube(calls, facts, aliases).collect()}
+    pens, rest, both = (2, 2, 1), (1, 5, 1), (3, 7, 2)
+    want = {}
+    for country in ("Belgium", None):
+        want |= {(area, country, product): pens for area in ("it", None) for product in ("pen", None)}
+        want |= {(area, country, product): rest for area in ("unknown", None) for product in ("unknown", None)}
+        want[None, country, None] = both
+    assert got == want
+
+
+def test_names_keep_their_keys_in_later_loads(spark, scratch):
+    aliases = spark.createDataFrame([("Belgium", "Belgium"), ("BE", None)], schemas.COUNTRY_ALIASES)
+    first = sale_calls(spark, (1, 7, "Acme", "pen", 1, at(0)), (2, 7, " ACME", None, 1, None))
+    later = first.union(sale_calls(spark, (3, 7, "acme", "Pen ", 1, at(0)), (4, 7, "Bolt", "ink", 1, at(0))))
+    warehouse.load_sales_star(first, aliases, scratch, 0)
+    before = {r.name: r.key for r in warehouse.read_names(spark, scratch, "companies").collect()}
+    for _ in range(2):  # the second load runs again, as after a failure
+        facts = {r.id: r for r in warehouse.load_sales_star(later, aliases, scratch, 1).collect()}
+    names = {r.name: r.key for r in warehouse.read_names(spark, scratch, "companies").collect()}
+    assert before.keys() == {"acme"} and names["acme"] == before["acme"] > 0 and names.keys() == {"acme", "bolt"}
+    assert [facts[i].company_key for i in (1, 2, 3, 4)] == [names["acme"]] * 3 + [names["bolt"]]
+    assert facts[2].product_key == 0 and facts[1].product_key == facts[3].product_key != facts[4].product_key
+    assert len(facts) == warehouse.read_sales(spark, scratch).count() == 4
