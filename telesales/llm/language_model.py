@@ -88,7 +88,7 @@ def count_words(documents: DataFrame) -> DataFrame:
             columns = [pa.array(words.view(np.int64)), pa.array(shapes.astype(np.int32)), pa.array(n)]
             return pa.RecordBatch.from_arrays(columns, ["word", "shape", "n"])
 
-        for block in text.blocks(batches):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             words, shapes, _ = _tokens(block)
             words, at, n = np.unique(words, return_index=True, return_counts=True)
             held.append((words, shapes[at], n))
@@ -209,7 +209,7 @@ def _trained(documents: DataFrame, vocabulary, start: Vectors, rate: float, roun
         known = vocabulary.value
         frequency = (known.unit_counts + 1) / (known.unit_counts + 1).sum()
         trainer = Trainer(start, frequency, rate)
-        for block in text.blocks(batches):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             words, shapes, begins = _tokens(block)
             units = _units(known, known.find(words), shapes)
             contexts = _contexts(units, begins)
@@ -258,7 +258,7 @@ def score(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, vecto
         table_of_all = np.ascontiguousarray(np.hstack([asked, bias[:, None]]).T)
         ones = np.ones(UNITS, np.float32)
         within = np.log10(known.shape_totals.clip(1))
-        for block in text.blocks(batches):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             words, shapes, begins = _tokens(block)
             place = known.find(words)
             units = _units(known, place, shapes)

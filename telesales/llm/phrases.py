@@ -70,7 +70,7 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     """``(lang, key, word, n)``: how often each word occurs in each language."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text.blocks(batches):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             starts, ends, keys, _ = _keys(block)
             found, first, n = np.unique(keys, return_index=True, return_counts=True)
             raw = LOWER[block.data].tobytes()

@@ -51,7 +51,7 @@ def _crowded(documents: DataFrame, width: int, buckets: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
-        for block in text.blocks(batches):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             least = _places(block, width)[3]
             total += np.bincount((text.mix(least) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
         held = np.flatnonzero(total)
@@ -73,7 +73,7 @@ def _windows(documents: DataFrame, width: int, buckets: int) -> DataFrame:
     crowded = _crowded(documents, width, buckets)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text.blocks(batches):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             doc_ids = block.rows.column(0).to_numpy()
             symbols, whole, owner, least, words = _places(block, width)
             if not len(whole):

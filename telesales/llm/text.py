@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+COMBINED_BYTES = 4 << 20  # for operators that combine what a block holds before it travels
 SEGMENT = 1 << 15  # symbols hashed at a time, few enough to stay in the processor's cache
 
 # White space that separates words: 09-0D and 20 (hexadecimal).
@@ -82,6 +83,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most: int =
             own = offsets[first : last + 1]
             yield Block(batch.slice(first, last - first), data[own[0] : own[-1]], own - own[0])
             first = last
+    # A worker lives on for later stages; it shouldn't hold on to what this one took.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(block: Block, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
