@@ -463,6 +463,11 @@ def first_sale_by_attempt_number(spark: SparkSession, data_dir: str) -> DataFram
     return customers.first_sale_by_attempt_number(_attempts(spark, data_dir))
 
 
+def share_sale_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity sold per employee, and the part of all sales that their conversations earned."""
+    return customers.share_sale_credit(_facts(spark, data_dir), _attempts(spark, data_dir))
+
+
 def callback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies to call again: their last attempt reached nobody."""
     return customers.callback_list(_attempts(spark, data_dir))

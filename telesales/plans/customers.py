@@ -18,6 +18,7 @@ from telesales.operators.dedup import keep_one_per_key
 from telesales.operators.events import rows_to_event
 from telesales.operators.intervals import daily_peaks
 from telesales.operators.ranking import number_within_groups, top_n_per_group
+from telesales.operators.spans import sums_between
 from telesales.plans.activity import distinct_attempts
 from telesales.sources.storage import checkpoint_root
 
@@ -41,6 +42,43 @@ def sale_call_attempt_match(facts: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def share_sale_credit(facts: DataFrame, attempts: DataFrame, days: int = 30) -> DataFrame:
+    """``(caller_id, credit, sold)``: each sale's quantity shared by the conversations that led up to it.
+
+    A conversation with the company counts if it started at or before the sale
+    call, but less than ``days`` before.  Sales without any, or without a
+    company or time, are credited to their own caller.  Returns don't count.
+    """
+    checkpoint_root(facts.sparkSession)
+    span = days * 86_400_000_000
+
+    def moved(column: str, micros: int):
+        return F.timestamp_micros(F.unix_micros(column) + F.lit(micros))
+
+    sales = facts.where(F.col("quantity") > 0).select("id", "caller_id", name_key("company").alias("company"), "call_time", "quantity")
+    sales = keep_one_per_key(sales, "id")
+    talks = distinct_attempts(attempts.where(F.col("outcome").isin(REACHED)), "caller_id", "company", "started_at")
+    talks = talks.select("attempt_id", "caller_id", name_key("company").alias("company"), "started_at", F.lit(1).cast("long").alias("one"))
+
+    asked = sales.withColumn("since", moved("call_time", -span))
+    counted = sums_between(asked, talks, "company", "since", "call_time", "started_at", "one", "talks").checkpoint()
+    # Decimals, so that running totals cancel out exactly.
+    share = F.col("quantity").cast("decimal(19,0)") / F.col("talks").cast("decimal(19,0)")
+    shares = counted.where("talks > 0").select("company", "call_time", share.cast("decimal(28,18)").alias("share"))
+    earning = talks.select(
+        "attempt_id", "caller_id", "company", moved("started_at", -1).alias("after"), moved("started_at", span - 1).alias("upto")
+    )
+    earned = sums_between(earning, shares, "company", "after", "upto", "call_time", "share", "credit").where("credit > 0")
+
+    alone = counted.where("talks = 0").select("caller_id", "quantity")
+    alone = alone.union(sales.where("company is null or call_time is null").select("caller_id", "quantity"))
+    nothing = F.lit(0).cast("long").alias("sold")
+    parts = earned.select("caller_id", "credit", nothing)
+    parts = parts.union(alone.select("caller_id", F.col("quantity").cast("decimal(19,0)"), nothing))
+    parts = parts.union(sales.select("caller_id", F.lit(0).cast("decimal(19,0)"), F.col("quantity").cast("long")))
+    return parts.groupBy("caller_id").agg(F.sum("credit").cast("double").alias("credit"), F.sum("sold").alias("sold"))
+
+
 def peak_concurrent_calls(attempts: DataFrame) -> DataFrame:
     """Per UTC day, the most calls in progress at one instant, and the first such instant."""
     calls = distinct_attempts(attempts.where(F.col("duration_s") > 0), "started_at", "duration_s")

@@ -34,6 +34,7 @@ from telesales.operators.dedup import keep_one_per_key
 from telesales.operators.intervals import merge_intervals
 from telesales.sources.ingest import call_attempts_rules, failed_rule
 from telesales.streaming import versioned
+from telesales.streaming.followups import track_followups
 from telesales.streaming.seen import for_new_attempts
 
 def read_attempt_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -359,6 +360,19 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     return versioned.read_table(spark, target, SESSIONS)
 
 
+# -------------------------------------------------------- missed follow-ups
+
+
+def missed_followups(stream: DataFrame, target: str, checkpoint: str, within_days: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Alerts for attempts that reached nobody and whose company wasn't called again within ``within_days``.
+
+    An alert appears as soon as the log has moved past its due time, and goes
+    when a late row shows a follow-up in time; see ``followups.read_alerts``.
+    """
+    track = track_followups(target, within_days)
+    return _writer(stream, checkpoint, trigger=trigger).foreachBatch(for_new_attempts(checkpoint, track)).start()
+
+
 # ------------------------------------------------- watermark with late table
 
 def _split_at_watermark(out_root: str, delay_micros: int):

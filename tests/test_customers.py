@@ -10,6 +10,7 @@ from telesales import schemas
 from telesales.operators.asof import latest_before
 from telesales.operators.events import rows_to_event
 from telesales.operators.intervals import daily_peaks, merge_intervals
+from telesales.operators.spans import sums_between
 from telesales.plans import activity, customers, sales
 from telesales.sources import ingest, warehouse
 
@@ -271,3 +272,37 @@ def test_names_keep_their_keys_in_later_loads(spark, scratch):
     assert [facts[i].company_key for i in (1, 2, 3, 4)] == [names["acme"]] * 3 + [names["bolt"]]
     assert facts[2].product_key == 0 and facts[1].product_key == facts[3].product_key != facts[4].product_key
     assert len(facts) == warehouse.read_sales(spark, scratch).count() == 4
+
+
+def test_sale_credit_goes_to_those_who_talked_before(spark):
+    days = 24 * 60
+    log = attempts(
+        spark,
+        (1, 7, "Acme", 0, "no_sale", 60),
+        (2, 8, " ACME ", 10, "sale", 60),
+        (3, 8, "Acme", 20, "sale", 60),  # after the first sale
+        (4, 9, "Acme", 5, "busy", 0),
+        (5, 9, None, 5, "sale", 60),
+    )
+    facts = sale_calls(
+        spark,
+        (1, 8, "acme", "pen", 10, at(10)),
+        (2, 8, "Acme", "pen", 6, at(30 * days)),  # the first conversation is exactly 30 days old
+        (3, 5, "Acme", "pen", 4, at(-1)),
+        (4, 5, None, "pen", 3, at(15)),
+        (5, 5, "Acme", "pen", 2, None),
+        (6, 6, "Acme", "pen", -5, at(15)),
+    )
+    got = {r.caller_id: (r.credit, r.sold) for r in customers.share_sale_credit(facts, log).collect()}
+    assert got == {7: (5.0, 0), 8: (11.0, 16), 5: (9.0, 9)}
+
+
+@pytest.mark.parametrize("slice_seconds", [60, 3600, 10**7])
+def test_sums_between_match_brute_force(spark, slice_seconds):
+    draw = random.Random(4)
+    values = [(draw.choice("aab"), draw.randrange(600), draw.randrange(9)) for _ in range(200)] + [(None, 3, 5)]
+    asked = [(i, draw.choice("abc"), low := draw.randrange(600), low + draw.randrange(300)) for i in range(60)]
+    offered = spark.createDataFrame([(k, at(m), n) for k, m, n in values], "key string, ts timestamp, n long")
+    spans = spark.createDataFrame([(i, k, at(a), at(b)) for i, k, a, b in asked], "id long, key string, low timestamp, high timestamp")
+    got = {r.id: r.total for r in sums_between(spans, offered, "key", "low", "high", "ts", "n", slice_seconds=slice_seconds).collect()}
+    assert got == {i: sum(n for key, m, n in values if key == k and a < m <= b) for i, k, a, b in asked}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from telesales import schemas
 from telesales.sources import storage
 from telesales.streaming import jobs as sj
-from telesales.streaming import seen, versioned
+from telesales.streaming import followups, seen, versioned
 
 T0 = dt.datetime(2026, 3, 2, 8, 0)  # naive UTC, the session time zone of the tests
 # The call attempts below are made up for the tests.
@@ -216,3 +216,26 @@ def test_readers_pass_over_a_state_cut_off_by_a_failure(spark, scratch):
     assert versioned.read_state(spark, scratch) == {"a": 2}
     assert versioned.read_state(spark, scratch, before=10) == {"a": 1}
     assert versioned.read_state(spark, scratch, before=9) == {}
+
+
+def test_missed_followups_are_raised_when_due_and_withdrawn_by_late_rows(spark, scratch):
+    day = 24 * 60
+
+    def call(aid, company, start, received, outcome="busy"):
+        row = _attempt(aid, 7, start, received, outcome)
+        return (*row[:2], company, *row[3:])
+
+    def alerts_after(*rows):
+        _land(spark, f"{scratch}/landing", list(rows))
+        stream = sj.read_attempt_stream(spark, f"{scratch}/landing")
+        sj.run_available(sj.missed_followups(stream, f"{scratch}/out", f"{scratch}/cp"))
+        return sorted(r.attempt_id for r in followups.read_alerts(spark, f"{scratch}/out").collect())
+
+    # Acme is called again after exactly three days, Best a minute too late, Core twice at once, Dorp was reached.
+    first = [call(1, "Acme", 0, 5), call(2, "Best", 0, 5), call(3, "Core", 0, 5), call(4, "Core", 0, 5), call(5, "Dorp", 0, 5, "sale")]
+    assert alerts_after(*first) == []
+    assert alerts_after(call(6, "Acme", 3 * day, 3 * day, None), call(7, "Best", 3 * day + 1, 3 * day + 1, "sale")) == [2, 3, 4]
+    # A call to Core on the second day is logged late, and attempt 2 is delivered again.
+    assert alerts_after(call(8, "Core", day, 4 * day, "sale"), call(2, "Best", 0, 5)) == [2]
+    # A missed attempt may itself land after its follow-up, or after its due time; calls to no company count for the time only.
+    assert alerts_after(call(9, "Core", day - 5, 5 * day), call(10, "Dorp", 10, 5 * day), call(11, None, 5 * day, 5 * day)) == [2, 10]
