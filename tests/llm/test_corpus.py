@@ -205,6 +205,35 @@ def test_text_scores_count_words_exactly(docs, rows, empty):
     assert language_model.score_texts(empty.select("doc_id", "text"), F.lit(True)).count() == 0
 
 
+def test_probabilities_of_all_words_sum_to_one(spark):
+    """Kept words, rarer ones and one new word for each shared unit make up the whole, whatever the vectors."""
+    known = {f"w{i:x}{'ab' if i % 2 else 'cd'}": 1 + 3000 // (i + 1) for i in range(1500)}
+    frame = spark.createDataFrame([(0, " ".join(w for w, n in known.items() for _ in range(n)))], "doc_id long, text string")
+    counts = language_model.count_words(frame).cache()
+    vocabulary = language_model.build_vocabulary(counts, kept_words=1200)
+    assert 500 < (vocabulary.leaves >= 0).sum() < 1200 and vocabulary.leaf_sizes.max() == language_model.LEAF
+
+    draw = np.random.default_rng(2)
+    units, size = language_model.UNITS, language_model.SIZE
+    # All units give the same context, so a word is as likely after any other.
+    given = np.tile(draw.normal(0, 0.3, size), (units, 1))
+    parts = [given, draw.normal(0, 1, (language_model.CONTEXT, size)), draw.normal(0, 1, (units, size)), draw.normal(0, 1, units)]
+    words = draw.normal(0, 1, (len(vocabulary.words), size + 1))
+    words[-1] = [0] * size + [-1e4]
+    vectors = language_model.Vectors(*(x.astype(np.float32) for x in [*parts, words]))
+
+    endings = [a + b for a in "abcdefghijklmnopqrstuvwxyz0123456789" for b in "abcdefghijklmnopqrstuvwxyz0123456789"]
+    new = {}
+    for ending in endings:
+        block = next(text.blocks([pa.RecordBatch.from_pydict({"text": [f"new{ending}"]})]))
+        new.setdefault(int(language_model._tokens(block)[1][0]), f"new{ending}")
+    assert len(new) == language_model.SHAPES
+    asked = spark.createDataFrame(list(enumerate(["", *known, *new.values()])), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score(asked, counts, vocabulary, vectors).collect()}
+    end = scores.pop(0)
+    assert 10**end + sum(10 ** (s - end) for s in scores.values()) == pytest.approx(1, abs=1e-3)
+
+
 def test_model_beats_single_words_on_held_out_texts(spark):
     rnd = random.Random(3)
     topics = ["the and of to is that with for was this".split(), "der und die das nicht ist ein mit von zu".split()]
