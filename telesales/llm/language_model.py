@@ -43,7 +43,6 @@ LEAF_NOISE = 16
 LEAF_BATCH = 256
 WORD_RATE = 0.2
 BATCH = 4096
-TRAINED_BYTES = 2 << 20
 SCORED = 1024  # positions scored at a time, few enough to stay in the processor's cache
 
 # Texts for the first vectors, and the most words that have vectors; every task keeps these.
@@ -208,7 +207,7 @@ def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    target[ordered[heads]] += np.add.reduceat(values[order], heads, axis=0)
+    target[ordered[heads]] += np.add.reduceat(values.take(order, axis=0), heads, axis=0)
 
 
 class Trainer:
@@ -229,7 +228,7 @@ class Trainer:
         order = np.argsort(leaves, kind="stable")[np.count_nonzero(leaves < 0) :]
         places, contexts, leaves = places[order], contexts[order], leaves[order]
         guess = np.ones((len(order), SIZE + 1), np.float32)
-        guess[:, :SIZE] = sum((self.vectors.given * w)[contexts[:, j]] for j, w in enumerate(self.vectors.weights))
+        guess[:, :SIZE] = sum((self.vectors.given * w).take(contexts[:, j], axis=0) for j, w in enumerate(self.vectors.weights))
         bounds = np.flatnonzero(np.diff(leaves, prepend=-1, append=-1)).tolist()
         for first, last in zip(bounds[:-1], bounds[1:]):
             size = self.known.leaf_sizes[leaves[first]]
@@ -239,10 +238,12 @@ class Trainer:
                 own = np.arange(len(given)), np.searchsorted(members, places[i : i + len(given)])
                 noise = self.draw.permutation(size)[:LEAF_NOISE]
                 words = self.vectors.words[members]
-                odds = np.clip(given @ words.T - np.log(len(noise) / size), -30, 30)
-                pull = np.zeros_like(odds)
-                pull[:, noise] = -1 / (1 + np.exp(-odds[:, noise]))
-                pull[own] += 1 / (1 + np.exp(odds[own]))
+                lift = np.float32(np.log(len(noise) / size))
+                real = np.einsum("bs,bs->b", given, words[own[1]]) - lift
+                false = given @ words[noise].T - lift
+                pull = np.zeros((len(given), size), np.float32)
+                pull[:, noise] = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
+                pull[own] += 1 / (1 + np.exp(np.clip(real, -30, 30)))
                 steps = pull.T @ given
                 self.words_moved[members] += np.einsum("rs,rs->r", steps, steps) / (SIZE + 1)
                 self.vectors.words[members] = words + WORD_RATE * steps / np.sqrt(self.words_moved[members])[:, None]
@@ -256,7 +257,8 @@ class Trainer:
             batch = order[first : first + size]
             target, before = units[batch], contexts[batch]
             noise = np.minimum(np.searchsorted(self.share, self.draw.random(NOISE)), UNITS - 1).astype(np.uint8)
-            guess = sum((given * w)[before[:, j]] for j, w in enumerate(weights))
+            held = [given.take(before[:, j], axis=0) for j in range(CONTEXT)]
+            guess = sum(x * w for x, w in zip(held, weights))
             real = np.einsum("bs,bs->b", guess, asked[target]) + bias[target] - self.lift[target]
             false = guess @ asked[noise].T + bias[noise] - self.lift[noise]
             pull = 1 / (1 + np.exp(np.clip(real, -30, 30)))
@@ -265,7 +267,7 @@ class Trainer:
             back = pull[:, None] * asked[target] + push @ asked[noise]
             for j in range(CONTEXT):
                 _add_rows(steps[0], before[:, j], back * weights[j])
-                steps[1][j] = np.einsum("bs,bs->s", back, given[before[:, j]])
+                steps[1][j] = np.einsum("bs,bs->s", back, held[j])
             _add_rows(steps[2], target, pull[:, None] * guess)
             _add_rows(steps[2], noise, push.T @ guess)
             steps[3] += np.bincount(target, pull, UNITS).astype(np.float32)
@@ -292,7 +294,7 @@ def _trained(documents: DataFrame, vocabulary, start, rate: float, rounds: int)
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
         trainer = Trainer(start.value, known, rate)
-        for block in text.blocks(batches, most=TRAINED_BYTES):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             words, shapes, begins = _tokens(block)
             places = known.find(words)
             units = _units(known, places, shapes)
@@ -342,14 +344,17 @@ def _leaf_choices(by_leaf: np.ndarray, leaves: np.ndarray, guess: np.ndarray, ch
     """Log-probability of each position's chosen word (its vector) among the words of its leaf."""
     order = np.argsort(leaves, kind="stable")
     guess = guess[order]
-    out = np.empty(len(leaves), np.float32)
+    out, ones = np.empty(len(leaves), np.float32), np.ones(LEAF, np.float32)
     bounds = np.flatnonzero(np.diff(leaves[order], prepend=-1, append=-1)).tolist()
     for first, last in zip(bounds[:-1], bounds[1:]):
         members = by_leaf[leaves[order[first]]]
         for i in range(first, last, SCORED):
             logits = guess[i : min(i + SCORED, last)] @ members
-            top = logits.max()
-            out[i : min(i + SCORED, last)] = np.log(np.exp(np.maximum(logits - top, -80)).sum(1)) + top
+            top = 0
+            if logits.max() > 60 or logits.max(1).min() < -60:
+                top = logits.max(1)
+                logits -= top[:, None]
+            out[i : min(i + SCORED, last)] = np.log(np.exp(logits, out=logits) @ ones) + top
     total = np.empty_like(out)
     total[order] = out
     return np.einsum("bs,bs->b", chosen, guess[np.argsort(order)]) - total
@@ -373,7 +378,7 @@ def score(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, vecto
         within = np.log10(known.shape_totals.clip(1))
         by_leaf = np.ascontiguousarray(word_vectors[known.members].transpose(0, 2, 1))
         leaf_totals = np.log10(known.leaf_totals.clip(1))
-        for block in text.blocks(batches, most=TRAINED_BYTES):
+        for block in text.blocks(batches, most=text.COMBINED_BYTES):
             words, shapes, begins = _tokens(block)
             place = known.find(words)
             units = _units(known, place, shapes)
@@ -384,7 +389,7 @@ def score(documents: DataFrame, counts: DataFrame, vocabulary: Vocabulary, vecto
             guesses = np.empty((len(units), SIZE + 1), np.float32)
             for i in range(0, len(units), SCORED):
                 before = contexts[i : i + SCORED]
-                guess = sum(t[before[:, j]] for j, t in enumerate(by_place))
+                guess = sum(t.take(before[:, j], axis=0) for j, t in enumerate(by_place))
                 guesses[i : i + SCORED] = guess
                 logits = guess @ table_of_all
                 if (top := logits.max()) > 60:
