@@ -39,9 +39,8 @@ SIZE = 16
 CONTEXT = 5
 NOISE = 32
 LEAF = 64  # words that one leaf holds
-LEAF_NOISE = 16
 LEAF_BATCH = 256
-WORD_RATE = 0.2
+WORD_RATE = 0.15
 BATCH = 4096
 SCORED = 1024  # positions scored at a time, few enough to stay in the processor's cache
 
@@ -223,27 +222,24 @@ class Trainer:
         self.words_seen = np.zeros(len(start.words))
 
     def learn_words(self, places: np.ndarray, contexts: np.ndarray) -> None:
-        """Tell each word within a leaf from LEAF_NOISE other words drawn from it, one leaf after the other."""
-        leaves = self.known.leaves[places]
-        order = np.argsort(leaves, kind="stable")[np.count_nonzero(leaves < 0) :]
-        places, contexts, leaves = places[order], contexts[order], leaves[order]
+        """Tell each word within a leaf from as many others as the leaf holds, drawn evenly: each of its words once."""
+        mixed = self.draw.permutation(len(places))
+        leaves = self.known.leaves[places[mixed]]
+        order = mixed[np.argsort(leaves, kind="stable")[np.count_nonzero(leaves < 0) :]]
+        places, contexts, leaves = places[order], contexts[order], self.known.leaves[places[order]]
         guess = np.ones((len(order), SIZE + 1), np.float32)
         guess[:, :SIZE] = sum((self.vectors.given * w).take(contexts[:, j], axis=0) for j, w in enumerate(self.vectors.weights))
         bounds = np.flatnonzero(np.diff(leaves, prepend=-1, append=-1)).tolist()
         for first, last in zip(bounds[:-1], bounds[1:]):
-            size = self.known.leaf_sizes[leaves[first]]
-            members = self.known.members[leaves[first], :size]
+            members = self.known.members[leaves[first], : self.known.leaf_sizes[leaves[first]]]
             for i in range(first, last, LEAF_BATCH):
                 given = guess[i : min(i + LEAF_BATCH, last)]
                 own = np.arange(len(given)), np.searchsorted(members, places[i : i + len(given)])
-                noise = self.draw.permutation(size)[:LEAF_NOISE]
                 words = self.vectors.words[members]
-                lift = np.float32(np.log(len(noise) / size))
-                real = np.einsum("bs,bs->b", given, words[own[1]]) - lift
-                false = given @ words[noise].T - lift
-                pull = np.zeros((len(given), size), np.float32)
-                pull[:, noise] = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-                pull[own] += 1 / (1 + np.exp(np.clip(real, -30, 30)))
+                # As many even draws as words: the noise is as dense as one, so nothing is taken off the logits.
+                logits = np.clip(given @ words.T, -30, 30)
+                pull = -1 / (1 + np.exp(-logits))
+                pull[own] += 1 / (1 + np.exp(logits[own]))
                 steps = pull.T @ given
                 self.words_moved[members] += np.einsum("rs,rs->r", steps, steps) / (SIZE + 1)
                 self.vectors.words[members] = words + WORD_RATE * steps / np.sqrt(self.words_moved[members])[:, None]

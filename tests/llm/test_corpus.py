@@ -245,6 +245,23 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     assert sums.model - sums.base > 100 * 80 * 0.6 * math.log10(2)
 
 
+def test_model_tells_rare_words_apart_by_topic(spark):
+    """Words that share a unit by their ending still follow the topic, each by a vector of its own."""
+    rnd = random.Random(7)
+    common = ["the and of to is that with for was this".split(), "der und die das nicht ist ein mit von zu".split()]
+    rare = [[f"w{topic}{i:03d}ab" for i in range(150)] for topic in range(2)]
+    made = [(i, " ".join(rnd.choice((common if k % 2 else rare)[i % 2]) for k in range(80))) for i in range(3000)]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    training = frame.where("doc_id < 2700")
+    counts = language_model.count_words(training).cache()
+    vocabulary = language_model.build_vocabulary(counts)
+    vectors = language_model.fit(training, vocabulary)
+    alike = vectors._replace(words=vectors.words * np.append(np.zeros(language_model.SIZE, np.float32), np.float32(1)))
+    held_out = frame.where("doc_id >= 2700")
+    told, even = (language_model.score(held_out, counts, vocabulary, v).agg(F.avg("score")).first()[0] for v in (vectors, alike))
+    assert told - even > 10 * 0.6 * math.log10(2)
+
+
 def test_languages_of_held_out_texts(spark, docs):
     common = {"en": "the and of to is that with", "de": "der und die das nicht ist ein", "fr": "le et les des une est que", "es": "el los una por que del con"}
     rnd = random.Random(1)
