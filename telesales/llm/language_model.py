@@ -237,9 +237,9 @@ class Trainer:
                 own = np.arange(len(given)), np.searchsorted(members, places[i : i + len(given)])
                 words = self.vectors.words[members]
                 # As many even draws as words: the noise is as dense as one, so nothing is taken off the logits.
-                logits = np.clip(given @ words.T, -30, 30)
-                pull = -1 / (1 + np.exp(-logits))
-                pull[own] += 1 / (1 + np.exp(logits[own]))
+                pull = np.tanh(given @ (words.T * np.float32(0.5)))
+                pull = np.float32(-0.5) * pull - np.float32(0.5)
+                pull[own] = 1 + 2 * pull[own]
                 steps = pull.T @ given
                 self.words_moved[members] += np.einsum("rs,rs->r", steps, steps) / (SIZE + 1)
                 self.vectors.words[members] = words + WORD_RATE * steps / np.sqrt(self.words_moved[members])[:, None]
@@ -302,10 +302,10 @@ def _trained(documents: DataFrame, vocabulary, start, rate: float, rounds: int)
             seen = np.concatenate([np.full(_UNIT_ROWS, float(trainer.seen)), trainer.words_seen])
             own = np.flatnonzero(seen)
             values = _as_rows(trainer.vectors)[own] * seen[own, None]
-            columns = [pa.array(own.astype(np.int32)), pa.array(seen[own]), *(pa.array(v) for v in values.T.copy())]
+            columns = [pa.array(own.astype(np.int32)), pa.array(seen[own]), *(pa.array(v) for v in np.ascontiguousarray(values.T, np.float32))]
             yield pa.RecordBatch.from_arrays(columns, ["place", "seen", *numbers])
 
-    schema = "place int, seen double, " + ", ".join(f"{c} double" for c in numbers)
+    schema = "place int, seen double, " + ", ".join(f"{c} float" for c in numbers)
     sums = documents.select("text").mapInArrow(train, schema).groupBy("place").agg(*(F.sum(c).alias(c) for c in ["seen", *numbers]))
     table = sums.toArrow()
     rows = _as_rows(start.value)
