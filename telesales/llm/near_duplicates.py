@@ -13,15 +13,16 @@ shingles of their own; pairs with too many of these to reach the threshold
 are passed over.  No pair that could still join two groups is left out.
 Groups are found by alternating large-star and small-star steps.
 
-A band joins eight of the minima, drawn at random, so texts that are only
-half alike seldom meet.  Two sets that share 85 percent of their union miss
-each other in all bands about 5 in 100,000 times, at 80 percent about 21 in
-10,000 times.
+A band joins several of the minima, drawn at random, so texts that are only
+half alike seldom meet: as many as leave two sets right at the threshold a
+chance below 1 in 10,000 to miss each other in all bands (8 minima at 85
+percent, 6 at 80).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from telesales.llm.stored import Stored
 SHINGLE_WORDS = 5
 MINIMA = 160
 BANDS = 48
-BAND_ROWS = 8
+MOST_MISSED = 1e-4  # of the pairs right at the threshold
 
 # Signatures may agree this much less than the threshold before a pair is
 # given up: over five standard deviations of the estimate.
@@ -66,13 +67,27 @@ def shingle_sets(block: text.Block, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _signatures(documents: DataFrame, width: int) -> DataFrame:
+def missed(percent: int, band_rows: int) -> float:
+    """The chance that two sets sharing ``percent`` of their union agree on no band of ``band_rows`` minima."""
+    share, total = percent / 100, 0.0
+    for equal in range(MINIMA + 1):
+        apart = 1 - comb(equal, band_rows) / comb(MINIMA, band_rows)
+        total += comb(MINIMA, equal) * share**equal * (1 - share) ** (MINIMA - equal) * apart**BANDS
+    return total
+
+
+def band_rows(percent: int) -> int:
+    """The most minima a band can join (up to 16) while hardly any pair at the threshold is missed."""
+    return max((n for n in range(2, 17) if missed(percent, n) <= MOST_MISSED), default=1)
+
+
+def _signatures(documents: DataFrame, width: int, joined: int) -> DataFrame:
     """``(doc_id, n_shingles, set_a, set_b, bands, minima)``; set_a and set_b stand for the whole set."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = text.mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
         factors, shifts = seeds[:MINIMA] | np.uint64(1), seeds[MINIMA:]
-        drawn = np.argsort(text.mix(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)).reshape(BANDS, MINIMA), axis=1)[:, :BAND_ROWS]
+        drawn = np.argsort(text.mix(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)).reshape(BANDS, MINIMA), axis=1)[:, :joined]
         for block in text.blocks(batches):
             shingles, begins = shingle_sets(block, width)
             sizes = np.diff(begins)
@@ -85,7 +100,7 @@ def _signatures(documents: DataFrame, width: int) -> DataFrame:
                 for h in range(MINIMA):
                     minima[own, h] = np.minimum.reduceat(part * factors[h] + shifts[h], at)
             keys = np.zeros((len(sizes), BANDS), np.uint64)
-            for place in range(BAND_ROWS):
+            for place in range(joined):
                 keys = text.mix(keys ^ minima[:, drawn[:, place]])
             sums = np.zeros((2, len(sizes)), np.uint64)
             if len(filled):
@@ -190,7 +205,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = SHINGL
     copies of each other.
     """
     stored = Stored(documents.sparkSession, "near-duplicates")
-    signed = stored.keep(_signatures(documents, width))
+    signed = stored.keep(_signatures(documents, width, band_rows(percent)))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = filled.groupBy(*same_set).agg(F.min_by(F.struct("bands", "minima"), "doc_id").alias("own"), F.min("doc_id").alias("node"))

@@ -123,6 +123,18 @@ def test_near_duplicates_match_all_pairs(spark, docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_bands_follow_the_threshold():
+    """Signatures drawn at random for pairs right at the threshold: the stated chance of a miss is the counted one."""
+    draw = np.random.default_rng(6)
+    assert near_duplicates.band_rows(85) == 8 and near_duplicates.band_rows(80) == 6
+    bands = np.argsort(draw.random((near_duplicates.BANDS, near_duplicates.MINIMA)), axis=1)[:, :8]
+    equal = draw.random((20_000, near_duplicates.MINIMA)) < 0.7
+    apart = ~equal[:, bands].all(2).any(1)
+    assert apart.mean() == pytest.approx(near_duplicates.missed(70, 8), abs=0.02)
+    for percent in (50, 70, 90, 99):
+        assert near_duplicates.missed(percent, near_duplicates.band_rows(percent)) <= near_duplicates.MOST_MISSED
+
+
 def test_repeated_passages_match_brute_force(docs, rows, empty):
     width, first, want = 8, {}, {}
     texts = {i: (t or "").encode().split() for i, t in rows}
