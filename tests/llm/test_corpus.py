@@ -310,6 +310,22 @@ def test_quality_of_held_out_texts(spark, docs):
     assert quality.score(docs.select("doc_id", "text"), model).where("score between 0 and 1").count() == docs.count()
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    # Each text has a sign of its own, so a text that's left out would leave a weight of zero.
+    made = [(i, chr(0x4E00 + i) * 3, i % 2) for i in range(2600)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    model = quality.fit(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
+    held = grams.table_features(pa.table({"text": [t for _, t, _ in made]}), grams.AS_WRITTEN).any(0)
+    assert held.sum() > 2000
+    assert (model.weights[held] != 0).all()
+
+
+def test_quality_cut_lies_at_the_share_of_poor_texts(spark):
+    values = spark.range(1000).selectExpr("double(id) AS x")
+    assert quality.quantile(values, "x", 0.25) == 249.5
+    assert quality.quantile(values.where("x = 7"), "x", 0.25) == 7
+
+
 def test_benchmark_items_are_found_in_any_case_and_lightly_reworded(spark, docs, empty):
     rnd = random.Random(6)
 
