@@ -13,7 +13,8 @@ surrounding spaces -- and quoted when they hold commas, quotes or line
 breaks.  A single file means a single writing task: the upstream plan keeps
 its parallelism and only the final rows meet in one task
 (``repartition(1)``), or, for an already ordered result, the ordered
-partitions are concatenated in order (``coalesce(1)``).
+partitions are concatenated in order (``coalesce(1)``).  Whole tables go to as
+many files as they need (``write_csv``), so that reading them is shared out.
 """
 
 from __future__ import annotations
@@ -66,6 +67,11 @@ def _typed(text, data_type: T.DataType):
     return text.try_cast(data_type)
 
 
+def write_csv(df: DataFrame, folder: str, rows_per_file: int = 500_000, mode: str = "overwrite") -> None:
+    """Write ``df`` into ``folder`` as headered CSV files of at most ``rows_per_file`` rows each."""
+    df.write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder)
+
+
 def write_single_csv(df: DataFrame, folder: str, ordered: bool = False, mode: str = "overwrite") -> None:
     """Write ``df`` into ``folder`` as one headered CSV file.
 

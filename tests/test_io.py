@@ -218,3 +218,12 @@ def test_command_line_runs_the_reports_and_reports_failures(spark, scratch, caps
     assert printed["it_data"] == "2"
     assert cli.main([paths[0], paths[1], f"{scratch}/missing.parquet", f"{scratch}/other"], spark=spark) == 1
     assert not os.path.exists(f"{scratch}/other")
+
+
+def test_large_tables_are_written_as_several_csv_files(spark, scratch):
+    made = [(i, None if i % 7 == 0 else f' a "{i}",\nb ') for i in range(100)]
+    table = spark.createDataFrame(made, "id long, note string").coalesce(1)
+    csv.write_csv(table, f"{scratch}/t", rows_per_file=30)
+    assert len(storage.data_files(spark, f"{scratch}/t")) == 4
+    back = csv.read_csv_typed(spark, f"{scratch}/t", table.schema)
+    assert sorted(back.collect(), key=lambda r: r.id) == made
