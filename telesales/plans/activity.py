@@ -121,22 +121,22 @@ def agent_shift_sessions(attempts: DataFrame, gap_minutes: int = 30) -> DataFram
     ).select("caller_id", "session_start", "session_end", "attempts", "sales")
 
 
-def _known_before(log: DataFrame, key: str, slice_seconds: int = 3600) -> DataFrame:
+def _known_before(log: DataFrame, key: str, slice_seconds: int = 30 * 86_400) -> DataFrame:
     """Per attempt with a ``key``: how many of the key's attempts, and sales, had been received when it started.
 
     ``last`` is the one of them that started last.  Attempts are counted within
-    slices of time; a summary per key and slice adds what came before.
+    slices of time; a summary per key and slice adds what came before.  Slices
+    are long enough for most keys to have several attempts in each, so that the
+    summary stays small.
     """
-    own = log.where(F.col(key).isNotNull())
-    asked = own.select(key, F.col("started_at").alias("_ts"), F.lit(0).alias("_known"), "attempt_id")
-    known = own.select(
-        key,
-        F.col("received_at").alias("_ts"),
-        F.lit(1).alias("_known"),
-        F.coalesce((F.col("outcome") == "sale").cast("int"), F.lit(0)).alias("_sale"),
-        F.struct("started_at", F.col("attempt_id").alias("id"), "outcome").alias("_attempt"),
-    )
-    rows = asked.unionByName(known, allowMissingColumns=True)
+    attempt = F.struct("started_at", F.col("attempt_id").alias("id"), "outcome")
+    sale = F.coalesce((F.col("outcome") == "sale").cast("int"), F.lit(0))
+    asked = [F.col("started_at"), F.lit(0), F.lit(None).cast("int"), F.col("attempt_id"), F.when(F.lit(False), attempt)]
+    known = [F.col("received_at"), F.lit(1), sale, F.lit(None).cast("long"), attempt]
+    names = ["_ts", "_known", "_sale", "attempt_id", "_attempt"]
+    events = F.array(*(F.struct(*(c.alias(n) for c, n in zip(event, names))) for event in (asked, known)))
+    # Rows without the key give no events.  A filter on the key itself would keep both keys from sharing the shuffled log.
+    rows = log.select(key, F.inline_outer(F.when(F.col(key).isNotNull(), events))).where(F.col("_known").isNotNull())
     rows = rows.withColumn("_slice", F.floor(F.unix_micros("_ts") / (slice_seconds * 1_000_000)))
 
     totals = {"attempts": (F.sum, "_known"), "sales": (F.sum, "_sale"), "last": (F.max, "_attempt")}
