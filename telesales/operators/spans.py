@@ -4,7 +4,8 @@ Joining every row with all rows in its span would make many pairs for a busy
 key.  The sum over a span is the running total at its end less that at its
 start instead.  Running totals are taken within slices of time, and a summary
 with one row per key and slice says what earlier slices hold, so no task gets
-all rows of a key.
+all rows of a key.  Slices are long enough for the summary to be much smaller
+than the rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def sums_between(
     ts: str,
     value: str,
     total: str = "total",
-    slice_seconds: int = 86_400,
+    slice_seconds: int = 30 * 86_400,
 ) -> DataFrame:
     """``asked`` with ``total``: the sum of ``value`` over ``offered`` rows of its ``key`` with ``after < ts <= upto``.
 
@@ -49,7 +50,7 @@ def sums_between(
     summary = summary.select("_key", "_slice", F.sum("_sum").over(earlier).alias("_before"))
     found = rows.withColumn("_within", within).where(F.col("_row").isNotNull()).join(summary, ["_key", "_slice"])
 
-    def gain(column: str):
-        return F.coalesce(F.sum(F.when(F.col("_end"), F.col(column)).otherwise(-F.col(column))), F.lit(0))
-
-    return found.groupBy("_row").agg((gain("_within") + gain("_before")).alias("_total")).select("_row.*", F.col("_total").alias(total))
+    # One number and the row itself is all that travels.
+    so_far = F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0))
+    gain = F.sum(F.when(F.col("_end"), so_far).otherwise(-so_far))
+    return found.groupBy("_row").agg(gain.alias("_total")).select("_row.*", F.col("_total").alias(total))
