@@ -135,7 +135,7 @@ def _known_before(log: DataFrame, key: str, slice_seconds: int = 30 * 86_400) ->
     known = [F.col("received_at"), F.lit(1), sale, F.lit(None).cast("long"), attempt]
     names = ["_ts", "_known", "_sale", "attempt_id", "_attempt"]
     events = F.array(*(F.struct(*(c.alias(n) for c, n in zip(event, names))) for event in (asked, known)))
-    # Rows without the key give no events.  A filter on the key itself would keep both keys from sharing the shuffled log.
+    # Rows without the key give no events.
     rows = log.select(key, F.inline_outer(F.when(F.col(key).isNotNull(), events))).where(F.col("_known").isNotNull())
     rows = rows.withColumn("_slice", F.floor(F.unix_micros("_ts") / (slice_seconds * 1_000_000)))
 
