@@ -347,6 +347,16 @@ def test_benchmark_items_are_found_in_any_case_and_lightly_reworded(spark, docs,
     assert contamination.leaked_items(frame, benchmark.where("false")).count() == 0
 
 
+def test_benchmark_search_takes_texts_in_small_portions():
+    sizes = [40_000, 0, 80_000, 30_000, 200_000, 5, 0]  # made up: one text is longer than a portion
+    codes = pa.array([np.arange(n, dtype=np.int32) for n in sizes], pa.list_(pa.int32()))
+    batch = pa.record_batch([pa.array(range(len(sizes)), pa.int64()), codes], ["doc_id", "codes"])
+    portions = list(contamination._portions([batch.slice(1), batch.slice(0, 0), batch.slice(0, 1)]))
+    assert [p["doc_id"].to_pylist() for p in portions] == [[1, 2, 3], [4], [5, 6], [0]]
+    assert [len(p["codes"].flatten()) for p in portions] == [110_000, 200_000, 5, 40_000]
+    assert [contamination._halves(p)[3][-1] for p in portions] == [80_000 // 16 + 30_000 // 16 + 6, 200_000 // 16 + 2, 4, 40_000 // 16 + 2]
+
+
 def test_benchmark_items_in_many_documents_are_all_found(spark):
     rnd = random.Random(8)
     common = [f"common{i}" for i in range(12)]
