@@ -123,6 +123,23 @@ def test_near_duplicates_match_all_pairs(spark, docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_pairs_compared_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Copies that lack a few words each: many are just short of a link, and few need a comparison."""
+    rnd, compared = random.Random(8), []
+    copies = [(i, " ".join(f"w{k}" for k in range(150) if k not in set(rnd.sample(range(150), i % 6)))) for i in range(400)]
+    for name in ("_alike", "_linked"):
+        check = getattr(near_duplicates, name)
+        monkeypatch.setattr(near_duplicates, name, lambda pairs, *rest, check=check: (compared.append(pairs.count()), check(pairs, *rest))[1])
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(copies, "doc_id long, text string"), percent=85).collect()}
+    sets, group = {i: _shingles(t) for i, t in copies}, {i: i for i, _ in copies}
+    for a, b in combinations(sorted(sets), 2):
+        if group[a] != group[b] and len(sets[a] & sets[b]) * 100 >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    assert got == group and 50 < len(set(group.values())) < 350
+    assert sum(compared) < 20 * len(copies)
+
+
 def test_bands_follow_the_threshold():
     """Signatures drawn at random for pairs right at the threshold: the stated chance of a miss is the counted one."""
     draw = np.random.default_rng(6)
