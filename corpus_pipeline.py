@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesales.llm import bpe, contamination, language, near_duplicates, suffix_dedup
+from telesales.llm import bpe, contamination, language, near_duplicates, substring_dedup, suffix_dedup
 from telesales.llm.stored import Stored
 
 
@@ -48,13 +48,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take strings of 400 bytes that occurred before out of the texts; their first occurrence stays.
+    """Take strings of 400 bytes and passages of 50 words that occurred before out of the texts; their first occurrence stays.
 
-    Documents that hold nothing else go.
+    Strings also repeat within one text, passages in another one.  Documents that hold nothing else go.
     """
     cut = suffix_dedup.cut_repeats(_apart(docs).select("doc.doc_id", "text", "doc"), keep_first=True)
-    same, text = F.size("_cut.removed") == 0, F.col("_cut.kept").cast("string")
-    cut = cut.where(same | text.rlike(r"\S")).withColumn("text", F.when(same, F.col("text")).otherwise(text))
+    same = F.size("_cut.removed") == 0
+    text = F.when(same, F.col("text")).otherwise(F.col("_cut.kept").cast("string")).alias("text")
+    cut = Stored(spark, "without-strings").keep(cut.select("doc_id", text, "doc", same.alias("same")))
+    # 50 words can be shorter than 400 bytes.
+    cut = substring_dedup.cut_passages(cut, width=50)
+    same, text = F.col("same") & F.col("_left").isNull(), F.coalesce("_left", "text")
+    cut = cut.where(same | text.rlike(r"\S")).withColumn("text", text)
     return _together(cut, docs.columns, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
 

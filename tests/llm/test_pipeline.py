@@ -47,6 +47,19 @@ def test_first_occurrence_of_a_passage_stays(spark):
     assert all(r.n_chars == len(r.text) and (r._id, r.doc, r._cut) == ("a", "b", "c") for r in got.values() if r.text)
 
 
+def test_passages_of_short_words_are_taken_out_too(spark):
+    """Sixty words of under 400 bytes, once with other spaces."""
+    passage = " ".join(f"{chr(97 + i % 26)}{i}" for i in range(60))
+    texts = {1: "First é. " + passage + " End  one.", 2: "Second\n é,  " + passage.replace(" ", "  ") + " and\n its  end.", 3: passage, 4: "a b  c", 5: None}
+    assert len(passage) < 300
+    docs = table(spark, texts)
+    out = corpus_pipeline.drop_repeated_strings(spark, docs, "")
+    got = {r.doc_id: r for r in out.collect()}
+    assert out.columns == docs.columns
+    assert {i: r.text for i, r in got.items()} == {1: texts[1], 2: "Second\n é,  and\n its  end.", 4: texts[4], 5: None}
+    assert all(r.n_chars == len(r.text) for r in got.values() if r.text)
+
+
 @pytest.mark.parametrize("most_per_anchor", [10_000, 1])
 def test_later_occurrences_match_brute_force(spark, most_per_anchor):
     rnd = random.Random(5)
